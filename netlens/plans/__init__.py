@@ -10,7 +10,14 @@ _HERE = Path(__file__).resolve().parent
 
 def sql_text(name: str) -> str:
     """DuckDB SQL stating what the query ``name`` returns (the file beside its job)."""
-    return (_HERE / f"{name}.sql").read_text()
+    text = (_HERE / f"{name}.sql").read_text()
+    # ``{{other}}`` stands for the whole SQL of another query, used as a subquery.
+    while "{{" in text:
+        start = text.index("{{")
+        end = text.index("}}", start)
+        inner = sql_text(text[start + 2:end].strip())
+        text = text[:start] + inner + text[end + 2:]
+    return text
 
 
 def sql_names() -> list[str]:

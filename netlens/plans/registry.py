@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from netlens.plans import flowcentric as fc
+from netlens.plans import resources as rp
+from netlens.plans import captures as cap
 
 JOBS = {
     "data_plane_flow_summary": fc.data_plane_flow_summary,
@@ -18,4 +20,25 @@ JOBS = {
     "distinct_tags": fc.distinct_tags,
     "blacklist_match": fc.blacklist_match,
     "tenant_traffic_report": fc.tenant_traffic_report,
+    "host_resource_summary": rp.host_resource_summary,
+    "vm_resource_summary": rp.vm_resource_summary,
+    "underlay_latency_summary": rp.underlay_latency_summary,
+    "enrich_hosts": rp.enrich_hosts,
+    "layer_prefix": rp.layer_prefix,
+    "time_range_filter": rp.time_range_filter,
+    "processing_stamp": rp.processing_stamp,
+    "integrate_control_flows": rp.integrate_control_flows,
+    "integrate_data_flows": rp.integrate_data_flows,
+    "classify_flows": rp.classify_flows,
+    "classify_flow_sets": rp.classify_flow_sets,
+    "capture_file_ingest": cap.capture_file_ingest,
+    "union_captures": cap.union_captures,
+    "filter_ip_frames": cap.filter_ip_frames,
+    "filter_vxlan_frames": cap.filter_vxlan_frames,
+    "decode_ip_frames": cap.decode_ip_frames,
+    "decode_vxlan_frames": cap.decode_vxlan_frames,
+    "frames_to_packets": cap.frames_to_packets,
+    "packet_buckets": cap.packet_buckets,
+    "late_capture_report": cap.late_capture_report,
+    "packets_to_points": cap.packets_to_points,
 }
