@@ -5,6 +5,7 @@ from __future__ import annotations
 from netlens.plans import flowcentric as fc
 from netlens.plans import resources as rp
 from netlens.plans import captures as cap
+from netlens.plans import messages as msg
 
 JOBS = {
     "data_plane_flow_summary": fc.data_plane_flow_summary,
@@ -41,4 +42,27 @@ JOBS = {
     "packet_buckets": cap.packet_buckets,
     "late_capture_report": cap.late_capture_report,
     "packets_to_points": cap.packets_to_points,
+    "metric_point_ingest": msg.metric_point_ingest,
+    "type_metrics": msg.type_metrics,
+    "host_metric_pivot": msg.host_metric_pivot,
+    "vm_metric_pivot": msg.vm_metric_pivot,
+    "agent_point_routing": msg.agent_point_routing,
+    "sampled_flow_ingest": msg.sampled_flow_ingest,
+    "tag_sampled_tenant": msg.tag_sampled_tenant,
+    "flow_rates": msg.flow_rates,
+    "sampled_frame_size": msg.sampled_frame_size,
+    "sampled_flow_publish": msg.sampled_flow_publish,
+    "resolve_agents": msg.resolve_agents,
+    "traffic_totals": msg.traffic_totals,
+    "top_flows": msg.top_flows,
+    "top_protocols_with_other": msg.top_protocols_with_other,
+    "traffic_trend": msg.traffic_trend,
+    "threshold_events": msg.threshold_events,
+    "controller_rule_flatten": msg.controller_rule_flatten,
+    "controller_stats_flatten": msg.controller_stats_flatten,
+    "switch_link_flatten": msg.switch_link_flatten,
+    "resolve_switches": msg.resolve_switches,
+    "switch_link_components": msg.switch_link_components,
+    "tail_flow_log": msg.tail_flow_log,
+    "raw_message_archive": msg.raw_message_archive,
 }
