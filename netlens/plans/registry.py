@@ -6,6 +6,9 @@ from netlens.plans import flowcentric as fc
 from netlens.plans import resources as rp
 from netlens.plans import captures as cap
 from netlens.plans import messages as msg
+from netlens.plans import inventory as pinv
+from netlens.plans import topology as topo
+from netlens.plans import analytics as ana
 
 JOBS = {
     "data_plane_flow_summary": fc.data_plane_flow_summary,
@@ -65,4 +68,32 @@ JOBS = {
     "switch_link_components": msg.switch_link_components,
     "tail_flow_log": msg.tail_flow_log,
     "raw_message_archive": msg.raw_message_archive,
+    "current_snapshot": pinv.current_snapshot,
+    "path_status": pinv.path_status,
+    "host_health_update": pinv.host_health_update,
+    "bridge_health_update": pinv.bridge_health_update,
+    "controller_health": pinv.controller_health,
+    "bridge_vlan_map": pinv.bridge_vlan_map,
+    "bridge_flow_counters": pinv.bridge_flow_counters,
+    "guest_report_normalize": pinv.guest_report_normalize,
+    "throughput_graph": pinv.throughput_graph,
+    "throughput_test_counts": pinv.throughput_test_counts,
+    "instance_inventory": pinv.instance_inventory,
+    "instance_state_changes": pinv.instance_state_changes,
+    "vm_tag_build": pinv.vm_tag_build,
+    "tenant_vlan_map": pinv.tenant_vlan_map,
+    "tenant_vm_listing": pinv.tenant_vm_listing,
+    "resource_hierarchy": topo.resource_hierarchy,
+    "slice_hierarchy": topo.slice_hierarchy,
+    "nested_hierarchy": topo.nested_hierarchy,
+    "hierarchy_status_rollup": topo.hierarchy_status_rollup,
+    "vlan_trace": topo.vlan_trace,
+    "resource_graph": topo.resource_graph,
+    "inventory_views": topo.inventory_views,
+    "flow_correlation": ana.flow_correlation,
+    "correlate_instances": ana.correlate_instances,
+    "correlate_host_metrics": ana.correlate_host_metrics,
+    "approx_distinct_peers": ana.approx_distinct_peers,
+    "approx_latency_quantiles": ana.approx_latency_quantiles,
+    "approx_top_talkers": ana.approx_top_talkers,
 }
