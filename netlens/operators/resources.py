@@ -3,10 +3,11 @@ latency per sliding window, host enrichment, column prefixing and stamps."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netlens.functions.columns import half_up, window_start_of_ts
 
 # (input column, output column, scale factor, decimals) of the host summary.
 _GAUGES = [
@@ -35,11 +36,18 @@ VM_METRICS = ["load5"] + [o for _, o, _, _ in _GAUGES] + [
 ]
 
 
+def decimal_avg(c: str | Column) -> Column:
+    """Mean of a numeric column computed in decimal arithmetic, so half-up
+    rounding sees the exact mean of the recorded values."""
+    x = F.col(c) if isinstance(c, str) else c
+    return F.avg(x.cast("decimal(38,12)"))
+
+
 def _avg(c: str, factor: float, decimals: int, name: str) -> Column:
-    a = F.avg(c)
+    a = decimal_avg(c)
     if factor != 1:
-        a = a * F.lit(factor)
-    return half_up(a, decimals).alias(name)
+        a = a * F.lit(Decimal(str(factor)))
+    return F.round(a, decimals).cast("double").alias(name)
 
 
 def time_range(df: DataFrame, column: str, start, end) -> DataFrame:
@@ -61,23 +69,29 @@ def stamp(df: DataFrame, as_of, name: str = "processing_time") -> DataFrame:
     return df.withColumn(name, F.lit(as_of).cast("timestamp"))
 
 
+def _windowed(samples: DataFrame, entity: str, aggs: list[Column], window_seconds: int) -> DataFrame:
+    """Group by an epoch-aligned tumbling ``window`` of ``ts`` (usable with a
+    watermark in a stream) and the entity."""
+    w = F.window("ts", f"{window_seconds} seconds")
+    g = samples.groupBy(w.alias("_w"), entity).agg(*aggs)
+    return g.select(F.col("_w.start").alias("window_start"), *[c for c in g.columns if c != "_w"])
+
+
 def summarize_hosts(samples: DataFrame, window_seconds: int = 300) -> DataFrame:
     """Rounded averages per box and epoch-aligned window (nulls ignored)."""
-    s = samples.withColumn("window_start", window_start_of_ts("ts", window_seconds))
     aggs = [_avg("load5", 1, 4, "cpuload5")] + [_avg(i, f, d, o) for i, o, f, d in _GAUGES] + [
         _avg(f"{p}_{c}", 1, d, f"{p}_{c}") for p in ("mgmt", "ctrl", "data") for c, d in _COUNTERS
     ]
-    return s.groupBy("window_start", "box").agg(*aggs)
+    return _windowed(samples, "box", aggs, window_seconds)
 
 
 def summarize_vms(samples: DataFrame, window_seconds: int = 300) -> DataFrame:
     """As ``summarize_hosts`` per VM: no management plane, ``control_*`` named ``ctrl_*``."""
-    s = samples.withColumn("window_start", window_start_of_ts("ts", window_seconds))
     aggs = [_avg("load5", 1, 4, "load5")] + [_avg(i, f, d, o) for i, o, f, d in _GAUGES] + [
         _avg(f"{src}_{c}", 1, d, f"{dst}_{c}") for src, dst in (("control", "ctrl"), ("data", "data"))
         for c, d in _COUNTERS
     ]
-    return s.groupBy("window_start", "vmid").agg(*aggs)
+    return _windowed(samples, "vmid", aggs, window_seconds)
 
 
 def parse_probe_time(probe_time: Column) -> Column:
@@ -97,7 +111,7 @@ def summarize_latency(probes: DataFrame, size_minutes: int = 10, slide_minutes:
     w = F.window("_t", f"{size_minutes} minutes", f"{slide_minutes} minutes")
     return (
         p.groupBy(w.alias("w"), "source", "destination")
-        .agg(half_up(F.avg("latency"), 2).alias("latency"), F.count("latency").alias("probes"))
+        .agg(F.round(decimal_avg("latency"), 2).cast("double").alias("latency"), F.count("latency").alias("probes"))
         .select(
             F.col("w.start").alias("window_start"),
             F.col("w.end").alias("window_end"),

@@ -9,6 +9,7 @@ from netlens.plans import messages as msg
 from netlens.plans import inventory as pinv
 from netlens.plans import topology as topo
 from netlens.plans import analytics as ana
+from netlens.plans import streams as stm
 
 JOBS = {
     "data_plane_flow_summary": fc.data_plane_flow_summary,
@@ -67,7 +68,7 @@ JOBS = {
     "resolve_switches": msg.resolve_switches,
     "switch_link_components": msg.switch_link_components,
     "tail_flow_log": msg.tail_flow_log,
-    "raw_message_archive": msg.raw_message_archive,
+    "raw_message_archive": stm.raw_message_archive,
     "current_snapshot": pinv.current_snapshot,
     "path_status": pinv.path_status,
     "host_health_update": pinv.host_health_update,
@@ -96,4 +97,9 @@ JOBS = {
     "approx_distinct_peers": ana.approx_distinct_peers,
     "approx_latency_quantiles": ana.approx_latency_quantiles,
     "approx_top_talkers": ana.approx_top_talkers,
+    "stream_flow_summary": stm.stream_flow_summary,
+    "stream_metric_points": stm.stream_metric_points,
+    "stream_resource_summary": stm.stream_resource_summary,
+    "stream_latency": stm.stream_latency,
+    "stream_sampled_flows": stm.stream_sampled_flows,
 }
