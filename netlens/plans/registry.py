@@ -10,6 +10,7 @@ from netlens.plans import inventory as pinv
 from netlens.plans import topology as topo
 from netlens.plans import analytics as ana
 from netlens.plans import streams as stm
+from netlens.plans import window_run as wr
 
 JOBS = {
     "data_plane_flow_summary": fc.data_plane_flow_summary,
@@ -102,4 +103,5 @@ JOBS = {
     "stream_resource_summary": stm.stream_resource_summary,
     "stream_latency": stm.stream_latency,
     "stream_sampled_flows": stm.stream_sampled_flows,
+    "flowcentric_window_run": wr.flowcentric_window_run,
 }
