@@ -13,7 +13,8 @@ large share of all packets, so the gap is taken in two levels: packets are
 ordered inside one-second sub-buckets of a flow window (spreading a hot flow
 over many tasks), and the gap of each sub-bucket's first packet is taken from
 the previous sub-bucket's last time over a table with at most one row per
-sub-bucket.  Sums of squares are exact decimals.
+sub-bucket.  Sums and sums of squares are exact integers; only the final
+variance numerator is evaluated in decimal.
 """
 
 from __future__ import annotations
@@ -56,7 +57,10 @@ def project_packets(packets: DataFrame) -> DataFrame:
 
 
 def _sq(c: str) -> Column:
-    x = F.col(c).cast("decimal(20,0)")
+    """Square as a 64-bit integer: window sizes and byte counts are below 2^16
+    and gaps below five minutes in microseconds, so per-flow sums of squares
+    stay far inside the long range (ANSI arithmetic raises rather than wraps)."""
+    x = F.col(c).cast("bigint")
     return x * x
 
 
@@ -87,7 +91,7 @@ def flow_moments(packets: DataFrame, keys: list[str], window_us: int = FIVE_MINU
                  split_us: int = MICROS_PER_SECOND) -> DataFrame:
     """Moments of one untagged flow per window: count, sums, sums of squares,
     minima and maxima of window size, bytes and inter-arrival gap; first and
-    last capture time."""
+    last capture time.  Sums are exact 64-bit integers."""
     p = packets.select(*keys, "collectiontime", "tcp_window_size", "databytes")
     p = p.withColumn("window_start", window_start_of_micros("collectiontime", window_us)).withColumn(
         "_sub", F.floor(F.col("collectiontime") / F.lit(split_us)).cast("bigint")
