@@ -76,3 +76,13 @@ def mean_sd_from_moments(n: Column, s: Column, q: Column) -> tuple[Column, Colum
     var = F.when(n > 1, num.cast("double") / (n.cast("double") * (n - 1).cast("double"))).otherwise(F.lit(0.0))
     sd = F.sqrt(F.greatest(var, F.lit(0.0)))
     return mean, sd
+
+
+def is_json_object(text: str | Column) -> Column:
+    """True when the text is a valid JSON object (``from_json`` alone turns a
+    malformed object into a struct of nulls)."""
+    return F.json_object_keys(col_(text)).isNotNull()
+
+
+def is_json_array(text: str | Column) -> Column:
+    return F.json_array_length(col_(text)).isNotNull()

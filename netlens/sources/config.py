@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from netlens.functions.columns import field, to_double, to_int, trimmed_split
+from netlens.functions.columns import field, is_json_object, to_double, to_int, trimmed_split
 
 
 def config_lines(config: DataFrame, name: str) -> DataFrame:
@@ -113,10 +113,8 @@ _JSONL = {
 def jsonl(config: DataFrame, name: str) -> DataFrame:
     """Parse one JSON-lines inventory file with its declared schema; unparseable lines are skipped."""
     ddl = _JSONL[name]
-    parsed = config_lines(config, name).select(
-        "line_no", F.from_json("line", ddl, {"mode": "PERMISSIVE"}).alias("j")
-    )
-    return parsed.filter(F.col("j").isNotNull()).select("line_no", "j.*")
+    lines = config_lines(config, name).filter(is_json_object(F.col("line")))
+    return lines.select("line_no", F.from_json("line", ddl).alias("j")).select("line_no", "j.*")
 
 
 def distinct_jsonl(config: DataFrame, name: str) -> DataFrame:

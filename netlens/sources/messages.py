@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netlens.functions.columns import is_json_object
+
 # Fields of a flow-rate record and their types; every field is read as text
 # first, since numbers may arrive as JSON strings.
 FLOW_RATE_FIELDS = {
@@ -26,7 +28,7 @@ def topic(messages: DataFrame, name: str) -> DataFrame:
 
 def flow_rate_records(messages: DataFrame) -> DataFrame:
     """Parsed ``flow-rates`` records (unparseable ones dropped) with ``ts`` and ``dport``."""
-    m = topic(messages, "flow-rates")
+    m = topic(messages, "flow-rates").filter(is_json_object(F.col("value")))
     r = m.select("msg_id", "arrival_ts", F.from_json("value", FLOW_RATE_DDL).alias("r"))
     typed = [F.col(f"r.{k}").try_cast(t).alias(k) for k, t in FLOW_RATE_FIELDS.items()]
     r = r.filter(F.col("r").isNotNull()).select("msg_id", "arrival_ts", *typed).filter(F.col("time").isNotNull())
