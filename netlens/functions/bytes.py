@@ -17,12 +17,14 @@ HEADER_BYTES = 256
 
 
 def header_bytes(frame: Column, limit: int = HEADER_BYTES) -> Column:
-    """array<int> of the frame's first ``limit`` bytes (fewer for short frames)."""
-    hx = F.hex(frame)
-    n = F.least(F.octet_length(frame), F.lit(limit))
-    idx = F.sequence(F.lit(0), n - 1)
-    return F.when(n > 0, F.transform(idx, lambda i: F.conv(F.substring(hx, i * 2 + 1, 2), 16, 10).cast("int"))) \
-        .otherwise(F.array().cast("array<int>"))
+    """array<int> of the frame's first ``limit`` bytes (fewer for short frames).
+
+    The header's hex text is split into two-character pieces in one linear
+    regex pass, and each piece is read as a base-16 number.
+    """
+    hx = F.hex(F.substring(frame, 1, limit))
+    pieces = F.split(hx, r"(?<=\G..)")
+    return F.transform(F.filter(pieces, lambda h: h != ""), lambda h: F.conv(h, 16, 10).cast("int"))
 
 
 def _c(x) -> Column:
