@@ -84,8 +84,9 @@ def instance_state_changes(instances: DataFrame) -> DataFrame:
     previous listing's state comes from ``lag`` per uuid.  A disappearance is
     found by looking at the next listing number of the VM.
     """
-    polls = instances.select("poll_ts").distinct()
-    polls = polls.withColumn("listing", F.row_number().over(Window.orderBy("poll_ts")))
+    from netlens.operators.ranking import global_rank
+
+    polls = global_rank(instances.select("poll_ts").distinct(), [F.col("poll_ts")], "listing")
     states = (
         instances.select("uuid", "poll_ts", "state").distinct()
         .groupBy("uuid", "poll_ts").agg(F.min("state").alias("state"))

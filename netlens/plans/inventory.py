@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netlens.operators import bridges as br
 from netlens.operators import health as hl
 from netlens.operators import inventory as inv
+from netlens.operators.ranking import global_rank
 from netlens.sources import config as cfg
 from netlens.sources.tables import read_table
 
@@ -159,6 +160,5 @@ def tenant_vm_listing(spark: SparkSession, root: str, tenant: str | None = None)
         F.min(F.trim("name")).alias("name"), F.min("host").alias("host"), F.min("state").alias("state"),
         F.min("data_address").alias("data_address"),
     )
-    w = Window.orderBy(F.col("host").desc_nulls_last(), F.col("uuid").asc())
-    return vms.select(F.row_number().over(w).cast("int").alias("rank"), "uuid", "name", "host", "state",
-                      "data_address")
+    ranked = global_rank(vms, [F.col("host").desc_nulls_last(), F.col("uuid").asc()])
+    return ranked.select("rank", "uuid", "name", "host", "state", "data_address")

@@ -7,7 +7,6 @@ import re
 from collections import Counter
 
 import pyarrow.parquet as pq
-import pytest
 
 from netlens.plans.registry import JOBS
 
@@ -229,3 +228,186 @@ def test_sampled_flow_ingest_matches_python(spark, root):
     got = Counter((r.msg_id, r.position, r.agent, r.protocol, r.vlan, r.src_ip, r.dest_ip, r.port, r.bytes,
                    r.frame_size, r.tenantname) for r in JOBS["sampled_flow_ingest"](spark, root).collect())
     assert got == want
+
+
+# ---- capture files ------------------------------------------------------------------------
+
+DATA_KINDS = ["bigint", "string", "string", "int", "string", "string", "int", "int", "string", "string", "int",
+              "int", "int", "int", "int", "int", "int"]
+CONTROL_KINDS = ["bigint", "string", "string", "string", "int", "string", "string", "int", "int", "int", "int", "int"]
+
+
+def _fits(text, kind):
+    if text == "":
+        return False
+    if kind == "string":
+        return True
+    if not re.fullmatch(r"[+-]?[0-9]+", text):
+        return False
+    v = int(text)
+    return -2**63 <= v < 2**63 if kind == "bigint" else -2**31 <= v < 2**31
+
+
+def test_capture_file_ingest_matches_python(spark, root):
+    lines = {(r["capture_file"], r["line_no"]): r["line"] for r in _table(root, "capture_lines")}
+    want = set()
+    for (f, no), line in lines.items():
+        kinds = DATA_KINDS if f.startswith("data-plane/") else CONTROL_KINDS if f.startswith("control-plane/") else None
+        if kinds is None:
+            continue
+        parts = [p.strip(" ") for p in re.sub("\r$", "", line).split(",")]
+        if line.strip() == "" or len(parts) != len(kinds) or not all(_fits(p, k) for p, k in zip(parts, kinds)):
+            continue
+        want.add((f, no, parts[0], parts[-1]))
+    got = {(r.capture_file, r.line_no, str(r.collectiontime), str(r.databytes))
+           for r in JOBS["capture_file_ingest"](spark, root).collect()}
+    assert got == want
+
+
+# ---- inventory ----------------------------------------------------------------------------
+
+def test_instance_state_changes_match_python(spark, root):
+    rows = _table(root, "instances")
+    polls = sorted({r["poll_ts"] for r in rows})
+    state = {}
+    for r in rows:
+        state.setdefault((r["uuid"], r["poll_ts"]), set()).add(r["state"])
+    uuids = {u for u, _ in state}
+    want = set()
+    for u in uuids:
+        prev = None
+        for i, t in enumerate(polls):
+            cur = min(state[(u, t)]) if (u, t) in state else None
+            present = (u, t) in state
+            was = i > 0 and (u, polls[i - 1]) in state
+            if present and (not was or cur != prev):
+                want.add((u, t, prev if was else None, cur))
+            if not present and was:
+                want.add((u, t, prev, None))
+            prev = cur
+    got = {(r.uuid, r.poll_ts.replace(tzinfo=None), r.from_state, r.to_state)
+           for r in JOBS["instance_state_changes"](spark, root).collect()}
+    want = {(u, t.replace(tzinfo=None) if hasattr(t, "tzinfo") else t, a, b) for u, t, a, b in want}
+    import datetime as dt
+
+    want = {(u, t.astimezone(dt.timezone.utc).replace(tzinfo=None) if getattr(t, "tzinfo", None) else t, a, b)
+            for u, t, a, b in want}
+    assert got == want
+
+
+def test_switch_link_components_match_union_find(spark, root):
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for m in _messages(root, "sdn-links"):
+        try:
+            j = json.loads(m["value"])
+        except ValueError:
+            continue
+        for e in (j.get("edgeProperties") or []) if isinstance(j, dict) else []:
+            h = ((e.get("edge") or {}).get("headNodeConnector") or {}).get("node", {}).get("id")
+            t = ((e.get("edge") or {}).get("tailNodeConnector") or {}).get("node", {}).get("id")
+            if h is None or t is None:
+                continue
+            a, b = find(h), find(t)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    groups = {}
+    for n in list(parent):
+        groups.setdefault(find(n), []).append(n)
+    want = {(n, min(g), len(g)) for g in groups.values() for n in g}
+    got = {(r.node, r.component, r.size) for r in JOBS["switch_link_components"](spark, root).collect()}
+    assert got == want
+
+
+def test_guest_reports_match_python(spark, root):
+    want = Counter()
+    for r in _table(root, "device_polls"):
+        if r["kind"] != "guest":
+            continue
+        out = r["output"] or ""
+
+        def label(name):
+            m = re.search(r"(?m)^" + re.escape(name) + r":[ \t]*([^\r\n]*)", out)
+            v = m.group(1).strip() if m else ""
+            return v or None
+        ips = (label("Internal IP") or "").split()
+        ext = label("External IP")
+        loads = (label("Load Average") or "").split()
+        html = bool(ext) and ext.startswith("<!DOCTYPE")
+
+        def num(xs, i, kind):
+            try:
+                return kind(xs[i])
+            except (IndexError, ValueError):
+                return None
+        mem = (label("Mem") or "").split()
+        disk = (label("Disk") or "").split()
+        pct = re.match(r"^([0-9]+)%", disk[1]) if len(disk) > 1 else None
+        want[(r["box"], label("Hostname"), ips[0] if ips else None, ips[1] if len(ips) > 1 else None, ext,
+              *(0.0 if html else num(loads, i, float) for i in range(3)), num(mem, 0, int), num(mem, 1, int),
+              disk[0] if disk else None, int(pct.group(1)) if pct else None)] += 1
+    got = Counter((r.vm, r.hostname, r.control_ip, r.data_ip, r.external_ip, r.load1, r.load5, r.load15,
+                   r.mem_total_mb, r.mem_used_mb, r.disk_device, r.disk_used_percent)
+                  for r in JOBS["guest_report_normalize"](spark, root).collect())
+    assert got == want
+
+
+def test_vm_metric_pivot_matches_python(spark, root):
+    want = {}
+    for m in _messages(root, "vm-metrics"):
+        try:
+            arr = json.loads(m["value"])
+        except ValueError:
+            continue
+        if not isinstance(arr, list) or not arr or not isinstance(arr[0], dict):
+            continue
+        first = {}
+        for p in arr:
+            if isinstance(p, dict) and p.get("namespace") is not None and p["namespace"] not in first:
+                first[p["namespace"]] = p.get("data")
+        nics = sorted({(int(mm.group(2)), mm.group(1)) for ns in first
+                       for mm in [re.match(r"^/intel/procfs/iface/([^/]*?([0-9]+))/", ns)] if mm})
+        ctrl = nics[0][1] if nics else None
+        data = nics[1][1] if len(nics) > 1 else None
+
+        def val(ns):
+            v = first.get(ns)
+            if v is None:
+                return None
+            t = (v if isinstance(v, str) else json.dumps(v)).strip()
+            return int(t) if re.fullmatch(r"[+-]?[0-9]+", t) else None
+        vmid = (arr[0].get("tags") or {}).get("BoxID")
+        want[m["msg_id"]] = (vmid, val(f"/intel/procfs/iface/{ctrl}/bytes_sent") if ctrl else None,
+                             val(f"/intel/procfs/iface/{data}/bytes_recv") if data else None,
+                             val("/intel/procfs/meminfo/mem_total"))
+    got = {r.msg_id: (r.vmid, r.control_bytes_sent, r.data_bytes_recv, r.mem_total)
+           for r in JOBS["vm_metric_pivot"](spark, root).collect()}
+    assert got == want
+
+
+def test_agent_point_routing_matches_python(spark, root):
+    want = Counter()
+    for m in _messages(root, "agent"):
+        v = m["value"]
+        if "/" not in v:
+            continue
+        db, payload = v.split("/", 1)
+        try:
+            arr = json.loads(payload)
+        except ValueError:
+            continue
+        if not isinstance(arr, list):
+            continue
+        for pos, p in enumerate(arr):
+            if not isinstance(p, dict) or p.get("measurement") is None or _ns(p.get("time")) is None:
+                continue
+            want[(m["msg_id"], pos, db, p["measurement"], tuple(sorted((p.get("fields") or {}).keys())))] += 1
+    got = Counter((r.msg_id, r.position, r.database, r.measurement, tuple(sorted((r.fields or {}).keys())))
+                  for r in JOBS["agent_point_routing"](spark, root).collect())
+    assert got == want
