@@ -108,16 +108,17 @@ def rollup_states(nodes: DataFrame) -> DataFrame:
         F.explode("_lens").alias("_k"), "_parts", "_rank", "_down_host", "level",
     ).select(
         F.array_join(F.slice("_parts", 1, F.col("_k")), "/").alias("path"),
-        (F.col("_k") == F.col("level")).alias("_self"), "_rank", "_down_host",
+        (F.col("_k") == F.col("level")).alias("_self"), "_rank", "_down_host", "level",
     )
     agg = anc.groupBy("path").agg(
+        F.max(F.when(F.col("_self"), F.col("level"))).alias("level"),
         F.max("_rank").alias("_worst"),
         F.count(F.when(~F.col("_self"), F.lit(1))).alias("descendants"),
         F.count(F.when(F.col("_down_host"), F.lit(1))).alias("down_hosts"),
     )
     worst = F.when(F.col("_worst") == 3, F.lit("down")).when(F.col("_worst") == 2, F.lit("degraded")) \
         .when(F.col("_worst") == 1, F.lit("ok"))
-    return nodes.select("path", "level").join(agg, "path", "inner").select(
+    return agg.filter(F.col("level").isNotNull()).select(
         "path", "level", worst.alias("rollup_state"), "descendants", "down_hosts"
     )
 

@@ -57,16 +57,15 @@ def time_range_filter(spark: SparkSession, root: str, as_of=None, lookback_minut
     """Host samples with ``as_of - lookback <= ts <= as_of - delay``.
 
     Without ``as_of`` the run time is taken as one delay after the newest
-    sample, i.e. the latest run that would see it; the bound comes from a
-    one-row aggregate, so nothing is collected to the driver.
+    sample, i.e. the latest run that would see it; the bound is a scalar
+    subquery, so nothing is collected to the driver.
     """
     samples = read_table(spark, root, "host_samples")
     if as_of is not None:
         return rs.run_range(samples, "ts", as_of, lookback_minutes, delay_minutes)
-    bound = samples.agg((F.max("ts") + F.make_interval(mins=F.lit(delay_minutes))).alias("_as_of"))
-    lo = F.col("_as_of") - F.make_interval(mins=F.lit(lookback_minutes))
-    hi = F.col("_as_of") - F.make_interval(mins=F.lit(delay_minutes))
-    return samples.join(F.broadcast(bound), F.col("ts").between(lo, hi), "left_semi")
+    newest = samples.agg(F.max("ts")).scalar()
+    lo = newest + F.make_interval(mins=F.lit(delay_minutes)) - F.make_interval(mins=F.lit(lookback_minutes))
+    return samples.filter(F.col("ts").between(lo, newest))
 
 
 def processing_stamp(spark: SparkSession, root: str, as_of="2026-03-03 00:00:00") -> DataFrame:

@@ -8,7 +8,7 @@ broadcasting the parsed tables safe.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -27,11 +27,16 @@ def config_lines(config: DataFrame, name: str) -> DataFrame:
 def _csv(config: DataFrame, name: str, header: bool = False) -> DataFrame:
     lines = config_lines(config, name)
     if header:
-        first = lines.groupBy().agg(F.min("line_no").alias("header_no"))
-        lines = lines.join(F.broadcast(first), lines.line_no != first.header_no, "left_semi")
+        lines = _without_header(lines)
     return lines.withColumn("parts", trimmed_split("line"))
 
 
+def _without_header(lines: DataFrame) -> DataFrame:
+    """Drop each file's first non-empty line (its header)."""
+    first = F.min("line_no").over(Window.partitionBy("file"))
+    return lines.withColumn("_first", first).filter(F.col("line_no") != F.col("_first")).drop("_first")
+
+
 def tenant_tags(config: DataFrame, keep_line_no: bool = False) -> DataFrame:
     """Distinct tenant tags (vlanid int, tenantid, tenantname, subnet); lines
     without an integer VLAN are dropped."""
@@ -85,9 +90,7 @@ def thresholds(config: DataFrame) -> DataFrame:
 def metric_registry(config: DataFrame) -> DataFrame:
     """Metric type registry (line_no, namespace, match, type).  The pattern may
     itself hold commas, so the last two fields are split off from the right."""
-    lines = config_lines(config, "metric_registry.csv")
-    first = lines.groupBy().agg(F.min("line_no").alias("header_no"))
-    lines = lines.join(F.broadcast(first), lines.line_no != first.header_no, "left_semi")
+    lines = _without_header(config_lines(config, "metric_registry.csv"))
     pat = r"^(.*),\s*([^,]*?)\s*,\s*([^,]*?)\s*$"
     return lines.select(
         "line_no",
