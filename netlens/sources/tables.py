@@ -20,3 +20,31 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_stage(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Load an earlier stage's output (written by ``sinks.write_stage``)."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}")
+
+
+def read_source(spark: SparkSession, fmt: str, schema, path: str | None = None,
+                options: dict | None = None) -> DataFrame:
+    """Scan any Spark data source (a document collection, a search index, a
+    JSON export) with a declared schema; ``options`` go to the connector."""
+    reader = spark.read.format(fmt).schema(schema)
+    if options:
+        reader = reader.options(**options)
+    return reader.load(path) if path is not None else reader.load()
+
+
+def read_lines(spark: SparkSession, path: str, file_col: str = "file") -> DataFrame:
+    """Text files under ``path`` as ``(file, line_no, line)`` rows.
+
+    Line numbers follow each file's order: ids grow with the read position,
+    and the rank inside a file (one file per group) turns them into 1-based
+    line numbers.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    raw = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.input_file_name().alias("_path"), F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("line"))
+    names = raw.withColumn(file_col, F.regexp_extract("_path", r"([^/]+/[^/]+/[^/]+)$", 1))
+    ranked = names.withColumn("line_no", F.row_number().over(Window.partitionBy("_path").orderBy("_pos")))
+    return ranked.select(file_col, F.col("line_no").cast("int").alias("line_no"), "line")

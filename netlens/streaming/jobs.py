@@ -133,6 +133,59 @@ def sampled_flows_stream(messages: DataFrame, load_tenants, out: StreamOutput,
     return w.start()
 
 
+def wide_samples_stream(messages: DataFrame, topic_name: str, out: StreamOutput, boxes: DataFrame | None = None,
+                        available_now: bool = True) -> StreamingQuery:
+    """Continuous host (``box-metrics`` with ``boxes``) or VM (``vm-metrics``)
+    wide samples, one output partition per micro-batch, plus rejects."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        parsed, rejects = mt.parse_metric_messages(batch)
+        wide = mt.pivot_host_metrics(parsed, boxes) if boxes is not None else mt.pivot_vm_metrics(parsed)
+        wide.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").parquet(
+            out.result)
+        rejects.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").parquet(
+            out.side("rejects"))
+
+    w = dedup_messages(messages, topic_name).writeStream.option("checkpointLocation", out.checkpoint) \
+        .foreachBatch(process)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return w.start()
+
+
+def envelope_stream(records: DataFrame, boxes: DataFrame, out: StreamOutput, delay: str = "1 minute",
+                    available_now: bool = True) -> StreamingQuery:
+    """Every ten seconds of event time, pair byte and frame rates per agent and
+    flow, name the agent and publish one JSON envelope per tick and protocol.
+
+    ``records`` are parsed flow-rate records with ``ts``; a tick is emitted
+    once the watermark passes it.
+    """
+    keys = ["vlan", "ipsource", "ipdestination", "ipprotocol", "dport"]
+    w10 = F.window("ts", "10 seconds")
+    paired = records.withWatermark("ts", delay).groupBy(w10.alias("w"), "agent", *keys).agg(
+        F.sum("bytes").alias("bytes"), F.sum("frames").alias("frames"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        b = batch.withColumn("tick_start", F.col("w.start")).withColumn(
+            "frame_size", F.when(F.col("frames") != 0, F.col("bytes") / F.col("frames")))
+        b = sp.resolve_agents(b, boxes)
+        env = (F.when(F.col("ipprotocol") == 6, F.lit("TCPFlowDetail"))
+               .when(F.col("ipprotocol") == 17, F.lit("UDPFlowDetail"))
+               .when(F.col("ipprotocol") == 1, F.lit("ICMPFlowDetail")))
+        key = F.concat_ws(",", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
+        item = F.struct(F.col("agent_name").alias("AgentID"), key.alias("FlowKey"),
+                        F.col("bytes").cast("string").alias("Bytes"), F.col("frame_size").cast("string").alias("FrameSize"))
+        g = b.withColumn("envelope", env).filter(F.col("envelope").isNotNull()).groupBy("tick_start", "envelope") \
+            .agg(F.sort_array(F.collect_list(item)).alias("_items"))
+        docs = g.select("tick_start", "envelope",
+                        F.to_json(F.map_from_arrays(F.array("envelope"), F.array("_items"))).alias("value"))
+        docs.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").json(out.result)
+
+    q = paired.writeStream.outputMode("append").option("checkpointLocation", out.checkpoint).foreachBatch(process)
+    q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="10 seconds")
+    return q.start()
+
+
 def archive_stream(messages: DataFrame, out: StreamOutput, available_now: bool = True) -> StreamingQuery:
     """Every raw message once, with its arrival date, partitioned by topic and date.
 

@@ -91,3 +91,25 @@ def test_metric_stream_drops_redelivered_messages(spark):
     sj.metric_points_stream(stream, registry, out).awaitTermination()
     got = sorted((r.msg_id, r.value_double) for r in spark.read.parquet(out.result).collect())
     assert got == [(1, 1.5), (2, 1.5)]
+
+
+def test_wide_sample_and_envelope_streams(spark, root):
+    from netlens.plans.registry import JOBS
+    from netlens.sources.messages import flow_rate_records
+    from netlens.sources.tables import read_table
+    from netlens.streaming.runs import table_stream
+
+    out = sj.StreamOutput(tempfile.mkdtemp(prefix="run-vm-", dir="/tmp"))
+    sj.wide_samples_stream(table_stream(spark, root, "telemetry_messages"), "vm-metrics", out).awaitTermination()
+    got = spark.read.parquet(out.result).drop("batch_id")
+    want = JOBS["vm_metric_pivot"](spark, root)
+    assert _rows(got, want.columns) == _rows(want, want.columns)
+
+    env_out = sj.StreamOutput(tempfile.mkdtemp(prefix="run-env-", dir="/tmp"))
+    records = flow_rate_records(table_stream(spark, root, "telemetry_messages"))
+    sj.envelope_stream(records, read_table(spark, root, "boxes"), env_out).awaitTermination()
+    from netlens.plans.outputs import sampled_envelopes
+
+    emitted = {(r.tick_start, r.envelope, r.value) for r in spark.read.json(env_out.result).collect()}
+    batch = {(r.tick_start.isoformat(), r.envelope, r.value) for r in sampled_envelopes(spark, root).collect()}
+    assert emitted and {(str(t)[:19], e, v) for t, e, v in emitted} <= {(t[:19], e, v) for t, e, v in batch}
