@@ -411,3 +411,62 @@ def test_agent_point_routing_matches_python(spark, root):
     got = Counter((r.msg_id, r.position, r.database, r.measurement, tuple(sorted((r.fields or {}).keys())))
                   for r in JOBS["agent_point_routing"](spark, root).collect())
     assert got == want
+
+
+# ---- approximate aggregates ---------------------------------------------------------------
+
+def test_approx_distinct_peers_within_five_percent(spark, root):
+    import math
+
+    exact = {}
+    for r in _table(root, "data_packets"):
+        hour = r["collectiontime"] - r["collectiontime"] % 3_600_000_000
+        exact.setdefault((hour, r["src_vm_ip"]), set()).add(r["dest_vm_ip"])
+    got = {(int(r.hour.replace(tzinfo=__import__("datetime").timezone.utc).timestamp() * 1_000_000), r.src_vm_ip):
+           r.peers for r in JOBS["approx_distinct_peers"](spark, root).collect()}
+    assert set(got) == set(exact)
+    for k, peers in exact.items():
+        assert abs(got[k] - len(peers)) <= max(1, math.floor(0.05 * len(peers) + 0.5))
+
+
+def test_approx_latency_quantiles_within_rank_error(spark, root):
+    import datetime as dt
+    import math
+
+    groups = {}
+    for r in _table(root, "latency_probes"):
+        try:
+            t = dt.datetime.strptime(r["probe_time"], "%Y/%m/%d %H:%M:%S")
+        except (TypeError, ValueError):
+            continue
+        if r["latency"] is None:
+            continue
+        groups.setdefault((t.replace(minute=0, second=0), r["source"], r["destination"]), []).append(r["latency"])
+    got = {(r.hour, r.source, r.destination): r for r in JOBS["approx_latency_quantiles"](spark, root).collect()}
+    assert set(got) == set(groups)
+    for k, vals in groups.items():
+        vals.sort()
+        n = len(vals)
+        row = got[k]
+        assert row.n == n
+        for q, v in ((0.5, row.p50), (0.95, row.p95), (0.99, row.p99)):
+            target = math.ceil(q * n)
+            tol = max(1, math.ceil(0.01 * n))
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(rk - target) for rk in ranks) <= tol
+
+
+def test_approx_top_talkers_exact_sums(spark, root):
+    sums = {}
+    for r in _table(root, "data_packets"):
+        hour = r["collectiontime"] - r["collectiontime"] % 3_600_000_000
+        sums[(hour, r["src_vm_ip"])] = sums.get((hour, r["src_vm_ip"]), 0) + r["databytes"]
+    by_hour = {}
+    for (h, ip), b in sums.items():
+        by_hour.setdefault(h, []).append((-b, ip))
+    want = {(h, i + 1, ip, -nb) for h, xs in by_hour.items() for i, (nb, ip) in enumerate(sorted(xs)[:20])}
+    import datetime as dt
+
+    got = {(int(r.hour.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000), r.rank, r.src_vm_ip, r.bytes)
+           for r in JOBS["approx_top_talkers"](spark, root).collect()}
+    assert got == want
