@@ -193,7 +193,7 @@ def resolve_switches(spark: SparkSession, root: str) -> DataFrame:
     """Every switch datapath id seen in controller responses, with its box."""
     m = _messages(spark, root)
     r = sdn.flatten_flow_rules(topic(m, "sdn-flows")).select("msg_id", "node")
-    s = sdn.flatten_flow_stats(topic(m, "sdn-stats")).select("msg_id", "node")
+    s = sdn.stats_nodes(topic(m, "sdn-stats"))
     links = sdn.flatten_switch_links(topic(m, "sdn-links"))
     h = links.select("msg_id", F.col("head_node").alias("node"))
     t = links.select("msg_id", F.col("tail_node").alias("node"))
