@@ -470,3 +470,42 @@ def test_approx_top_talkers_exact_sums(spark, root):
     got = {(int(r.hour.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000), r.rank, r.src_vm_ip, r.bytes)
            for r in JOBS["approx_top_talkers"](spark, root).collect()}
     assert got == want
+
+
+def test_host_metric_pivot_matches_python(spark, root):
+    boxes = {b["boxname"]: b for b in _table(root, "boxes")}
+    want = {}
+    for m in _messages(root, "box-metrics"):
+        try:
+            arr = json.loads(m["value"])
+        except ValueError:
+            continue
+        if not isinstance(arr, list) or not arr or not isinstance(arr[0], dict):
+            continue
+        box = (arr[0].get("tags") or {}).get("BoxID")
+        if box not in boxes:
+            continue
+        first = {}
+        for p in arr:
+            if isinstance(p, dict) and p.get("namespace") is not None and p["namespace"] not in first:
+                first[p["namespace"]] = p.get("data")
+
+        def val(ns, kind):
+            v = first.get(ns)
+            if v is None:
+                return None
+            t = (v if isinstance(v, str) else json.dumps(v)).strip()
+            if kind is int:
+                return int(t) if re.fullmatch(r"[+-]?[0-9]+", t) else None
+            try:
+                return float(t)
+            except ValueError:
+                return None
+        nic = boxes[box]["nic_data"]
+        used, free = val("/intel/procfs/filesystem/rootfs/space_used", int), val("/intel/procfs/filesystem/rootfs/space_free", int)
+        want[m["msg_id"]] = (box, val("/intel/psutil/load/load15", float), val("/intel/linux/iostat/avg-cpu/%idle", float),
+                             None if used is None or free is None else used + free,
+                             val(f"/intel/procfs/iface/{nic}/packets_recv", int) if nic else None)
+    got = {r.msg_id: (r.box, r.load15, r.idle, r.space_total, r.data_packets_recv)
+           for r in JOBS["host_metric_pivot"](spark, root).collect()}
+    assert got == want
