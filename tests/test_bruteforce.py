@@ -509,3 +509,86 @@ def test_host_metric_pivot_matches_python(spark, root):
     got = {r.msg_id: (r.box, r.load15, r.idle, r.space_total, r.data_packets_recv)
            for r in JOBS["host_metric_pivot"](spark, root).collect()}
     assert got == want
+
+
+# ---- frames: filters and single-kind decoders ---------------------------------------------
+
+def test_frame_filters_and_decoders_match_python(spark, root):
+    frames = _table(root, "captured_frames")
+
+    def kept_ip(b):
+        if _u(b, 12, 2) != 0x0800 or len(b) < 15 or b[14] >> 4 != 4:
+            return False
+        l4 = 14 + (b[14] & 15) * 4
+        proto = _u(b, 23, 1)
+        if proto not in (1, 6, 17) or l4 > len(b):
+            return False
+        hlen = ((_u(b, l4 + 12, 1) or 0) >> 4) * 4 if proto == 6 else 8
+        if proto == 6 and _u(b, l4 + 12, 1) is None:
+            return False
+        return l4 + hlen <= len(b) and min(14 + _u(b, 16, 2), len(b)) - (l4 + hlen) >= 7
+
+    def kept_vxlan(b):
+        if _u(b, 12, 2) != 0x0800 or len(b) < 15 or b[14] >> 4 != 4 or _u(b, 23, 1) != 17:
+            return False
+        l4 = 14 + (b[14] & 15) * 4
+        return l4 + 8 <= len(b) and _u(b, l4 + 2, 2) == 4789
+
+    want_ip = Counter(r["collectiontime"] for r in frames if kept_ip(bytes(r["frame"])))
+    want_vx = Counter(r["collectiontime"] for r in frames if kept_vxlan(bytes(r["frame"])))
+    assert Counter(r.collectiontime for r in JOBS["filter_ip_frames"](spark, root).collect()) == want_ip
+    assert Counter(r.collectiontime for r in JOBS["filter_vxlan_frames"](spark, root).collect()) == want_vx
+    ip_rows = JOBS["decode_ip_frames"](spark, root).collect()
+    assert Counter(r.collectiontime for r in ip_rows) == want_ip
+    by_time = {r["collectiontime"]: bytes(r["frame"]) for r in frames}
+    for r in ip_rows:
+        b = by_time[r.collectiontime]
+        assert (r.src_host, r.dest_host, r.protocol, r.databytes) == (_ip(b, 26), _ip(b, 30), b[23], _u(b, 16, 2))
+    vx_rows = JOBS["decode_vxlan_frames"](spark, root).collect()
+    whole = Counter(t for t, n in want_vx.items() for _ in range(n)
+                    if 14 + (by_time[t][14] & 15) * 4 + 16 <= len(by_time[t]))
+    assert Counter(r.collectiontime for r in vx_rows) == whole
+    for r in vx_rows:
+        b = by_time[r.collectiontime]
+        l4 = 14 + (b[14] & 15) * 4
+        assert (r.vni, r.src_host_port, r.databytes) == (_u(b, l4 + 12, 3), _u(b, l4, 2), _u(b, 16, 2))
+
+
+# ---- outputs without a fixed format -------------------------------------------------------
+
+def test_nested_documents_hold_every_node(spark, root):
+    nodes = JOBS["resource_hierarchy"](spark, root).collect()
+    docs = JOBS["nested_hierarchy"](spark, root).collect()
+    seen = []
+
+    def walk(d):
+        seen.append(d["path"])
+        labels = [c["label"] for c in d["drilldown"]]
+        assert labels == sorted(labels)
+        for c in d["drilldown"]:
+            walk(c)
+    for d in docs:
+        walk(json.loads(d.document))
+    assert sorted(seen) == sorted(n.path for n in nodes)
+
+
+def test_inventory_views_rank_every_record_once(spark, root):
+    rows = JOBS["inventory_views"](spark, root).collect()
+    by_view = {}
+    for r in rows:
+        by_view.setdefault(r.view, []).append(r.rank)
+        json.loads(r.record)
+    for view, ranks in by_view.items():
+        assert sorted(ranks) == list(range(1, len(ranks) + 1)), view
+    hosts = [b for b in _table(root, "boxes") if b["type"] == "B**"]
+    assert len(by_view["hosts"]) == len(hosts)
+
+
+def test_resource_graph_reaches_every_listed_vm_of_a_green_host(spark, root):
+    edges = JOBS["resource_graph"](spark, root).collect()
+    dst = {e.dst for e in edges}
+    assert all(e.src is not None and e.dst is not None for e in edges)
+    roots = [e for e in edges if e.src == "root"]
+    boxes = _table(root, "boxes")
+    assert {e.dst for e in roots} == {b["boxname"] for b in boxes if b["type"] in ("B**", "S**")}
+    assert all(not d.endswith("/br-ex") for d in dst)
