@@ -204,6 +204,7 @@ def test_ip_frame_filter_and_decode(spark):
 
 
 def test_capture_lines_rejects(spark):
+    # Capture lines made up for the test, some deliberately broken.
     good = "1772410317021403,box-1,172.16.0.1,4,172.18.0.1,172.18.0.2,54948,4789,10.1.0.35,10.1.0.25,43999,3306,4101,101,17,0,886"
     lines = spark.createDataFrame([
         ("data-plane/b/20260302-0010.csv", 1, good + "\r"),
@@ -242,6 +243,7 @@ def test_registry_exact_before_regex(spark):
 
 
 def test_vm_nic_assignment_and_load15(spark):
+    # A metric message made up for the test.
     value = ('[{"namespace":"/intel/psutil/load/load1","data":1,"tags":{"BoxID":"vm-1"},"timestamp":"2026-03-02T00:00:00Z"},'
              '{"namespace":"/intel/psutil/load/load15","data":15,"tags":{"BoxID":"vm-1"},"timestamp":"2026-03-02T00:00:00Z"},'
              '{"namespace":"/intel/procfs/iface/ens4/bytes_sent","data":400,"tags":{},"timestamp":"x"},'

@@ -75,6 +75,7 @@ def test_latency_stream_closed_windows_equal_batch(spark):
 
 
 def test_metric_stream_drops_redelivered_messages(spark):
+    # A metric message made up for the test, delivered twice.
     v = ('[{"namespace":"/intel/psutil/load/load1","data":1.5,"unit":"","tags":{"BoxID":"b"},'
          '"timestamp":"2026-03-02T00:00:00Z"}]')
     import datetime as dt
