@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -222,17 +223,22 @@ class FlowSummaryStream:
         schema = StructType([StructField("window_us", LongType())])
         return read_or_empty(self.spark, self.out.side("emitted"), schema)
 
-    def _close(self, windows: list[int], batch_id: int) -> None:
-        if not windows:
-            return
-        staged = self.spark.read.parquet(self.out.side("staged")).filter(F.col("window_us").isin(windows))
-        packets = staged.drop("window_us", "batch_id")
+    def _close(self, windows: DataFrame, batch_id: int) -> None:
+        """Summarise the staged packets of ``windows`` (a table of window ids),
+        write them, and record the windows as emitted.  The staged table is
+        partitioned by window, so the semi-join prunes it to those windows."""
+        staged = self.spark.read.parquet(self.out.side("staged"))
+        packets = staged.join(windows, "window_us", "left_semi").drop("window_us", "batch_id")
         tenants, vms, rules, names = self.tag_tables()
         flows = fl.summarize_data_flows(packets, tenants, vms, rules, names)
         flows = flows.withColumn("window_us", F.unix_micros("window_start"))
         flows.write.mode("overwrite").partitionBy("window_us").parquet(self.out.result)
-        done = self.spark.createDataFrame([(w, batch_id) for w in windows], "window_us bigint, batch_id bigint")
-        done.write.mode("overwrite").partitionBy("batch_id").parquet(self.out.side("emitted"))
+        windows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").parquet(
+            self.out.side("emitted"))
+
+    def _open_windows(self) -> DataFrame:
+        staged = self.spark.read.parquet(self.out.side("staged")).select("window_us").distinct()
+        return staged.join(self._emitted(), "window_us", "left_anti")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         b = batch.withColumn("window_us", bucket_start_us("collectiontime", FIVE_MINUTES_US)).withColumn(
@@ -240,31 +246,23 @@ class FlowSummaryStream:
         b.write.mode("overwrite").partitionBy("window_us", "batch_id").parquet(self.out.side("staged"))
         stats = b.agg(F.max("collectiontime").alias("t")).withColumn("batch_id", F.lit(batch_id))
         stats.write.mode("overwrite").partitionBy("batch_id").parquet(self.out.side("progress"))
-        emitted = self._emitted()
-        late = b.join(emitted, "window_us", "left_semi").groupBy("window_us").agg(F.count(F.lit(1)).alias("rows"))
+        late = b.join(self._emitted(), "window_us", "left_semi").groupBy("window_us").agg(
+            F.count(F.lit(1)).alias("rows"))
         late.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").parquet(
             self.out.side("late"))
+        # Watermark = greatest event time seen so far minus the delay (a scalar subquery).
         progress = self.spark.read.parquet(self.out.side("progress"))
-        watermark = progress.agg((F.max("t") - F.lit(self.delay_us)).alias("wm"))
-        staged = self.spark.read.parquet(self.out.side("staged")).select("window_us").distinct()
-        open_windows = staged.join(emitted, "window_us", "left_anti")
-        wm_row = watermark.first()
-        wm = wm_row["wm"] if wm_row is not None else None
-        if wm is None:
-            return
-        windows = [r["window_us"] for r in
-                   open_windows.filter(F.col("window_us") + F.lit(FIVE_MINUTES_US) <= F.lit(wm)).collect()]
-        self._close(sorted(windows), batch_id)
+        watermark = progress.agg(F.max("t") - F.lit(self.delay_us)).scalar()
+        closable = self._open_windows().filter(F.col("window_us") + F.lit(FIVE_MINUTES_US) <= watermark)
+        self._close(closable, batch_id)
 
     def flush(self) -> None:
         """Close every staged window not emitted yet (the input is drained)."""
         try:
-            staged = self.spark.read.parquet(self.out.side("staged")).select("window_us").distinct()
-        except Exception:
+            open_windows = self._open_windows()
+        except AnalysisException:
             return
-        open_windows = staged.join(self._emitted(), "window_us", "left_anti")
-        windows = [r["window_us"] for r in open_windows.collect()]
-        self._close(sorted(windows), -1)
+        self._close(open_windows, -1)
 
     def start(self, packets: DataFrame, available_now: bool = True) -> StreamingQuery:
         w = packets.writeStream.option("checkpointLocation", self.out.checkpoint).foreachBatch(self.process)
