@@ -38,3 +38,13 @@ def rfc3339_ts(text: Column) -> Column:
 
 def millis_ts(ms: Column) -> Column:
     return F.timestamp_millis(ms.cast("bigint"))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
+def parse_utc(text: Column, pattern: str) -> Column:
+    """Parse zone-less text as UTC (not the session zone); null when it does not parse."""
+    return F.try_to_timestamp(F.concat(text, F.lit("+00:00")), F.lit(pattern + "XXX"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netlens.functions.columns import FIVE_MINUTES_US, bucket_start_us
+from netlens.functions.timefn import parse_utc
 from netlens.sources.schemas import CONTROL_PACKET_FIELDS, DATA_PACKET_FIELDS
 
 INGEST_COLUMNS = [
@@ -129,7 +130,7 @@ def bucket_report(filed: DataFrame) -> DataFrame:
 def file_bucket_us(capture_file: Column) -> Column:
     """Epoch microseconds of the ``yyyyMMdd-HHmm`` stamp in a capture file name (UTC)."""
     stamp = F.regexp_extract(capture_file, r"(\d{8}-\d{4})", 1)
-    ts = F.try_to_timestamp(F.nullif(stamp, F.lit("")), F.lit("yyyyMMdd-HHmm"))
+    ts = parse_utc(F.nullif(stamp, F.lit("")), "yyyyMMdd-HHmm")
     return F.unix_micros(ts)
 
 

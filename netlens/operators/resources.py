@@ -8,6 +8,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from netlens.functions.timefn import parse_utc
+
 
 # (input column, output column, scale factor, decimals) of the host summary.
 _GAUGES = [
@@ -96,7 +98,7 @@ def summarize_vms(samples: DataFrame, window_seconds: int = 300) -> DataFrame:
 
 def parse_probe_time(probe_time: Column) -> Column:
     """``yyyy/MM/dd HH:mm:ss`` text (UTC) to a timestamp; null when it does not parse."""
-    return F.try_to_timestamp(probe_time, F.lit("yyyy/MM/dd HH:mm:ss"))
+    return parse_utc(probe_time, "yyyy/MM/dd HH:mm:ss")
 
 
 def summarize_latency(probes: DataFrame, size_minutes: int = 10, slide_minutes: int = 5) -> DataFrame:

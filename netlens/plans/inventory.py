@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netlens.functions.timefn import utc_date
 from netlens.operators import bridges as br
 from netlens.operators import health as hl
 from netlens.operators import inventory as inv
@@ -113,11 +114,11 @@ def throughput_graph(spark: SparkSession, root: str) -> DataFrame:
 
 def throughput_test_counts(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Distinct throughput measurements per source box and UTC day."""
-    t = hl.kind(_polls(spark, root), "throughput").distinct().withColumn("day", F.to_date("poll_ts"))
+    t = hl.kind(_polls(spark, root), "throughput").distinct().withColumn("day", utc_date(F.col("poll_ts")))
     if start is not None:
-        t = t.filter(F.col("day") >= F.lit(start).cast("date"))
+        t = t.filter(F.col("day") >= F.lit(str(start)).cast("date"))
     if end is not None:
-        t = t.filter(F.col("day") <= F.lit(end).cast("date"))
+        t = t.filter(F.col("day") <= F.lit(str(end)).cast("date"))
     return t.groupBy(F.col("box"), "day").agg(F.count(F.lit(1)).alias("tests"))
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from netlens.functions.timefn import utc_date
 from netlens.operators import captures as cp
 from netlens.operators import health as hl
 from netlens.operators import inventory as inv
@@ -90,7 +91,7 @@ def publish_metric_points(spark: SparkSession, root: str, out: str, run_id: str)
     """Typed points by measurement family and date, and rejects."""
     points, rejects = pmsg.metric_points(spark, root)
     points = points.withColumn("family", mt.metric_family(F.col("namespace"))).withColumn(
-        "date", F.to_date(F.timestamp_micros(F.floor(F.col("time_ns") / 1000).cast("bigint"))))
+        "date", utc_date(F.timestamp_micros(F.floor(F.col("time_ns") / 1000).cast("bigint"))))
     sinks.write_points(points, f"{out}/points", ["family", "date"])
     sinks.write_rejects(rejects, f"{out}/point_rejects", run_id)
 
@@ -105,7 +106,7 @@ def publish_agent_points(spark: SparkSession, root: str, out: str, run_id: str)
 
 def publish_packet_points(spark: SparkSession, root: str, out: str) -> None:
     pts = pcap.packets_to_points(spark, root)
-    sinks.write_points(pts.withColumn("date", F.to_date("time")), f"{out}/packet_points", ["date"])
+    sinks.write_points(pts.withColumn("date", utc_date(F.col("time"))), f"{out}/packet_points", ["date"])
 
 
 def publish_packet_buckets(spark: SparkSession, root: str, out: str) -> None:

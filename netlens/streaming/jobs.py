@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from netlens.functions.columns import FIVE_MINUTES_US, bucket_start_us
+from netlens.functions.timefn import utc_date
 from netlens.operators import flows as fl
 from netlens.operators import metrics as mt
 from netlens.operators import resources as rs
@@ -194,7 +195,7 @@ def archive_stream(messages: DataFrame, out: StreamOutput, available_now: bool =
     neither loses nor repeats messages.
     """
     rows = dedup_messages(messages, None).select(
-        "msg_id", "topic", "msg_key", "arrival_ts", "value", F.to_date("arrival_ts").alias("arrival_date"))
+        "msg_id", "topic", "msg_key", "arrival_ts", "value", utc_date(F.col("arrival_ts")).alias("arrival_date"))
     return _start(rows, out, ["topic", "arrival_date"], available_now)
 
 
