@@ -46,3 +46,34 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         current = tempfile.mkdtemp(prefix="netlens-ckpt-")
     sc.setCheckpointDir(current)
     return sc.getCheckpointDir() or current
+
+
+def cluster_conf(total_input_tb: float = 100.0, cores: int = 8000) -> dict[str, str]:
+    """Settings for large clusters, sized for ``total_input_tb`` of input and ``cores`` executor cores.
+
+    * Input splits of 256 MiB keep every core busy on Parquet scans.
+    * The initial shuffle partition count targets ~256 MiB per reducer for
+      the largest shuffle (the packet moments, about the size of the scanned
+      columns) and never drops below twice the core count; adaptive execution
+      then coalesces small partitions and splits skewed ones.
+    * Broadcasts stay at the default threshold: only fixed-size configuration
+      tables are hinted, everything else is broadcast only when adaptive
+      execution has measured it.
+    """
+    mib = 1024 * 1024
+    partitions = max(2 * cores, int(total_input_tb * 1024 * 1024 * mib / (256 * mib) / 4))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * mib),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * mib),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 * mib),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.parquet.filterPushdown": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
