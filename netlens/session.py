@@ -8,8 +8,9 @@ zone (every timestamp in the telemetry is UTC), adaptive execution, no UI.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app: str = "netlens", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -39,7 +40,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     it is; a private temporary folder is only made for local sessions.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    current = sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
@@ -48,6 +51,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or current
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new path, never used before, under the shared checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    Cuts the lineage, survives lost executors, computes ``df`` once however often the result is
+    used, and lets the planner see the table's real size.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cluster_conf(total_input_tb: float = 100.0, cores: int = 8000) -> dict[str, str]:
     """Settings for large clusters, sized for ``total_input_tb`` of input and ``cores`` executor cores.
 
