@@ -28,24 +28,25 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLI
 
 
 def with_text_columns(docs: DataFrame, make: Callable[[], Callable], fields: str, keep: list[str] | None = None,
-                      text: str = "text") -> DataFrame:
+                      text: str = "text", also: tuple[str, ...] = ()) -> DataFrame:
     """``docs`` with new columns computed from its ``text`` column, row by row.
 
     ``make()`` runs once per task and returns a function from a list of texts (null as "") to one
-    list or Arrow array per new column.  ``keep`` names the columns that stay (all by default); one
+    list or Arrow array per new column; it also gets a list of the values of each column in ``also``.  ``keep`` names the columns that stay (all by default); one
     with the name of a new column, in any case, gives way to it.
     """
     added = StructType.fromDDL(fields)
     taken = {f.name.lower() for f in added}
     kept = [f for f in docs.schema if f.name.lower() not in taken and (keep is None or f.name in keep)]
-    needed = docs.select(*dict.fromkeys([f"`{f.name}`" for f in kept] + [f"`{text}`"]))
+    needed = docs.select(*dict.fromkeys([f"`{f.name}`" for f in kept] + [f"`{c}`" for c in (text, *also)]))
     schema = StructType([*kept, *added])
     arrow = to_arrow_schema(schema)
 
     def run(batches):
         compute = make()
         for rows in text_slices(batches, text):
-            new = compute([t or "" for t in rows.column(text).to_pylist()])
+            new = compute([t or "" for t in rows.column(text).to_pylist()],
+                          *(rows.column(c).to_pylist() for c in also))
             columns = [rows.column(f.name) for f in kept]
             columns += [c if isinstance(c, pa.Array) else pa.array(c, arrow.field(f.name).type)
                         for f, c in zip(added, new, strict=True)]
