@@ -28,7 +28,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLI
 
 
 def with_text_columns(docs: DataFrame, make: Callable[[], Callable], fields: str, keep: list[str] | None = None,
-                      text: str = "text", also: tuple[str, ...] = ()) -> DataFrame:
+                      text: str = "text", also: tuple[str, ...] = (),
+                      limit: int = SLICE_BYTES) -> DataFrame:
     """``docs`` with new columns computed from its ``text`` column, row by row.
 
     ``make()`` runs once per task and returns a function from a list of texts (null as "") to one
@@ -44,7 +45,7 @@ def with_text_columns(docs: DataFrame, make: Callable[[], Callable], fields: str
 
     def run(batches):
         compute = make()
-        for rows in text_slices(batches, text):
+        for rows in text_slices(batches, text, limit):
             new = compute([t or "" for t in rows.column(text).to_pylist()],
                           *(rows.column(c).to_pylist() for c in also))
             columns = [rows.column(f.name) for f in kept]
