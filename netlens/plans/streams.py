@@ -8,14 +8,15 @@ Run folders are fresh sub-folders of the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from netlens.operators import inventory as inv
 from netlens.operators import flows as fl
 from netlens.sources import config as cfg
 from netlens.sources.tables import read_table
 from netlens.streaming import jobs as sj
-from netlens.streaming.runs import new_run_folder, table_stream
+from netlens.plans.messages import metric_point_ingest, sampled_flow_ingest
+from netlens.streaming.runs import new_run_folder, read_or_empty, table_stream
 
 
 def stream_flow_summary(spark: SparkSession, root: str, delay_minutes: int = 20,
@@ -35,14 +36,13 @@ def stream_flow_summary(spark: SparkSession, root: str, delay_minutes: int = 20,
     return spark.read.parquet(out.result).select("window_start", *fl.DATA_SUMMARY_KEYS, *fl.STAT_COLUMNS)
 
 
-def drain_windows(spark: SparkSession, out: sj.StreamOutput, batch_result: DataFrame, key: str = "window_start") -> None:
-    """Once the input is drained, append the windows the stream never closed
-    (no later row moved the watermark past them), computed by the batch job."""
-    from netlens.streaming.runs import read_or_empty
-
-    emitted = read_or_empty(spark, out.result, batch_result.select(key).schema).select(key).distinct()
-    rest = batch_result.join(emitted, key, "left_anti")
-    rest.withColumn("batch_id", F.lit(-1)).write.mode("overwrite").partitionBy("batch_id").parquet(out.result)
+def drain_windows(spark: SparkSession, out: sj.StreamOutput, batch_result: DataFrame) -> DataFrame:
+    """Once the input is drained, add the windows the stream has not closed (no later row moved the
+    watermark past them), computed by the batch job; return the result table."""
+    schema = StructType([*batch_result.schema, *StructType.fromDDL("drained boolean, window_us long")])
+    closed = read_or_empty(spark, out.result, schema).filter("not drained").select("window_start").distinct()
+    sj.write_closed_windows(batch_result.join(closed, "window_start", "left_anti"), out.result, drained=True)
+    return read_or_empty(spark, out.result, schema).select(batch_result.columns)
 
 
 def stream_resource_summary(spark: SparkSession, root: str, delay: str = "20 minutes",
@@ -57,8 +57,7 @@ def stream_resource_summary(spark: SparkSession, root: str, delay: str = "20 min
     q.awaitTermination()
     from netlens.plans.resources import host_resource_summary
 
-    drain_windows(spark, out, host_resource_summary(spark, root))
-    return spark.read.parquet(out.result).select(*HOST_SUMMARY_COLUMNS)
+    return drain_windows(spark, out, host_resource_summary(spark, root)).select(*HOST_SUMMARY_COLUMNS)
 
 
 def stream_latency(spark: SparkSession, root: str, delay: str = "20 minutes", folder: str | None = None) -> DataFrame:
@@ -68,9 +67,8 @@ def stream_latency(spark: SparkSession, root: str, delay: str = "20 minutes", fo
     q.awaitTermination()
     from netlens.plans.resources import underlay_latency_summary
 
-    drain_windows(spark, out, underlay_latency_summary(spark, root))
-    return spark.read.parquet(out.result).select("window_start", "window_end", "source", "destination", "latency",
-                                                 "probes")
+    return drain_windows(spark, out, underlay_latency_summary(spark, root)).select(
+        "window_start", "window_end", "source", "destination", "latency", "probes")
 
 
 def stream_metric_points(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -79,7 +77,7 @@ def stream_metric_points(spark: SparkSession, root: str, folder: str | None = No
     registry = cfg.metric_registry(read_table(spark, root, "config_files"))
     q = sj.metric_points_stream(table_stream(spark, root, "telemetry_messages"), registry, out)
     q.awaitTermination()
-    return spark.read.parquet(out.result).drop("batch_id")
+    return read_or_empty(spark, out.result, metric_point_ingest(spark, root).schema)
 
 
 def stream_sampled_flows(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -91,7 +89,7 @@ def stream_sampled_flows(spark: SparkSession, root: str, folder: str | None = No
 
     q = sj.sampled_flows_stream(table_stream(spark, root, "telemetry_messages"), load_tenants, out)
     q.awaitTermination()
-    return spark.read.parquet(out.result).drop("batch_id")
+    return read_or_empty(spark, out.result, sampled_flow_ingest(spark, root).schema)
 
 
 def raw_message_archive(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -99,5 +97,4 @@ def raw_message_archive(spark: SparkSession, root: str, folder: str | None = Non
     out = sj.StreamOutput(folder or new_run_folder(spark, "raw_message_archive"))
     q = sj.archive_stream(table_stream(spark, root, "telemetry_messages"), out)
     q.awaitTermination()
-    return spark.read.parquet(out.result).select("msg_id", "topic", "msg_key", "arrival_ts", "value",
-                                                 F.col("arrival_date").cast("date").alias("arrival_date"))
+    return read_or_empty(spark, out.result, sj.ARCHIVE_SCHEMA).drop("batch_id")

@@ -2,10 +2,10 @@
 
 * Resource and latency summaries are watermarked windowed aggregations in
   append mode: a window is emitted once, when the watermark passes its end.
-* Message topics are de-duplicated on ``msg_id`` within a watermark on the
-  arrival time (bounded state), then processed per micro-batch; each
-  micro-batch writes its own output partition, so a replayed batch after a
-  restart rewrites the same files instead of adding copies.
+* Messages are de-duplicated on ``msg_id`` against all earlier micro-batches,
+  however late they come, then processed per micro-batch; each micro-batch
+  writes its own output partition, so a replayed batch after a restart
+  rewrites the same files instead of adding copies.
 * Flow statistics need every packet of a flow window in time order, which a
   streaming aggregation cannot give, so packets are staged per window and the
   batch operator runs on each window once the watermark has closed it.
@@ -15,10 +15,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from netlens.functions.columns import FIVE_MINUTES_US, bucket_start_us
 from netlens.functions.timefn import utc_date
@@ -26,6 +26,7 @@ from netlens.operators import flows as fl
 from netlens.operators import metrics as mt
 from netlens.operators import resources as rs
 from netlens.operators import sampled as sp
+from netlens.sources.schemas import TABLES
 from netlens.streaming.runs import read_or_empty
 
 
@@ -47,11 +48,18 @@ class StreamOutput:
         return f"{self.folder}/{name}"
 
 
-def _start(df: DataFrame, out: StreamOutput, partition_by: list[str], available_now: bool) -> StreamingQuery:
-    w = (df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", out.checkpoint)
-         .option("path", out.result).partitionBy(*partition_by))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+def replace_partitions(rows: DataFrame, path: str, *by: str, format: str = "parquet") -> None:
+    """Write ``rows``, replacing exactly the partitions they fall into, whatever the session's setting."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).format(format).save(path)
+
+
+def write_closed_windows(rows: DataFrame, path: str, drained: bool = False) -> None:
+    """Write all rows of some windows; a later version of a window takes the place of an earlier one.
+
+    ``drained`` marks windows that a later row may still change.
+    """
+    rows = rows.withColumns({"window_us": F.unix_micros("window_start"), "drained": F.lit(drained)})
+    replace_partitions(rows, path, "window_us")
 
 
 def resource_summary_stream(samples: DataFrame, boxes: DataFrame, sites: DataFrame, rens: DataFrame,
@@ -65,9 +73,7 @@ def resource_summary_stream(samples: DataFrame, boxes: DataFrame, sites: DataFra
     summary = rs.summarize_hosts(samples.withWatermark("ts", delay))
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        rows = rs.enrich_hosts(batch, boxes, sites, rens)
-        (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .partitionBy("batch_id").parquet(out.result))
+        write_closed_windows(rs.enrich_hosts(batch, boxes, sites, rens), out.result)
 
     w = summary.writeStream.outputMode("append").option("checkpointLocation", out.checkpoint).foreachBatch(enrich)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -87,18 +93,46 @@ def latency_stream(probes: DataFrame, out: StreamOutput, delay: str = "20 minute
                       "destination", "latency", "probes")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").parquet(
-            out.result)
+        write_closed_windows(batch, out.result)
 
     w = rows.writeStream.outputMode("append").option("checkpointLocation", out.checkpoint).foreachBatch(write)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
-def dedup_messages(messages: DataFrame, topic_name: str | None, delay: str = "2 hours") -> DataFrame:
-    """Messages of a topic, each ``msg_id`` once within the arrival-time watermark."""
-    m = messages if topic_name is None else messages.filter(F.col("topic") == topic_name)
-    return m.withWatermark("arrival_ts", delay).dropDuplicatesWithinWatermark(["msg_id"])
+SEEN_SCHEMA = "msg_id long, arrival_date date, batch_id long"
+
+
+def new_messages(batch: DataFrame, batch_id: int, out: StreamOutput) -> DataFrame:
+    """The messages of a micro-batch that no earlier one held, each ``msg_id`` once.
+
+    Copies of a message share their arrival time, so only the ids of the batch's arrival dates are
+    compared.  What the same batch left before a replay is ignored.
+    """
+    messages = batch.dropDuplicates(["msg_id"]).withColumn("arrival_date", utc_date(F.col("arrival_ts")))
+    seen = read_or_empty(batch.sparkSession, out.side("seen"), SEEN_SCHEMA).filter(F.col("batch_id") != batch_id)
+    fresh = messages.join(seen.select("msg_id", "arrival_date"), ["msg_id", "arrival_date"], "left_anti")
+    return fresh.select(*batch.columns, "arrival_date")
+
+
+def message_stream(messages: DataFrame, topic_name: str | None, process, out: StreamOutput,
+                   available_now: bool) -> StreamingQuery:
+    """Run ``process(messages, batch_id)`` on the new messages of a topic, then remember their ids."""
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        fresh = new_messages(batch, batch_id, out)
+        process(fresh, batch_id)
+        replace_partitions(fresh.select("msg_id", "arrival_date", F.lit(batch_id).cast("long").alias("batch_id")),
+                           out.side("seen"), "arrival_date", "batch_id")
+
+    chosen = messages if topic_name is None else messages.filter(F.col("topic") == topic_name)
+    w = chosen.writeStream.option("checkpointLocation", out.checkpoint).foreachBatch(each)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return w.start()
+
+
+def write_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, "batch_id")
 
 
 def metric_points_stream(messages: DataFrame, registry: DataFrame, out: StreamOutput,
@@ -108,14 +142,10 @@ def metric_points_stream(messages: DataFrame, registry: DataFrame, out: StreamOu
     def process(batch: DataFrame, batch_id: int) -> None:
         points, rejects = mt.explode_points(batch)
         typed, type_rejects = mt.type_points(points, registry)
-        (typed.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id")
-         .parquet(out.result))
-        (rejects.unionByName(type_rejects).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .partitionBy("batch_id").parquet(out.side("rejects")))
+        write_batch(typed, batch_id, out.result)
+        write_batch(rejects.unionByName(type_rejects), batch_id, out.side("rejects"))
 
-    w = dedup_messages(messages, "snap").writeStream.option("checkpointLocation", out.checkpoint).foreachBatch(process)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    return message_stream(messages, "snap", process, out, available_now)
 
 
 def sampled_flows_stream(messages: DataFrame, load_tenants, out: StreamOutput,
@@ -126,13 +156,9 @@ def sampled_flows_stream(messages: DataFrame, load_tenants, out: StreamOutput,
     def process(batch: DataFrame, batch_id: int) -> None:
         flows = sp.explode_sampled_flows(batch)
         tagged = sp.tag_sampled_tenant(flows, load_tenants())
-        (tagged.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id")
-         .parquet(out.result))
+        write_batch(tagged, batch_id, out.result)
 
-    w = dedup_messages(messages, "sflow").writeStream.option("checkpointLocation", out.checkpoint) \
-        .foreachBatch(process)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    return message_stream(messages, "sflow", process, out, available_now)
 
 
 def wide_samples_stream(messages: DataFrame, topic_name: str, out: StreamOutput, boxes: DataFrame | None = None,
@@ -143,15 +169,10 @@ def wide_samples_stream(messages: DataFrame, topic_name: str, out: StreamOutput,
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed, rejects = mt.parse_metric_messages(batch)
         wide = mt.pivot_host_metrics(parsed, boxes) if boxes is not None else mt.pivot_vm_metrics(parsed)
-        wide.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").parquet(
-            out.result)
-        rejects.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").parquet(
-            out.side("rejects"))
+        write_batch(wide, batch_id, out.result)
+        write_batch(rejects, batch_id, out.side("rejects"))
 
-    w = dedup_messages(messages, topic_name).writeStream.option("checkpointLocation", out.checkpoint) \
-        .foreachBatch(process)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    return message_stream(messages, topic_name, process, out, available_now)
 
 
 def envelope_stream(records: DataFrame, boxes: DataFrame, out: StreamOutput, delay: str = "1 minute",
@@ -181,22 +202,26 @@ def envelope_stream(records: DataFrame, boxes: DataFrame, out: StreamOutput, del
             .agg(F.sort_array(F.collect_list(item)).alias("_items"))
         docs = g.select("tick_start", "envelope",
                         F.to_json(F.map_from_arrays(F.array("envelope"), F.array("_items"))).alias("value"))
-        docs.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").json(out.result)
+        replace_partitions(docs.withColumn("batch_id", F.lit(batch_id)), out.result, "batch_id", format="json")
 
     q = paired.writeStream.outputMode("append").option("checkpointLocation", out.checkpoint).foreachBatch(process)
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="10 seconds")
     return q.start()
 
 
+ARCHIVE_SCHEMA = ("msg_id long, topic string, msg_key string, arrival_ts timestamp, value string, arrival_date date, "
+                  "batch_id long")
+
+
 def archive_stream(messages: DataFrame, out: StreamOutput, available_now: bool = True) -> StreamingQuery:
-    """Every raw message once, with its arrival date, partitioned by topic and date.
+    """Every raw message once, with its arrival date, partitioned by topic, date and micro-batch."""
 
-    The file sink records committed batches in its own log, so a restart
-    neither loses nor repeats messages.
-    """
-    rows = dedup_messages(messages, None).select(
-        "msg_id", "topic", "msg_key", "arrival_ts", "value", utc_date(F.col("arrival_ts")).alias("arrival_date"))
-    return _start(rows, out, ["topic", "arrival_date"], available_now)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("msg_id", "topic", "msg_key", "arrival_ts", "value", "arrival_date",
+                            F.lit(batch_id).cast("long").alias("batch_id"))
+        replace_partitions(rows, out.result, "topic", "arrival_date", "batch_id")
+
+    return message_stream(messages, None, process, out, available_now)
 
 
 class FlowSummaryStream:
@@ -219,51 +244,45 @@ class FlowSummaryStream:
         self.delay_us = delay_minutes * 60 * 1_000_000
 
     def _emitted(self) -> DataFrame:
-        from pyspark.sql.types import LongType, StructField, StructType
+        return read_or_empty(self.spark, self.out.side("emitted"), "batch_id long, window_us long").select("window_us")
 
-        schema = StructType([StructField("window_us", LongType())])
-        return read_or_empty(self.spark, self.out.side("emitted"), schema)
+    def _staged(self) -> DataFrame:
+        schema = StructType([*TABLES["data_packets"], *StructType.fromDDL("window_us long, batch_id long")])
+        return read_or_empty(self.spark, self.out.side("staged"), schema)
 
     def _close(self, windows: DataFrame, batch_id: int) -> None:
         """Summarise the staged packets of ``windows`` (a table of window ids),
         write them, and record the windows as emitted.  The staged table is
         partitioned by window, so the semi-join prunes it to those windows."""
-        staged = self.spark.read.parquet(self.out.side("staged"))
-        packets = staged.join(windows, "window_us", "left_semi").drop("window_us", "batch_id")
+        packets = self._staged().join(windows, "window_us", "left_semi").drop("window_us", "batch_id")
         tenants, vms, rules, names = self.tag_tables()
         flows = fl.summarize_data_flows(packets, tenants, vms, rules, names)
         flows = flows.withColumn("window_us", F.unix_micros("window_start"))
-        flows.write.mode("overwrite").partitionBy("window_us").parquet(self.out.result)
-        windows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").parquet(
-            self.out.side("emitted"))
+        replace_partitions(flows, self.out.result, "window_us")
+        replace_partitions(windows.withColumn("batch_id", F.lit(batch_id).cast("long")), self.out.side("emitted"), "window_us")
 
     def _open_windows(self) -> DataFrame:
-        staged = self.spark.read.parquet(self.out.side("staged")).select("window_us").distinct()
+        staged = self._staged().select("window_us").distinct()
         return staged.join(self._emitted(), "window_us", "left_anti")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         b = batch.withColumn("window_us", bucket_start_us("collectiontime", FIVE_MINUTES_US)).withColumn(
             "batch_id", F.lit(batch_id))
-        b.write.mode("overwrite").partitionBy("window_us", "batch_id").parquet(self.out.side("staged"))
+        replace_partitions(b, self.out.side("staged"), "window_us", "batch_id")
         stats = b.agg(F.max("collectiontime").alias("t")).withColumn("batch_id", F.lit(batch_id))
-        stats.write.mode("overwrite").partitionBy("batch_id").parquet(self.out.side("progress"))
+        replace_partitions(stats, self.out.side("progress"), "batch_id")
         late = b.join(self._emitted(), "window_us", "left_semi").groupBy("window_us").agg(
             F.count(F.lit(1)).alias("rows"))
-        late.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").parquet(
-            self.out.side("late"))
+        write_batch(late, batch_id, self.out.side("late"))
         # Watermark = greatest event time seen so far minus the delay (a scalar subquery).
-        progress = self.spark.read.parquet(self.out.side("progress"))
+        progress = read_or_empty(self.spark, self.out.side("progress"), "t long, batch_id long")
         watermark = progress.agg(F.max("t") - F.lit(self.delay_us)).scalar()
         closable = self._open_windows().filter(F.col("window_us") + F.lit(FIVE_MINUTES_US) <= watermark)
         self._close(closable, batch_id)
 
     def flush(self) -> None:
         """Close every staged window not emitted yet (the input is drained)."""
-        try:
-            open_windows = self._open_windows()
-        except AnalysisException:
-            return
-        self._close(open_windows, -1)
+        self._close(self._open_windows(), -1)
 
     def start(self, packets: DataFrame, available_now: bool = True) -> StreamingQuery:
         w = packets.writeStream.option("checkpointLocation", self.out.checkpoint).foreachBatch(self.process)
