@@ -197,8 +197,10 @@ def frames_to_packets(frames: DataFrame, min_payload: int = MIN_PAYLOAD) -> Data
         *[F.when(isv, vx[c]).otherwise(ip[c]).alias(c) for c in PACKET_COLUMNS[3:]],
     )
     # A VXLAN frame needs its whole inner IPv4 header and the fields read from it.
-    need = ["src_vm_ip", "dest_vm_ip", "protocol", "src_vm_port", "dest_vm_port", "tcp_window_size"]
+    # Only TCP and UDP have ports; other protocols are whole without them.
     complete = F.lit(True)
-    for c in need:
+    for c in ["src_vm_ip", "dest_vm_ip", "protocol"]:
         complete = complete & F.col(c).isNotNull()
+    ported = F.col("src_vm_port").isNotNull() & F.col("dest_vm_port").isNotNull() & F.col("tcp_window_size").isNotNull()
+    complete = complete & (~F.col("protocol").isin(6, 17) | ported)
     return out.filter((F.col("kind") == "ip") | complete)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netlens.functions.timefn import utc_date
+from netlens.operators.components import connected_components
 from netlens.operators import metrics as mt
 from netlens.operators import sampled as sp
 from netlens.operators import sdn
@@ -208,7 +209,7 @@ def resolve_switches(spark: SparkSession, root: str) -> DataFrame:
 def switch_link_components(spark: SparkSession, root: str) -> DataFrame:
     """Connected components of the controller-reported switch link graph."""
     links = sdn.flatten_switch_links(topic(_messages(spark, root), "sdn-links"))
-    comp = sdn.connected_components(links, "head_node", "tail_node")
+    comp = connected_components(links, "head_node", "tail_node")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select("node", "component", "size")
 
