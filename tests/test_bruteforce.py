@@ -70,7 +70,7 @@ def _decode(b):
         sp, dp, win = ports(iproto, iip + (first & 15) * 4)
         row = ("vxlan", _ip(b, 26), _ip(b, 30), _u(b, l4, 2), _u(b, l4 + 2, 2), _ip(b, iip + 12), _ip(b, iip + 16),
                sp, dp, vni, vlan, iproto, win, iplen)
-        if None in (row[5], row[6], row[11], sp, dp, win):
+        if None in (row[5], row[6], row[11]) or iproto in (6, 17) and None in (sp, dp, win):
             return None
         return row
     sp, dp, win = ports(proto, l4)

@@ -8,7 +8,7 @@ import tempfile
 from netlens.plans import outputs as po
 from netlens.plans import flowcentric as fc
 
-from conftest import data_dir
+from table_checks import data_dir
 
 AS_OF = "2026-03-03 00:00:00"
 
