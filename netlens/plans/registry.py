@@ -9,10 +9,16 @@ from netlens.plans import messages as msg
 from netlens.plans import inventory as pinv
 from netlens.plans import topology as topo
 from netlens.plans import analytics as ana
+from netlens.plans import reports as rep
 from netlens.plans import streams as stm
 from netlens.plans import window_run as wr
 
 JOBS = {
+    "tenant_traffic_matrix": rep.tenant_traffic_matrix,
+    "latency_degradation": rep.latency_degradation,
+    "capture_loss_report": rep.capture_loss_report,
+    "collector_silence_report": rep.collector_silence_report,
+    "host_outage_impact": rep.host_outage_impact,
     "data_plane_flow_summary": fc.data_plane_flow_summary,
     "control_plane_flow_summary": fc.control_plane_flow_summary,
     "packet_projection": fc.packet_projection,
