@@ -93,12 +93,15 @@ CLASSIFIED_COLUMNS = [*cl.CLASS_KEY, "totaldatabytes", "src_listed", "dest_liste
 
 
 def classify_flows(spark: SparkSession, root: str) -> DataFrame:
-    """Exactly one class per integrated data-plane flow."""
+    """Exactly one class per integrated data-plane flow.
+
+    The class needs flow columns only, and integration keeps one row per flow, so the summary is classified.
+    """
     config = read_table(spark, root, "config_files")
-    return cl.classify_flows(integrate_data_flows(spark, root), cfg.blacklist(config)).select(*CLASSIFIED_COLUMNS)
+    return cl.classify_flows(fc.data_plane_flow_summary(spark, root), cfg.blacklist(config)).select(*CLASSIFIED_COLUMNS)
 
 
 def classify_flow_sets(spark: SparkSession, root: str) -> DataFrame:
     """The four overlapping sets attack, identified, known and unknown, stacked."""
     config = read_table(spark, root, "config_files")
-    return cl.class_sets(integrate_data_flows(spark, root), cfg.blacklist(config))
+    return cl.class_sets(fc.data_plane_flow_summary(spark, root), cfg.blacklist(config))
