@@ -25,7 +25,7 @@ from netlens.llm.encoding import BYTE_CHARS, WordCache, tokenizer_path
 #: How byte-level vocabularies split a text before bytes are merged.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Token pairs whose compatibility a worker remembers before it starts afresh.
-PAIRS = 1_000_000
+PAIRS = 300_000
 NEVER = 1 << 60
 OUTPUTS = {"n_tokens": "long", "ids": "array<int>", "ids_sha256": "string",
            "decoded": "string", "decoded_sha256": "string"}
@@ -60,7 +60,7 @@ class PrefixBpe:
             if len(token) == 1 or i in self.made:
                 self.endings.add_word(token, (len(token), i))
         self.endings.make_automaton()
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart: dict[int, bool] = {}
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
         self.words = WordCache(self.encode_word, lambda texts: [array("I", self._text(t)).tobytes() for t in texts],
                                list(self.added))
@@ -95,10 +95,10 @@ class PrefixBpe:
                 continue
             start = end - length
             if start >= 0:
-                pair = last[start], token
+                pair = last[start] << 32 | token
                 fits = apart.get(pair)
                 if fits is None:
-                    fits = apart[pair] = self.compatible(*pair)
+                    fits = apart[pair] = self.compatible(last[start], token)
                 if not fits:
                     continue
             last[end], before[end] = token, start

@@ -22,7 +22,7 @@ from netlens.session import stored
 SEED = 42
 SHINGLE_WORDS = 4
 MAX_BITS = 4
-#: Fingerprints of one tree; a larger shard is split.
+#: Fingerprints of one tree, at least 16; a larger shard is split.
 TREE_SIZE = 1024
 ALL_BITS = (1 << 64) - 1
 
