@@ -10,7 +10,7 @@ carried on; after each round the tasks' weights are averaged.
 from __future__ import annotations
 
 from collections import Counter
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -21,31 +21,25 @@ from pyspark.sql import functions as F
 from netlens.llm.batches import text_slices, with_text_columns
 from netlens.session import stored
 
-END, OTHER = " ", "  "  # no word holds a blank
-STATE, CLASSES, PER_CLASS = 32, 64, 64
+END, OTHER = b" ", b"  "  # no word holds a blank
+STATE, CLASSES, PER_CLASS = 32, 32, 32
 #: Words whose counts every worker has at hand; those of rarer ones are joined.
 FREQUENT = 100_000
 WINDOW, BATCH = 32, 128
 #: Steps whose words are scored together, and bytes of text whose documents run side by side.
-SCORED_STEPS, SIDE_BY_SIDE = 64, 16 << 20
+SCORED_STEPS, SIDE_BY_SIDE = 32, 32 << 20
 #: Each round learns from this share of the training documents, a different one each time.
 ROUNDS, SHARE = 4, 1 / 64
 RATE = 0.01
 #: Rows of weights that reach the driver from each round.
 SUMS = 8
-COUNTED = 400_000
+#: Distinct words that a task counts before it passes their numbers on.
+COUNTED = 200_000
 
 
-def words_of(text: str) -> list[str]:
-    """Words with A-Z in lower case; only ASCII white space ends a word."""
-    return text.encode().lower().decode().translate(SPACES).split(" ") if text else []
-
-
-SPACES = dict.fromkeys(map(ord, "\t\n\r\x0b\x0c"), " ")
-
-
-def tokens_of(text: str) -> list[str]:
-    return [*filter(None, words_of(text)), END]
+def tokens_of(text: str) -> list[bytes]:
+    """Words in UTF-8 with A-Z in lower case, which only ASCII white space ends, and the end."""
+    return [*text.encode().lower().split(), END]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -112,7 +106,7 @@ class GatedNetwork:
                 back[at] += error @ w["word"][c].T
         return logs if gradient is None else (logs, back)
 
-    def windows(self, documents: list[np.ndarray], size: int = WINDOW):
+    def windows(self, documents: list[np.ndarray], size: int = WINDOW, remember: bool = True):
         """Documents side by side, longest first, in windows: (documents' order, steps of (state, tokens, memory))."""
         order = np.argsort([-len(d) for d in documents], kind="stable")
         lengths = np.array([len(documents[i]) for i in order])
@@ -125,13 +119,13 @@ class GatedNetwork:
                 tokens = flat[begins[:live] + t]
                 before = state[:live]
                 state, memory = self.step(before, tokens)
-                steps.append((before, tokens, memory))
+                steps.append((before, tokens, memory if remember else None))
             yield order, steps
 
     def score(self, documents: list[np.ndarray]) -> np.ndarray:
         """Natural log-likelihood of each document; the state is carried through its whole length."""
         sums = np.zeros(len(documents))
-        for order, steps in self.windows(documents, SCORED_STEPS):
+        for order, steps in self.windows(documents, SCORED_STEPS, remember=False):
             logs = self.log_probabilities(np.concatenate([s for s, _, _ in steps]), np.concatenate([t for _, t, _ in steps]))
             which = np.concatenate([order[:len(t)] for _, t, _ in steps])
             sums += np.bincount(which, logs, len(documents))
@@ -179,8 +173,8 @@ def count_tokens(docs: DataFrame) -> DataFrame:
         counts = Counter()
 
         def rows():
-            return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(counts.values(), pa.int64())],
-                                              names=["word", "n"])
+            words = pa.array(list(counts), pa.binary()).cast(pa.string())
+            return pa.RecordBatch.from_arrays([words, pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
         for part in text_slices(batches, "text"):
             counts.update(chain.from_iterable(tokens_of(t or "") for t in part.column("text").to_pylist()))
@@ -192,7 +186,15 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def network_ids(frequent: list[str]) -> dict[str, int]:
+def most_frequent(counts: DataFrame, limit: int) -> pd.DataFrame:
+    """The words above the count that more than ``limit`` words reach, most frequent first."""
+    reached = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).toPandas().sort_values("n", ascending=False)
+    lowest = int(reached["n"][reached["words"].cumsum() > limit].max()) if reached["words"].sum() > limit else 0
+    found = counts.filter(F.col("n") > lowest).toPandas()
+    return found.assign(word=found["word"].map(str.encode)).sort_values(["n", "word"], ascending=[False, True])
+
+
+def network_ids(frequent: list[bytes]) -> dict[bytes, int]:
     """Ids of the network's words; all others count as the last one, OTHER."""
     return {w: i for i, w in enumerate([*frequent[:CLASSES * PER_CLASS - 1], OTHER])}
 
@@ -243,7 +245,7 @@ def score_documents(docs: DataFrame, training: DataFrame, keep: list[str] | None
     """
     counts = stored(count_tokens(training), "token-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    frequent = most_frequent(counts, FREQUENT)
     network = train(training, frequent, total)
     in_network = frequent["n"].iloc[:CLASSES * PER_CLASS - 1].sum()
     rest, rest_distinct = total - int(in_network), max(0, distinct - (CLASSES * PER_CLASS - 1))
@@ -264,8 +266,8 @@ def score_documents(docs: DataFrame, training: DataFrame, keep: list[str] | None
             at, rare = [], []
             for text in texts:
                 words = tokens_of(text)
-                at.append(np.array([row.get(w, -1) for w in words], np.int32))
-                rare.append([words[i] for i in np.flatnonzero(at[-1] < 0)])
+                at.append(np.fromiter(map(row.get, words, repeat(-1)), np.int32, len(words)))
+                rare.append([words[i].decode() for i in np.flatnonzero(at[-1] < 0)])
             scores = model.score([np.where((a < 0) | (a > other), other, a) for a in at]) / np.log(10)
             return ([len(a) for a in at], [int((a >= 0).sum()) for a in at], [float(base[a].sum()) for a in at],
                     [float(s + others[a].sum()) for s, a in zip(scores, at, strict=True)], rare)
