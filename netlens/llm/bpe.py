@@ -26,6 +26,8 @@ from netlens.llm.encoding import BYTE_CHARS, WordCache, tokenizer_path
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Token pairs whose compatibility a worker remembers before it starts afresh.
 PAIRS = 300_000
+#: Words that a worker remembers, next to the coder's own tables.
+WORDS = 300_000
 NEVER = 1 << 60
 OUTPUTS = {"n_tokens": "long", "ids": "array<int>", "ids_sha256": "string",
            "decoded": "string", "decoded_sha256": "string"}
@@ -63,7 +65,7 @@ class PrefixBpe:
         self.apart: dict[int, bool] = {}
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
         self.words = WordCache(self.encode_word, lambda texts: [array("I", self._text(t)).tobytes() for t in texts],
-                               list(self.added))
+                               list(self.added), WORDS)
 
     def _edge(self, token: int, right: bool) -> list[tuple[int, int, int]]:
         """The tokens that stand at one edge of ``token`` while it is built: (token, from, until)."""

@@ -46,8 +46,8 @@ class WordCache:
     """
 
     def __init__(self, merge: Callable[[str], list[int]], encode: Callable[[list[str]], list[bytes]],
-                 special: list[str]):
-        self.merge, self.encode = merge, encode
+                 special: list[str], limit: int = WORDS):
+        self.merge, self.encode, self.limit = merge, encode, limit
         self.special = re.compile("|".join(map(re.escape, special))) if special else None
         self.known: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {"": b""}
@@ -73,7 +73,7 @@ class WordCache:
                         if not (p.isprintable() and p[-1:].strip()) or self.special and self.special.search(p))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > WORDS:
+        if len(self.known) > self.limit:
             self.known.clear()
             self.odd.clear()
         split = [t.split(" ") for t in texts]
