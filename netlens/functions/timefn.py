@@ -36,10 +36,6 @@ def rfc3339_ts(text: Column) -> Column:
     return F.timestamp_micros(micros)
 
 
-def millis_ts(ms: Column) -> Column:
-    return F.timestamp_millis(ms.cast("bigint"))
-
-
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netlens.functions.columns import FIVE_MINUTES_US, bucket_start_us
+from netlens.functions.columns import bucket_start_us
 from netlens.functions.timefn import parse_utc
 from netlens.sources.schemas import CONTROL_PACKET_FIELDS, DATA_PACKET_FIELDS
 
@@ -22,9 +22,6 @@ INGEST_COLUMNS = [
     "ipversion", "src_host", "dest_host", "src_host_port", "dest_host_port", "src_vm_ip", "dest_vm_ip",
     "src_vm_port", "dest_vm_port", "vni", "vlan", "protocol", "tcp_window_size", "databytes",
 ]
-_TYPES = {"bigint": "bigint", "int": "int", "string": "string"}
-
-
 def _fields(spec: str) -> list[tuple[str, str]]:
     return [tuple(p.split()) for p in spec.split(",")]
 
@@ -173,6 +170,3 @@ def packets_to_points(packets: DataFrame) -> DataFrame:
         "protocol",
         F.col("tcp_window_size").alias("window"),
     )
-
-
-BUCKET_US = FIVE_MINUTES_US

@@ -21,10 +21,6 @@ def host_state(data_status: Column) -> Column:
         .otherwise(F.lit("down"))
 
 
-def vm_state(state: Column) -> Column:
-    return F.when(state == "ACTIVE", F.lit("ok")).otherwise(F.lit("down"))
-
-
 def _level(children: DataFrame, parents: DataFrame, level: int) -> DataFrame:
     """Attach ``children (id, parent_id, label, state)`` under ``parents (path, id)``;
     children whose parent is not listed are left out."""

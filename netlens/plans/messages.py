@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from netlens.functions.timefn import utc_date
 from netlens.operators.components import connected_components
 from netlens.operators import metrics as mt
 from netlens.operators import sampled as sp
@@ -224,9 +223,3 @@ def tail_flow_log(spark: SparkSession, root: str, topic_name: str = "flow-rates"
     return newest.select(
         F.row_number().over(Window.orderBy("msg_id")).cast("int").alias("seq"), "msg_id", "arrival_ts", "value"
     )
-
-
-def raw_message_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct raw message with its arrival time and UTC arrival date."""
-    m = _messages(spark, root).dropDuplicates(["msg_id"])
-    return m.select("msg_id", "topic", "msg_key", "arrival_ts", "value", utc_date(F.col("arrival_ts")).alias("arrival_date"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from netlens.functions.columns import field, is_json_object, to_double, to_int, trimmed_split
 
@@ -122,11 +121,3 @@ def jsonl(config: DataFrame, name: str) -> DataFrame:
 
 def distinct_jsonl(config: DataFrame, name: str) -> DataFrame:
     return jsonl(config, name).drop("line_no").distinct()
-
-
-VM_TAG_SCHEMA = StructType(
-    [StructField(n, StringType()) for n in ("tenantid", "tenantname", "hostid", "uuid", "vmid", "controlip", "dataip")]
-)
-EXPECTED_BRIDGE_SCHEMA = StructType(
-    [StructField("type", StringType()), StructField("bridge", StringType()), StructField("topologyorder", IntegerType())]
-)
