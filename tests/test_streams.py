@@ -114,3 +114,25 @@ def test_wide_sample_and_envelope_streams(spark, root):
     emitted = {(r.tick_start, r.envelope, r.value) for r in spark.read.json(env_out.result).collect()}
     batch = {(r.tick_start.isoformat(), r.envelope, r.value) for r in sampled_envelopes(spark, root).collect()}
     assert emitted and {(str(t)[:19], e, v) for t, e, v in emitted} <= {(t[:19], e, v) for t, e, v in batch}
+
+
+def test_archive_keeps_messages_that_come_a_day_late(spark):
+    # Messages made up for the test: shuffled over five files, copies included, a restart after the third file.
+    import datetime as dt
+
+    start = dt.datetime(2026, 3, 1)
+    rows = [(i, "snap", None, start + dt.timedelta(minutes=i * 37), "x", i * 7 % 5) for i in range(100)]
+    rows += [(i, *row[1:5], (row[5] + 2) % 5) for i, row in enumerate(rows) if i % 3 == 0]
+    msgs = spark.createDataFrame(rows, StructType(TABLES["telemetry_messages"].fields + [StructField("slice_id", IntegerType())]))
+    landing = tempfile.mkdtemp(prefix="run-land-", dir="/tmp")
+    out = sj.StreamOutput(tempfile.mkdtemp(prefix="run-arch-", dir="/tmp"))
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")  # the default of a plain session
+    try:
+        for part in (F.col("slice_id") < 3, F.col("slice_id") >= 3):
+            msgs.filter(part).repartition(3, "slice_id").drop("slice_id").write.mode("append").parquet(landing)
+            sj.archive_stream(folder_stream(spark, landing, "telemetry_messages", max_files=1), out).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    got = sorted(r.msg_id for r in spark.read.schema(sj.ARCHIVE_SCHEMA).parquet(out.result).collect())
+    assert got == list(range(100))
