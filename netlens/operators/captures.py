@@ -102,16 +102,13 @@ def union_captures(table_packets: DataFrame, file_packets: DataFrame) -> DataFra
 
 
 def file_by_plane(data_packets: DataFrame, control_packets: DataFrame) -> DataFrame:
-    """Packets of both planes with ``plane`` (data, management, control) and a
-    five-minute ``bucket_start``."""
-    d = data_packets.select("collectiontime", "measurementboxname", "databytes", F.lit("data").alias("plane"))
-    c = control_packets.select(
-        "collectiontime", "measurementboxname", "databytes",
-        F.when(F.col("net_plane") == "0", F.lit("management"))
-        .when(F.col("net_plane") == "1", F.lit("control"))
-        .otherwise(F.col("net_plane")).alias("plane"),
-    )
-    return d.unionByName(c).withColumn("bucket_start", F.timestamp_micros(bucket_start_us("collectiontime")))
+    """Packets of both planes with all their columns, ``plane`` (data, management, control) and a
+    five-minute ``bucket_start``; columns that only the other plane has are null."""
+    plane = (F.when(F.col("net_plane") == "0", F.lit("management")).when(F.col("net_plane") == "1", F.lit("control"))
+             .otherwise(F.col("net_plane")))
+    both = data_packets.withColumn("plane", F.lit("data")).unionByName(
+        control_packets.withColumn("plane", plane), allowMissingColumns=True)
+    return both.withColumn("bucket_start", F.timestamp_micros(bucket_start_us("collectiontime")))
 
 
 def bucket_report(filed: DataFrame) -> DataFrame:

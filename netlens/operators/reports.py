@@ -106,5 +106,6 @@ def host_outages(health: DataFrame, instances: DataFrame, lookback_seconds: int
     since = F.col("start_ts") - F.make_interval(secs=F.lit(lookback_seconds))
     hit = outages.join(listed, "boxname").filter(
         (F.col("_listed") >= since) & (F.col("end_ts").isNull() | (F.col("_listed") < F.col("end_ts"))))
-    counts = hit.groupBy("boxname", "_run").agg(F.count_distinct("uuid").alias("vms"), F.count_distinct("tenantname").alias("tenants"))
+    counts = hit.groupBy("boxname", "_run").agg(
+        F.count_distinct("uuid").alias("vms"), F.count_distinct("tenantname").alias("tenants"))
     return outages.join(counts, ["boxname", "_run"], "left").drop("_run").fillna(0, ["vms", "tenants"])

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from netlens.functions.columns import bucket_start_us
 from netlens.functions.timefn import utc_date
 from netlens.operators import captures as cp
 from netlens.operators import health as hl
@@ -115,6 +116,14 @@ def publish_packet_buckets(spark: SparkSession, root: str, out: str) -> None:
     sinks.write_stage(filed, f"{out}/packet_buckets", ["plane", "measurementboxname", "bucket_start"])
 
 
+def publish_decoded_frames(spark: SparkSession, root: str, out: str) -> None:
+    """Packets decoded from captured frames, filed by plane, capture box and five-minute bucket."""
+    plane = F.when(F.col("kind") == "vxlan", F.lit("data")).otherwise(F.lit("control"))
+    filed = pcap.frames_to_packets(spark, root).withColumns({
+        "plane": plane, "bucket_start": F.timestamp_micros(bucket_start_us("collectiontime"))})
+    sinks.write_stage(filed, f"{out}/decoded_frames", ["plane", "measurementboxname", "bucket_start"])
+
+
 def publish_host_health(spark: SparkSession, root: str, out: str) -> None:
     """Apply host health to the host table in poll order; replaced rows go to history."""
     boxes = read_table(spark, root, "boxes")
@@ -163,9 +172,9 @@ def publish_latest_polls(spark: SparkSession, root: str, out: str) -> None:
         sinks.append_history(rows, f"{out}/{name}_history")
 
 
-def publish_threshold_events(spark: SparkSession, root: str, out: str, start_after: int = 0) -> None:
-    ev = sinks.with_event_ids(pmsg.threshold_events(spark, root), ["ts", "metric", "agent"], start_after)
-    sinks.append_history(ev, f"{out}/event_log")
+def publish_threshold_events(spark: SparkSession, root: str, out: str) -> None:
+    """New threshold events to the event log, with increasing ids."""
+    sinks.append_events(pmsg.threshold_events(spark, root), f"{out}/event_log", ["ts", "metric", "agent"])
 
 
 def publish_throughput_nodes(spark: SparkSession, root: str, out: str) -> None:
@@ -178,8 +187,7 @@ def publish_throughput_nodes(spark: SparkSession, root: str, out: str) -> None:
 
 def publish_sampled_flows(spark: SparkSession, root: str, out: str) -> None:
     """Sampled flows indexed by tenant."""
-    pmsg.sampled_flow_ingest(spark, root).write.mode("append").partitionBy("tenantname").parquet(
-        f"{out}/sampled_flows_by_tenant")
+    sinks.write_stage(pmsg.sampled_flow_ingest(spark, root), f"{out}/sampled_flows_by_tenant", "tenantname")
 
 
 def sampled_envelopes(spark: SparkSession, root: str) -> DataFrame:

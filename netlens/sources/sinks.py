@@ -10,8 +10,14 @@ Document stores and search indexes are reached through ``format`` and
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from netlens.streaming.runs import read_or_empty
 
 
 def write_stage(df: DataFrame, path: str, partition_by: list[str] | str = "window_start", as_of=None,
@@ -40,9 +46,9 @@ def write_documents(df: DataFrame, target: str, key: list[str], mode: str = "app
 
 
 def write_points(points: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Append time-series points partitioned by the given columns (e.g. database
-    and date, or measurement family and date)."""
-    points.write.mode("append").partitionBy(*partition_by).parquet(path)
+    """Store time-series points by the given columns (e.g. database and date, or measurement family
+    and date).  ``points`` holds all points of its partitions, so a rerun replaces them."""
+    write_stage(points, path, partition_by)
 
 
 def replace_current(current: DataFrame, path: str) -> None:
@@ -51,10 +57,19 @@ def replace_current(current: DataFrame, path: str) -> None:
 
 
 def append_history(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    w = rows.write.mode("append")
+    """Add ``rows`` to a history; with ``partition_by`` a rerun replaces its own partitions."""
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        write_stage(rows, path, partition_by)
+    else:
+        rows.write.mode("append").parquet(path)
+
+
+def append_events(events: DataFrame, path: str, order: list[str]) -> None:
+    """Add the events that the log at ``path`` lacks, with ids that go on from its greatest one."""
+    log = read_or_empty(events.sparkSession, path, StructType([*events.schema, StructField("event_id", LongType())]))
+    same = reduce(and_, (events[c].eqNullSafe(log[c]) for c in events.columns))
+    last = log.agg(F.coalesce(F.max("event_id"), F.lit(0))).first()[0]
+    append_history(with_event_ids(events.join(log, same, "left_anti"), order, last), path)
 
 
 def write_rejects(rejects: DataFrame, path: str, run_id: str) -> None:

@@ -43,3 +43,20 @@ def test_publish_jobs_write_and_rerun(spark):
         assert os.path.isdir(os.path.join(out, name)), name
     ids = [r.event_id for r in spark.read.parquet(f"{out}/event_log").orderBy("ts", "metric", "agent").collect()]
     assert ids == sorted(ids) and len(set(ids)) == len(ids)
+
+
+def test_reruns_leave_the_same_rows(spark):
+    root = data_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="run-rerun-", dir="/tmp")
+    counts = []
+    for _ in range(2):
+        po.publish_threshold_events(spark, root, out)
+        po.publish_sampled_flows(spark, root, out)
+        po.publish_instances(spark, root, out)
+        po.publish_packet_points(spark, root, out)
+        po.publish_packet_buckets(spark, root, out)
+        po.publish_decoded_frames(spark, root, out)
+        counts.append([spark.read.parquet(f"{out}/{t}").count() for t in (
+            "event_log", "sampled_flows_by_tenant", "vm_history", "packet_points", "packet_buckets", "decoded_frames")])
+    assert counts[0] == counts[1] and all(counts[0])
+    assert {"vlan", "net_plane", "src_host", "capture_file"} <= set(spark.read.parquet(f"{out}/packet_buckets").columns)
