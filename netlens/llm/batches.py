@@ -33,8 +33,9 @@ def with_text_columns(docs: DataFrame, make: Callable[[], Callable], fields: str
     """``docs`` with new columns computed from its ``text`` column, row by row.
 
     ``make()`` runs once per task and returns a function from a list of texts (null as "") to one
-    list or Arrow array per new column; it also gets a list of the values of each column in ``also``.  ``keep`` names the columns that stay (all by default); one
-    with the name of a new column, in any case, gives way to it.
+    list or Arrow array per new column; it also gets a list of the values of each column in ``also``.
+    ``keep`` names the columns that stay (all by default); one with the name of a new column, in any
+    case, gives way to it.  Up to ``limit`` bytes of text are computed at once.
     """
     added = StructType.fromDDL(fields)
     taken = {f.name.lower() for f in added}

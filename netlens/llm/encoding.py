@@ -11,7 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Words that one worker remembers before it starts afresh (about 150 MB).
+#: Words that one worker remembers (about 150 MB).
 WORDS = 700_000
 #: White space that a cut in front of a blank would tear apart.
 TORN = re.compile(r"\s (?:\s|\Z)")
@@ -50,6 +50,7 @@ class WordCache:
         self.merge, self.encode, self.limit = merge, encode, limit
         self.special = re.compile("|".join(map(re.escape, special))) if special else None
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {"": b""}
         self.odd: set[str] = set()
 
@@ -57,6 +58,9 @@ class WordCache:
         """A word of letters with marks behind it goes straight to the merges, any other to ``encode``."""
         known, marks, rest = self.known, self.marks, []
         for word in words:
+            if (ids := self.before.get(word)) is not None:
+                known[word] = ids
+                continue
             stem = word.rstrip(MARKS)
             if not stem.isalpha():
                 rest.append(word)
@@ -64,7 +68,8 @@ class WordCache:
             if (tail := word[len(stem):]) not in marks:
                 marks[tail] = self.encode([tail])[0]
             if (ids := known.get(stem)) is None:
-                ids = known[stem] = array("I", self.merge("\u0120" + stem.encode().decode("latin-1").translate(BYTE_CHARS))).tobytes()
+                merged = self.merge(f" {stem}".encode().decode("latin-1").translate(BYTE_CHARS))
+                ids = known[stem] = array("I", merged).tobytes()
             if tail:
                 known[word] = ids + marks[tail]
         pieces = [w[1:] if w[:1] == " " else f" {w}" for w in rest]
@@ -73,9 +78,9 @@ class WordCache:
                         if not (p.isprintable() and p[-1:].strip()) or self.special and self.special.search(p))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > self.limit:
-            self.known.clear()
-            self.odd.clear()
+        if len(self.known) > self.limit // 2:  # words that come again move on, the others go with the next turn
+            self.before, self.known = self.known, {}
+            self.odd.intersection_update(self.before)
         split = [t.split(" ") for t in texts]
         for words in split:
             words[0] = f" {words[0]}"  # the only one with a blank: it follows none in the text

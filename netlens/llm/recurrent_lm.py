@@ -209,7 +209,8 @@ def train(docs: DataFrame, frequent: pd.DataFrame, total: int) -> GatedNetwork:
 
     def average(rows):
         whole = sum(r["tokens"] for r in rows)
-        return {k: sum(np.frombuffer(r[k], np.float32) * np.float32(r["tokens"] / whole) for r in rows) for k in names} | {"tokens": whole}
+        means = {k: sum(np.frombuffer(r[k], np.float32) * np.float32(r["tokens"] / whole) for r in rows) for k in names}
+        return means | {"tokens": whole}
 
     for i in range(ROUNDS):
         def learn(batches, start=network.weights):
@@ -226,7 +227,8 @@ def train(docs: DataFrame, frequent: pd.DataFrame, total: int) -> GatedNetwork:
         def add(frames):
             rows = [r for f in frames for r in f.to_dict("records")]
             if rows:
-                yield pd.DataFrame([{k: v if k == "tokens" else v.astype(np.float32).tobytes() for k, v in average(rows).items()}])
+                mean = average(rows)
+                yield pd.DataFrame([{"tokens": mean["tokens"]} | {k: mean[k].astype(np.float32).tobytes() for k in names}])
 
         chosen = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(round(1 / SHARE))) == i).select("text")
         rows = chosen.mapInArrow(learn, schema).repartition(SUMS).mapInPandas(add, schema).collect()
@@ -281,7 +283,8 @@ def score_documents(docs: DataFrame, training: DataFrame, keep: list[str] | None
     n = F.coalesce("n", F.lit(0)) + 0.5
     added = words.join(counts, "word", "left").groupBy("_row").agg(
         F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("_known"),
-        F.sum(F.col("times") * F.log10(n / base_size)).alias("_base"), F.sum(F.col("times") * F.log10(n / rest_size)).alias("_rest"))
+        F.sum(F.col("times") * F.log10(n / base_size)).alias("_base"),
+        F.sum(F.col("times") * F.log10(n / rest_size)).alias("_rest"))
     return scored.drop("rare").join(added, "_row", "left").withColumns({
         "n_known": F.col("n_known") + F.coalesce("_known", F.lit(0)), "train_tokens": F.lit(total).cast("long"),
         "base_score": F.col("base_score") + F.coalesce("_base", F.lit(0.0)),
