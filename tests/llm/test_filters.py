@@ -112,6 +112,23 @@ def test_decontamination_finds_reparameterised_questions(spark, odd_docs):
     assert contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def found_questions(spark, texts, questions):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    found = {r.doc_id: r.item_ids for r in contaminated(docs, benchmark).collect()}
+    return [found.get(i, []) for i in range(len(texts))]
+
+
+def test_edited_and_partly_quoted_questions_are_found(spark):
+    long = ("every train that leaves the old station before noon must carry at least one conductor and one driver "
+            "so how many people work on seven trains that leave the old station before noon on a normal day").split()
+    short = "which river flows past the old castle near our town".split()
+    edits = [" ".join([*q[:i], "changed", *q[i + 1:]]) for q in (long, short) for i in range(len(q))]
+    texts = [f"some words before {e} and some behind" for e in edits] + [
+        "they said " + " ".join(long[3:17]), "which river flows past the mill and the long road to another place"]
+    assert found_questions(spark, texts, [" ".join(long), " ".join(short)]) == [[0]] * len(long) + [[1]] * len(short) + [[0], []]
+
+
 def test_secret_scan(spark, odd_docs):
     # made-up credentials and harmless strings for this test
     secret, checksum = "c0ffee12" * 5, "0123456789abcdef" * 4
