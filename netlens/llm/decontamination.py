@@ -21,8 +21,10 @@ COVERAGE, STRETCH = 0.5, 13
 ALIKE = 0.8
 #: Words on either side of a half in which the rest of its question is looked for.
 AROUND = WINDOW + 1
-#: Template words of a window that must be words, not placeholders.
+#: Words that a window must have beside its placeholders; with fewer, or in shorter windows, the values must be equal.
 LITERALS = 4
+#: Questions of fewer words match only documents that consist of them.
+SHORTEST = 3
 #: Windows whose words travel together; longer texts are cut into such parts, which overlap.
 PART = 64
 #: Benchmark windows up to which they are broadcast (about 60 MB); more are joined by a shuffle.
@@ -57,7 +59,7 @@ def template_words(text: Column) -> Column:
 def template_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
     """(doc_id, n_words, words, at, window): each window's hash, and the line of words that holds it from index ``at``.
 
-    There are windows of each of ``lengths``.  The line also holds the AROUND words on either side.
+    There are windows of each of ``lengths``; those under SHORTEST words only of whole texts.  The line also holds the AROUND words on either side.
     """
     longest = max(lengths)
     words = docs.select("doc_id", template_words(F.col("text")).alias("_words")).filter("_words[0] != ''")
@@ -72,7 +74,7 @@ def template_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
 
     def hashes(length):
         last = F.least(F.lit(PART), F.size("_part") - length + 1)
-        return F.when(last > 0, F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))),
+        return F.when((last > 0) & (F.lit(length >= SHORTEST) | (F.col("n_words") == length)), F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))),
                                             lambda i: F.xxhash64(F.slice("_part", i, length))))
 
     parts = parts.select("doc_id", "n_words", "words", "_before", F.explode(F.array(*map(hashes, lengths))).alias("_hashes"))
@@ -108,11 +110,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
 
     A word is held if a window around it is.  ``item_ids`` lists the questions, ``coverage`` is the largest
     share.  Null and blank texts, and rows without a doc_id, match nothing.  Repeated rows of a document
-    or a question count once.  A question of fewer than WINDOW words matches only documents that consist of it.
+    or a question count once.  A question of fewer than WINDOW words must be there whole, with its own values
+    unless the document consists of it.
     """
     size, n = F.col("size"), F.size("item_words")
-    items = question_windows(benchmark)
-    items = stored(items.filter(size - F.size("item_slots") >= F.least(F.lit(LITERALS), size)), "benchmark-windows")
+    items = stored(question_windows(benchmark), "benchmark-windows")
     lengths = sorted(r["size"] for r in items.select("size").distinct().collect())  # at most WINDOW numbers
     known = F.broadcast(items) if items.count() <= BROADCAST_ROWS else items
     found = template_windows(docs.select("doc_id", "text").filter("doc_id is not null"), lengths or [WINDOW]).join(known, "window")
@@ -120,7 +122,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
     found = found.withColumn("slots", _slots(F.slice(line, F.col("at") + 1, size)))
     pairs = F.arrays_zip(F.col("item_slots").alias("old"), F.col("slots").alias("new"))
     consistent = F.size(F.array_distinct(pairs)) == F.size(F.array_distinct(pairs["old"]))
-    found = found.filter(consistent & ((n >= WINDOW) | (F.col("n_words") == n)))
+    telling = (size - F.size("item_slots") >= F.least(F.lit(LITERALS), size)) & ((size == WINDOW) | (F.col("n_words") == size))
+    found = found.filter((F.col("slots") == F.col("item_slots")) | telling & consistent)
     first = F.greatest(F.col("at") + size - n, F.lit(0))
     near = F.slice(line, first + 1, F.col("at") - first + n + 1)
     alike = F.filter(F.sequence(F.lit(1), n), lambda i: F.array_contains(near, F.element_at("item_words", i)))

@@ -129,6 +129,13 @@ def test_edited_and_partly_quoted_questions_are_found(spark):
     assert found_questions(spark, texts, [" ".join(long), " ".join(short)]) == [[0]] * len(long) + [[1]] * len(short) + [[0], []]
 
 
+def test_short_questions_and_questions_of_numbers_are_found(spark):
+    questions = ["What comes next: 2, 4, 8, 16, 32, 64?", "Who wrote Pride and Prejudice?", "Why?"]
+    texts = [f"In the quiz they asked this. {q} Nobody had an answer to it." for q in questions] + [
+        "What comes next: 3, 5, 9, 17, 33, 65?", "Why?", "Nobody knows who wrote it."]
+    assert found_questions(spark, texts, questions) == [[0], [1], [], [], [2], []]
+
+
 def test_secret_scan(spark, odd_docs):
     # made-up credentials and harmless strings for this test
     secret, checksum = "c0ffee12" * 5, "0123456789abcdef" * 4
