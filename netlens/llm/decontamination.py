@@ -38,9 +38,9 @@ UNIT_WORDS = [
     "gallon", "gallons", "second", "seconds", "minute", "minutes", "hour", "hours", "day", "days", "week", "weeks",
     "month", "months", "year", "years", "dollar", "dollars", "cent", "cents", "euro", "euros", "percent", "mph", "kmh",
 ]
-#: Stands before a capitalised word that does not start a sentence.
+#: Stands before a capitalised word, whatever comes before it.
 NAME_MARK = "\u0001"
-NAME = r"(?<=[^.!?\s][ \n])(?=\p{Lu}\p{Ll})"
+NAME = r"(?<!\S)(?=\p{Lu}\p{Ll})"
 PUNCTUATION = r"""[.,;:!?"'()\[\]]+"""
 BLANKS = " \t\n\r\f\x0b"
 
@@ -52,7 +52,7 @@ def _template(word: Column) -> Column:
 
 def template_words(text: Column) -> Column:
     """The words of ``text`` without punctuation and case."""
-    plain = F.lower(F.regexp_replace(F.regexp_replace(text, NAME, NAME_MARK), PUNCTUATION, ""))
+    plain = F.lower(F.regexp_replace(F.regexp_replace(text, PUNCTUATION, ""), NAME, NAME_MARK))
     return F.split(F.btrim(plain, F.lit(BLANKS)), f"[{BLANKS}]+")
 
 
@@ -91,9 +91,13 @@ def question_windows(benchmark: DataFrame) -> DataFrame:
     """(item_id, item_words, size, window, item_slots, places): the windows of each question and where they start.
 
     Questions of under two windows also have windows of half their length, one of which any single edit
-    leaves whole.  A question shorter than a window is one window.
+    leaves whole.  A question shorter than a window is one window.  Each question also counts as written
+    without capitals, and as it stands inside a sentence, with a small first letter.
     """
-    items = benchmark.filter("item_id is not null").select("item_id", template_words(F.col("text")).alias("item_words"))
+    text = F.btrim("text", F.lit(BLANKS))
+    written = F.array(text, F.lower(text), F.concat(F.lower(F.substring(text, 1, 1)), F.substr(text, F.lit(2))))
+    items = benchmark.filter("item_id is not null").select("item_id", F.explode(F.array_distinct(written)).alias("text"))
+    items = items.select("item_id", template_words(F.col("text")).alias("item_words"))
     n, size, place = F.size("item_words"), F.col("size"), F.col("place")
     items = items.filter("item_words[0] != ''").withColumn("size", F.explode(
         F.when(n < WINDOW, F.array(n)).when(n < 2 * WINDOW, F.array(F.lit(WINDOW), F.floor(n / 2).cast("int")))
@@ -118,15 +122,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
     lengths = sorted(r["size"] for r in items.select("size").distinct().collect())  # at most WINDOW numbers
     known = F.broadcast(items) if items.count() <= BROADCAST_ROWS else items
     found = template_windows(docs.select("doc_id", "text").filter("doc_id is not null"), lengths or [WINDOW]).join(known, "window")
-    line = F.split("words", " ")
+    line, plain = F.split("words", " "), F.split(F.translate("words", NAME_MARK, ""), " ")
     found = found.withColumn("slots", _slots(F.slice(line, F.col("at") + 1, size)))
     pairs = F.arrays_zip(F.col("item_slots").alias("old"), F.col("slots").alias("new"))
     consistent = F.size(F.array_distinct(pairs)) == F.size(F.array_distinct(pairs["old"]))
     telling = (size - F.size("item_slots") >= F.least(F.lit(LITERALS), size)) & ((size == WINDOW) | (F.col("n_words") == size))
     found = found.filter((F.col("slots") == F.col("item_slots")) | telling & consistent)
     first = F.greatest(F.col("at") + size - n, F.lit(0))
-    near = F.slice(line, first + 1, F.col("at") - first + n + 1)
-    alike = F.filter(F.sequence(F.lit(1), n), lambda i: F.array_contains(near, F.element_at("item_words", i)))
+    near = F.slice(plain, first + 1, F.col("at") - first + n + 1)
+    alike = F.filter(F.sequence(F.lit(1), n), lambda i: F.array_contains(
+        near, F.translate(F.element_at("item_words", i), NAME_MARK, "")))
     inside = F.flatten(F.transform("places", lambda p: F.sequence(p, p + size - 1)))
     held = F.when((size == WINDOW) | (size == n), inside).when(F.size(alike) >= ALIKE * n, alike)
     shares = found.select("doc_id", "item_id", n.alias("n"), held.alias("held")).filter("held is not null").groupBy(

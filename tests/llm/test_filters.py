@@ -136,6 +136,16 @@ def test_short_questions_and_questions_of_numbers_are_found(spark):
     assert found_questions(spark, texts, questions) == [[0], [1], [], [], [2], []]
 
 
+def test_names_are_names_wherever_they_stand(spark):
+    pears = "Tom has 5 apples and 3 pears. Tom gives 2 apples to Ann. How many apples does Tom have left?"
+    castle = "Which river flows past the old castle near here?"
+    texts = [pears.replace("Tom", "Ben"), pears.lower(), pears.upper(), f"Question: {castle}", f"tell me, {castle.lower()}",
+             "Ben has a garden. Ben gives a party."]
+    assert found_questions(spark, texts, [pears, castle]) == [[0], [0], [0], [1], [1], []]
+    docs = spark.createDataFrame([(1, texts[0])], "doc_id long, text string")
+    assert contaminated(docs, spark.createDataFrame([(1, pears)], "item_id long, text string")).first().coverage == 1
+
+
 def test_secret_scan(spark, odd_docs):
     # made-up credentials and harmless strings for this test
     secret, checksum = "c0ffee12" * 5, "0123456789abcdef" * 4
