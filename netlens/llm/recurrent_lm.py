@@ -22,14 +22,14 @@ from netlens.llm.batches import text_slices, with_text_columns
 from netlens.session import stored
 
 END, OTHER = b" ", b"  "  # no word holds a blank
-STATE, CLASSES, PER_CLASS = 32, 32, 32
+STATE, CLASSES, PER_CLASS = 32, 64, 64
 #: Words whose counts every worker has at hand; those of rarer ones are joined.
 FREQUENT = 100_000
 WINDOW, BATCH = 32, 128
 #: Steps whose words are scored together, and bytes of text whose documents run side by side.
 SCORED_STEPS, SIDE_BY_SIDE = 32, 32 << 20
-#: Each round learns from this share of the training documents, a different one each time.
-ROUNDS, SHARE = 4, 1 / 64
+#: Each round learns from another part of the training documents; together they learn from all.
+ROUNDS = 4
 RATE = 0.01
 #: Rows of weights that reach the driver from each round.
 SUMS = 8
@@ -199,8 +199,13 @@ def network_ids(frequent: list[bytes]) -> dict[bytes, int]:
     return {w: i for i, w in enumerate([*frequent[:CLASSES * PER_CLASS - 1], OTHER])}
 
 
+def part_of_round(docs: DataFrame, i: int) -> DataFrame:
+    """The documents that round ``i`` learns from."""
+    return docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == i)
+
+
 def train(docs: DataFrame, frequent: pd.DataFrame, total: int) -> GatedNetwork:
-    """The network after ROUNDS rounds over shares of ``docs`` (doc_id, text)."""
+    """The network after ROUNDS rounds, which together learn from all ``docs`` (doc_id, text)."""
     ids = network_ids(frequent["word"].tolist())
     known = frequent["n"].to_numpy()[:len(ids) - 1]
     network = GatedNetwork.start(np.append(known, max(0, total - known.sum())))
@@ -230,8 +235,7 @@ def train(docs: DataFrame, frequent: pd.DataFrame, total: int) -> GatedNetwork:
                 mean = average(rows)
                 yield pd.DataFrame([{"tokens": mean["tokens"]} | {k: mean[k].astype(np.float32).tobytes() for k in names}])
 
-        chosen = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(round(1 / SHARE))) == i).select("text")
-        rows = chosen.mapInArrow(learn, schema).repartition(SUMS).mapInPandas(add, schema).collect()
+        rows = part_of_round(docs, i).select("text").mapInArrow(learn, schema).repartition(SUMS).mapInPandas(add, schema).collect()
         if rows:
             mean = average([r.asDict() for r in rows])
             network = GatedNetwork({k: mean[k].reshape(v.shape).astype(np.float32) for k, v in network.weights.items()})

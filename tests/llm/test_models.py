@@ -66,14 +66,20 @@ def test_gradient_matches_differences():
 
 
 def test_probabilities_add_up_to_one():
-    network = GatedNetwork.start(np.arange(100))
-    states = np.repeat(np.random.default_rng(0).standard_normal((1, recurrent_lm.STATE)).astype(np.float32), 1024, 0)
-    assert math.isclose(np.exp(network.log_probabilities(states, np.arange(1024))).sum(), 1, rel_tol=1e-4)
+    network, size = GatedNetwork.start(np.arange(100)), recurrent_lm.CLASSES * recurrent_lm.PER_CLASS
+    states = np.repeat(np.random.default_rng(0).standard_normal((1, recurrent_lm.STATE)).astype(np.float32), size, 0)
+    assert math.isclose(np.exp(network.log_probabilities(states, np.arange(size))).sum(), 1, rel_tol=1e-4)
+
+
+def test_network_tells_4095_words_apart_and_learns_from_every_document(spark, odd_docs):
+    assert len(recurrent_lm.network_ids([b"%d" % i for i in range(9000)])) == 4096
+    docs = odd_docs.select("doc_id").unionByName(spark.range(100, 300).toDF("doc_id"))
+    learned = Counter(r.doc_id for i in range(recurrent_lm.ROUNDS) for r in recurrent_lm.part_of_round(docs, i).collect())
+    assert learned == Counter(r.doc_id for r in docs.collect())
 
 
 def test_scores(spark, odd_docs, monkeypatch):
     monkeypatch.setattr(recurrent_lm, "FREQUENT", 10)
-    monkeypatch.setattr(recurrent_lm, "SHARE", 1 / 4)
     draw = random.Random(1)
     texts = [" ".join(draw.choice(ENGLISH[i % 8::8]) for i in range(40)) for _ in range(3000)]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").unionByName(
