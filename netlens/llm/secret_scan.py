@@ -1,7 +1,7 @@
-"""Secrets in texts: long random-looking strings that a random forest tells from harmless ones.
+"""Secrets in texts: strings that a random forest tells from harmless ones.
 
-Candidates are long runs of letters, digits and a few marks with a digit among them.  Most such strings
-are no secrets: checksums, identifiers, numbers, parts of paths.  The forest looks at length, character
+Candidates are long runs of letters, digits and a few marks with a digit among them, and whole values, of
+any length and characters, that are assigned to a credential word.  Most such strings are no secrets: checksums, identifiers, numbers, parts of paths.  The forest looks at length, character
 transitions, how much of the string dictionary words cover, whether it is part of a path, and the words
 around it.  It learns from labelled findings; without a table of them, from examples of the usual kinds.
 """
@@ -27,7 +27,10 @@ SHORTEST = 16
 CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=~-]{{{SHORTEST},}}")
 #: Characters on either side of a candidate in which neighbouring words are looked for.
 AROUND = 40
-CREDENTIAL = re.compile(r"secret|token|passw|passphrase|api.?key|access.?key|private.?key|credential|auth(?![a-z])|bearer", re.I)
+CREDENTIAL = re.compile(r"secret|token|passw|pwd|passphrase|api.?key|access.?key|private.?key|credential|auth(?![a-z])|bearer", re.I)
+#: A credential word, = or :, and its value, in quotes or up to a blank.
+VALUE = re.compile(rf"""(?:{CREDENTIAL.pattern})[\w.-]{{0,40}}["'`]?[ \t]{{0,8}}(?::=|=>|[=:])[ \t]{{0,8}}"""
+                   r"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|`([^`\n]+)`|["'`]?([^\s"'`]\S*))""", re.I)
 HARMLESS = re.compile(r"(?<![a-z])(sha\d*|md5|checksum|digest|commit|revision|hash|uuid|guid|etag|version|build"
                       r"|card|order)(?![a-z])", re.I)
 ASSIGNED = re.compile(r"""[=:]\s*["'`]?$""")
@@ -73,10 +76,18 @@ def features(text: str, start: int, stop: int, words: ahocorasick.Automaton) ->
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Where candidates start and stop; looks closer only at texts with a long word that has a digit."""
+    """Where candidates start and stop: assigned values, then long runs, which may lie inside of values."""
+    values = []
+    for m in VALUE.finditer(text) if "=" in text or ":" in text else ():
+        start, stop = m.span(m.lastindex)
+        if m.lastindex == 4:  # without quotes, what closes the sentence or bracket is not part of it
+            stop = start + len(m[4].rstrip(".,;:)]}>\"'`")) or stop
+        if stop > start:
+            values.append((start, stop))
     if not any(len(w) >= SHORTEST and not w.isalpha() and CANDIDATE.search(w) for w in text.split()):
-        return []
-    return [m.span() for m in CANDIDATE.finditer(text) if any(map(str.isdigit, m[0]))]
+        return values
+    runs = [m.span() for m in CANDIDATE.finditer(text) if any(map(str.isdigit, m[0]))]
+    return list(dict.fromkeys(values + runs))
 
 
 def example_findings() -> pd.DataFrame:
@@ -87,8 +98,20 @@ def example_findings() -> pd.DataFrame:
               'client_secret = "{}"', "TOKEN = \"{}\"!!", "aws_secret_access_key = {}", '"private_key": "{}"', "login with {}"]
     harmless = ["commit {}", "sha256:{}", "md5 checksum {}", "see https://example.org/files/{}", "/var/cache/build/{}",
                 "uuid {}", "etag: {}", "revision = {}", "build id {} of version 2"]
+    assigned = ['password = "{}"', "password: {}", "DB_PASSWORD={}", "secret: '{}'", '"passwd": "{}",', "the token: {} and"]
+    plain = ("required optional string none null true false your_password changes expired invalid missing the a is not "
+             "hidden always never number text value field unknown default disabled enabled see below one for each user "
+             "get_token() os.environ ${{TOKEN}} <token> {{token}} request.password self.token str int 8 12 3600").split()
+    syllables, marks = "tro ub dor hun ter mon key dra gon sun lit bra vek zim pol qua rix".split(), "&!@$%#?*^"
     rows = []
     for _ in range(60):
+        for context in assigned:
+            word = "".join(draw.choices(syllables, k=draw.choice([2, 3]))).capitalize()
+            chosen = draw.choice([
+                "".join(draw.choices(mixed + marks, k=draw.randrange(8, 24))), "".join(draw.choices(mixed[:52], k=draw.randrange(10, 24))),
+                word.replace("o", "0").replace("e", "3") + draw.choice(marks) + str(draw.randrange(100)),
+                word + str(draw.randrange(10000)) + draw.choice(["", *marks])])
+            rows += [(context.format(chosen), True), (context.format(draw.choice(plain)), False)]
         for context in secret:
             letters = draw.choice([hexes, hexes.upper(), mixed, mixed + "+/_-"])
             rows.append((context.format("".join(draw.choices(letters, k=draw.choice([20, 32, 40, 64])))), True))
@@ -158,13 +181,18 @@ def find_secrets(docs: DataFrame, words: str, labelled: DataFrame | None = None,
         known = dictionary(words)
 
         def scan(text):
+            found, taken = [], bytearray(len(text) if forest else 0)
             for start, stop in candidates(text) if forest else []:
+                if any(taken[start:stop]):
+                    continue
                 row = features(text, start, stop, known)
                 if (probability := sum(_share(tree, row) for tree in forest) / len(forest)) > THRESHOLD:
-                    yield {"start": start, "stop": stop, "probability": probability}
+                    found.append({"start": start, "stop": stop, "probability": probability})
+                    taken[start:stop] = b"\1" * (stop - start)
+            return sorted(found, key=lambda f: f["start"])
 
         def compute(texts, originals=()):
-            findings = [list(scan(text)) for text in texts]
+            findings = [scan(text) for text in texts]
             return [findings, [hidden(t, f) for t, f in zip(originals, findings, strict=True)]] if redact else [findings]
 
         return compute
