@@ -39,10 +39,33 @@ TEMPLATES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
+    ("LGPL", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+             "published by the Free Software Foundation"),
+    ("LGPL", "you can redistribute it and/or modify it under the terms of the GNU Library General Public License as "
+             "published by the Free Software Foundation"),
+    ("AGPL", "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+             "published by the Free Software Foundation"),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1"),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                "License 2.0"),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                "License v1.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("CC0-1.0", "Licensed under CC0 1.0"),
+    ("CC0-1.0", "Released under CC0 1.0 Universal"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to this work"),
 ]
+for _code, _name in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                     ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
+    for _version, _scope in [("4.0", "International"), ("3.0", "Unported")]:
+        TEMPLATES += [(f"CC-{_code}-{_version}", f"Licensed under CC {_code} {_version}"),
+                      (f"CC-{_code}-{_version}", f"licensed under a Creative Commons {_name} {_version} {_scope} License")]
+#: A line that names its licence, or several, by their short identifiers.
+SPDX_MARK = "SPDX-License-Identifier:"
+SPDX = re.compile(SPDX_MARK + r"[ \t]*(\(*[\w.+-]*\w\+?\)*(?:[ \t]+(?:OR|AND|WITH)[ \t]+\(*[\w.+-]*\w\+?\)*)*)")
 #: Small letters and digits stay, capitals become small, other ASCII characters part words.
 WORD_BYTES = bytes(ord(chr(b).lower()) if b > 127 or chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
@@ -110,7 +133,14 @@ class LicenseIndex:
         return np.where(all_known, grams, 0)
 
     def scan(self, text: str) -> list[dict]:
-        """Notices in ``text``, in order; of those that overlap, the one with the highest coverage."""
+        """Notices and identifier lines in ``text``, in order."""
+        named = [{"license": m[1], "coverage": 1.0, "start": m.start(), "stop": m.end()}
+                 for m in (SPDX.finditer(text) if self.templates and SPDX_MARK in text else ())]
+        worded = [n for n in self.notices(text) if not any(n["start"] < m["stop"] and m["start"] < n["stop"] for m in named)]
+        return sorted(named + worded, key=lambda r: r["start"])
+
+    def notices(self, text: str) -> list[dict]:
+        """Worded notices in ``text``, in order; of those that overlap, the one with the highest coverage."""
         words = template_words(text)
         grams = self.grams(words)
         if not np.isin(grams[grams > 0], self.known).any():
@@ -128,8 +158,9 @@ class LicenseIndex:
                     continue
                 last = shift
                 matched, start, stop = align(template, words, shift)
-                if matched >= COVERAGE * len(template):
-                    found.append((matched / len(template), matched, start, stop, name))
+                coverage = matched / max(len(template), stop - start, 1)
+                if coverage >= COVERAGE:
+                    found.append((coverage, matched, start, stop, name))
         taken, result, spans = np.zeros(len(words), bool), [], None
         for coverage, _, start, stop, name in sorted(found, reverse=True):
             if not taken[start:stop].any():
@@ -144,7 +175,8 @@ class LicenseIndex:
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``licenses``: name, matched share and place of each notice in ``text``.
 
-    Notices of which at least COVERAGE of the template's words match are listed, repeated ones each.  A
+    Notices of which at least COVERAGE of the words match are listed, repeated ones each; words that are
+    missing or added count against them.  A
     null or empty text, or an empty list of templates, gives no notice.
     """
 
