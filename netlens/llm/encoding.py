@@ -54,24 +54,33 @@ class WordCache:
         self.marks: dict[str, bytes] = {"": b""}
         self.odd: set[str] = set()
 
+    def _spelled(self, word: str, blank: str) -> bytes | None:
+        """The ids of letters with marks behind them, after ``blank`` or nothing; None for other words."""
+        stem = word.rstrip(MARKS)
+        if not stem.isalpha():
+            return None
+        if (tail := word[len(stem):]) not in self.marks:
+            self.marks[tail] = self.encode([tail])[0]
+        if not blank or (ids := self.known.get(stem)) is None:
+            ids = array("I", self.merge((blank + stem).encode().decode("latin-1").translate(BYTE_CHARS))).tobytes()
+            if blank:
+                self.known[stem] = ids
+        return ids + self.marks[tail]
+
     def _learn(self, words: set[str]) -> None:
-        """A word of letters with marks behind it goes straight to the merges, any other to ``encode``."""
-        known, marks, rest = self.known, self.marks, []
+        """Words of letters and marks, also two around a line break, go straight to the merges, others to ``encode``."""
+        known, rest = self.known, []
         for word in words:
-            if (ids := self.before.get(word)) is not None:
-                known[word] = ids
-                continue
-            stem = word.rstrip(MARKS)
-            if not stem.isalpha():
-                rest.append(word)
-                continue
-            if (tail := word[len(stem):]) not in marks:
-                marks[tail] = self.encode([tail])[0]
-            if (ids := known.get(stem)) is None:
-                merged = self.merge(f" {stem}".encode().decode("latin-1").translate(BYTE_CHARS))
-                ids = known[stem] = array("I", merged).tobytes()
-            if tail:
-                known[word] = ids + marks[tail]
+            if (ids := self.before.get(word)) is None and (ids := self._spelled(word, " ")) is None:
+                first, line_break, second = word.partition("\n")
+                if line_break and (start := self._spelled(first, " ")) and (end := self._spelled(second, "")):
+                    if line_break not in self.marks:
+                        self.marks[line_break] = self.encode([line_break])[0]
+                    ids = start + self.marks[line_break] + end
+                else:
+                    rest.append(word)
+                    continue
+            known[word] = ids
         pieces = [w[1:] if w[:1] == " " else f" {w}" for w in rest]
         known.update(zip(rest, self.encode(pieces), strict=True))
         self.odd.update(w for w, p in zip(rest, pieces, strict=True)
