@@ -91,9 +91,7 @@ def publish_capture_ingest(spark: SparkSession, root: str, out: str, run_id: str
 def publish_metric_points(spark: SparkSession, root: str, out: str, run_id: str) -> None:
     """Typed points by measurement family and date, and rejects."""
     points, rejects = pmsg.metric_points(spark, root)
-    points = points.withColumn("family", mt.metric_family(F.col("namespace"))).withColumn(
-        "date", utc_date(F.timestamp_micros(F.floor(F.col("time_ns") / 1000).cast("bigint"))))
-    sinks.write_points(points, f"{out}/points", ["family", "date"])
+    sinks.write_points(mt.with_family_and_date(points), f"{out}/points", ["family", "date"])
     sinks.write_rejects(rejects, f"{out}/point_rejects", run_id)
 
 

@@ -19,6 +19,8 @@ JOBS = {
     "capture_loss_report": rep.capture_loss_report,
     "collector_silence_report": rep.collector_silence_report,
     "host_outage_impact": rep.host_outage_impact,
+    "vm_traffic_accounting": rep.vm_traffic_accounting,
+    "stream_blacklist_alerts": stm.stream_blacklist_alerts,
     "data_plane_flow_summary": fc.data_plane_flow_summary,
     "control_plane_flow_summary": fc.control_plane_flow_summary,
     "packet_projection": fc.packet_projection,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netlens.operators import reports as rp
+from netlens.operators.ownership import account_traffic
 from netlens.operators.resources import parse_probe_time
 from netlens.plans.inventory import host_health_update
 from netlens.plans.resources import underlay_latency_summary
@@ -49,3 +50,8 @@ def collector_silence_report(spark: SparkSession, root: str, limit_seconds: int
 def host_outage_impact(spark: SparkSession, root: str, lookback_seconds: int = 3600) -> DataFrame:
     """Data-plane outages of each box, with the VMs and tenants they hit."""
     return rp.host_outages(host_health_update(spark, root), read_table(spark, root, "instances"), lookback_seconds)
+
+
+def vm_traffic_accounting(spark: SparkSession, root: str) -> DataFrame:
+    """Traffic of each VM per hour, by who owned an address when the packet passed."""
+    return account_traffic(read_table(spark, root, "data_packets"), read_table(spark, root, "instances"))

@@ -8,15 +8,24 @@ Run folders are fresh sub-folders of the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from netlens.operators import inventory as inv
 from netlens.operators import flows as fl
+from netlens.plans.messages import metric_point_ingest, sampled_flow_ingest
+from netlens.plans.resources import HOST_SUMMARY_COLUMNS
 from netlens.sources import config as cfg
 from netlens.sources.tables import read_table
 from netlens.streaming import jobs as sj
-from netlens.plans.messages import metric_point_ingest, sampled_flow_ingest
 from netlens.streaming.runs import new_run_folder, read_or_empty, table_stream
+from netlens.streaming.windows import WindowStream
+
+
+def run_windows(job: WindowStream, rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Run a window stream over all that has come, with its open windows, and return the result table."""
+    job.start(rows).awaitTermination()
+    job.drain()
+    result = job.summarize(job.spark.createDataFrame([], job.schema)).select(*columns)
+    return read_or_empty(job.spark, job.out.result, result.schema).select(*columns)
 
 
 def stream_flow_summary(spark: SparkSession, root: str, delay_minutes: int = 20,
@@ -29,46 +38,34 @@ def stream_flow_summary(spark: SparkSession, root: str, delay_minutes: int = 20,
         instances = read_table(spark, root, "instances")
         return cfg.tenant_tags(config), inv.vm_tags(instances), cfg.app_rules(config), cfg.app_names(config)
 
-    job = sj.FlowSummaryStream(spark, out, tag_tables, delay_minutes)
-    q = job.start(table_stream(spark, root, "data_packets"))
-    q.awaitTermination()
-    job.flush()
-    return spark.read.parquet(out.result).select("window_start", *fl.DATA_SUMMARY_KEYS, *fl.STAT_COLUMNS)
-
+    job = sj.flow_summary_stream(spark, out, tag_tables, delay_minutes)
+    return run_windows(job, table_stream(spark, root, "data_packets"),
+                       ["window_start", *fl.DATA_SUMMARY_KEYS, *fl.STAT_COLUMNS])
 
-def drain_windows(spark: SparkSession, out: sj.StreamOutput, batch_result: DataFrame) -> DataFrame:
-    """Once the input is drained, add the windows the stream has not closed (no later row moved the
-    watermark past them), computed by the batch job; return the result table."""
-    schema = StructType([*batch_result.schema, *StructType.fromDDL("drained boolean, window_us long")])
-    closed = read_or_empty(spark, out.result, schema).filter("not drained").select("window_start").distinct()
-    sj.write_closed_windows(batch_result.join(closed, "window_start", "left_anti"), out.result, drained=True)
-    return read_or_empty(spark, out.result, schema).select(batch_result.columns)
 
-
-def stream_resource_summary(spark: SparkSession, root: str, delay: str = "20 minutes",
+def stream_resource_summary(spark: SparkSession, root: str, delay_minutes: int = 20,
                             folder: str | None = None) -> DataFrame:
     """Five-minute per-box averages, each window emitted once closed."""
-    from netlens.plans.resources import HOST_SUMMARY_COLUMNS
-
     out = sj.StreamOutput(folder or new_run_folder(spark, "stream_resource_summary"))
     config = read_table(spark, root, "config_files")
-    q = sj.resource_summary_stream(table_stream(spark, root, "host_samples"), read_table(spark, root, "boxes"),
-                                   cfg.jsonl(config, "sites"), cfg.jsonl(config, "rens"), out, delay)
-    q.awaitTermination()
-    from netlens.plans.resources import host_resource_summary
+    job = sj.resource_summary_stream(spark, out, read_table(spark, root, "boxes"), cfg.jsonl(config, "sites"),
+                                     cfg.jsonl(config, "rens"), delay_minutes)
+    return run_windows(job, table_stream(spark, root, "host_samples"), HOST_SUMMARY_COLUMNS)
 
-    return drain_windows(spark, out, host_resource_summary(spark, root)).select(*HOST_SUMMARY_COLUMNS)
 
-
-def stream_latency(spark: SparkSession, root: str, delay: str = "20 minutes", folder: str | None = None) -> DataFrame:
+def stream_latency(spark: SparkSession, root: str, delay_minutes: int = 20, folder: str | None = None) -> DataFrame:
     """Ten-minute latency windows sliding every five minutes, emitted once closed."""
     out = sj.StreamOutput(folder or new_run_folder(spark, "stream_latency"))
-    q = sj.latency_stream(table_stream(spark, root, "latency_probes"), out, delay)
-    q.awaitTermination()
-    from netlens.plans.resources import underlay_latency_summary
+    return run_windows(sj.latency_stream(spark, out, delay_minutes), table_stream(spark, root, "latency_probes"),
+                       ["window_start", "window_end", "source", "destination", "latency", "probes"])
+
 
-    return drain_windows(spark, out, underlay_latency_summary(spark, root)).select(
-        "window_start", "window_end", "source", "destination", "latency", "probes")
+def stream_blacklist_alerts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """One alert per hour, blacklisted address and address that exchanged packets with it."""
+    out = sj.StreamOutput(folder or new_run_folder(spark, "stream_blacklist_alerts"))
+    listed = cfg.blacklist(read_table(spark, root, "config_files"))
+    sj.blacklist_alert_stream(table_stream(spark, root, "data_packets"), listed, out).awaitTermination()
+    return read_or_empty(spark, out.result, "hour timestamp, listed_ip string, peer_ip string, batch_id long").drop("batch_id")
 
 
 def stream_metric_points(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -77,7 +74,8 @@ def stream_metric_points(spark: SparkSession, root: str, folder: str | None = No
     registry = cfg.metric_registry(read_table(spark, root, "config_files"))
     q = sj.metric_points_stream(table_stream(spark, root, "telemetry_messages"), registry, out)
     q.awaitTermination()
-    return read_or_empty(spark, out.result, metric_point_ingest(spark, root).schema)
+    points = metric_point_ingest(spark, root)
+    return read_or_empty(spark, out.result, points.schema).select(*points.columns)
 
 
 def stream_sampled_flows(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -89,7 +87,8 @@ def stream_sampled_flows(spark: SparkSession, root: str, folder: str | None = No
 
     q = sj.sampled_flows_stream(table_stream(spark, root, "telemetry_messages"), load_tenants, out)
     q.awaitTermination()
-    return read_or_empty(spark, out.result, sampled_flow_ingest(spark, root).schema)
+    flows = sampled_flow_ingest(spark, root)
+    return read_or_empty(spark, out.result, flows.schema).select(*flows.columns)
 
 
 def raw_message_archive(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

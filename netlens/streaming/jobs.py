@@ -1,106 +1,59 @@
 """Structured Streaming versions of the periodic jobs.
 
-* Resource and latency summaries are watermarked windowed aggregations in
-  append mode: a window is emitted once, when the watermark passes its end.
+* Window summaries (flows, hosts, latencies) run the batch operator on each window once it is closed.
 * Messages are de-duplicated on ``msg_id`` against all earlier micro-batches,
   however late they come, then processed per micro-batch; each micro-batch
   writes its own output partition, so a replayed batch after a restart
   rewrites the same files instead of adding copies.
-* Flow statistics need every packet of a flow window in time order, which a
-  streaming aggregation cannot give, so packets are staged per window and the
-  batch operator runs on each window once the watermark has closed it.
+* Blacklist alerts keep every alert ever raised as keyed state.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from netlens.functions.columns import FIVE_MINUTES_US, bucket_start_us
+from netlens.functions.columns import hour_of_micros
 from netlens.functions.timefn import utc_date
 from netlens.operators import flows as fl
 from netlens.operators import metrics as mt
 from netlens.operators import resources as rs
 from netlens.operators import sampled as sp
 from netlens.sources.schemas import TABLES
-from netlens.streaming.runs import read_or_empty
-
-
-@dataclass
-class StreamOutput:
-    """Where a streaming job writes: its result table, side tables and checkpoint."""
-
-    folder: str
+from netlens.streaming.runs import StreamOutput, read_or_empty, replace_partitions, start_stream
+from netlens.streaming.windows import WindowStream
 
-    @property
-    def result(self) -> str:
-        return f"{self.folder}/result"
 
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.folder}/checkpoint"
+def flow_summary_stream(spark: SparkSession, out: StreamOutput, tag_tables, delay_minutes: int = 20) -> WindowStream:
+    """Five-minute data-plane flow statistics; ``tag_tables()`` gives the tag tables as they are when windows close."""
+    return WindowStream(spark, out, TABLES["data_packets"], F.col("collectiontime"),
+                        lambda packets: fl.summarize_data_flows(packets, *tag_tables()), delay_minutes)
 
-    def side(self, name: str) -> str:
-        return f"{self.folder}/{name}"
 
+def resource_summary_stream(spark: SparkSession, out: StreamOutput, boxes: DataFrame, sites: DataFrame, rens: DataFrame,
+                            delay_minutes: int = 20) -> WindowStream:
+    """Five-minute host averages with the box's type, site and networks."""
+    return WindowStream(spark, out, TABLES["host_samples"], F.unix_micros("ts"),
+                        lambda samples: rs.enrich_hosts(rs.summarize_hosts(samples), boxes, sites, rens), delay_minutes)
 
-def replace_partitions(rows: DataFrame, path: str, *by: str, format: str = "parquet") -> None:
-    """Write ``rows``, replacing exactly the partitions they fall into, whatever the session's setting."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).format(format).save(path)
 
+def latency_stream(spark: SparkSession, out: StreamOutput, delay_minutes: int = 20) -> WindowStream:
+    """Mean latencies over ten-minute windows that start every five minutes."""
+    return WindowStream(spark, out, TABLES["latency_probes"], F.unix_micros(rs.parse_probe_time(F.col("probe_time"))),
+                        rs.summarize_latency, delay_minutes, span=2)
 
-def write_closed_windows(rows: DataFrame, path: str, drained: bool = False) -> None:
-    """Write all rows of some windows; a later version of a window takes the place of an earlier one.
 
-    ``drained`` marks windows that a later row may still change.
-    """
-    rows = rows.withColumns({"window_us": F.unix_micros("window_start"), "drained": F.lit(drained)})
-    replace_partitions(rows, path, "window_us")
+SEEN_SCHEMA = "msg_id long, arrival_date date, batch_id long"
 
 
-def resource_summary_stream(samples: DataFrame, boxes: DataFrame, sites: DataFrame, rens: DataFrame,
-                            out: StreamOutput, delay: str = "20 minutes", available_now: bool = True,
-                            ) -> StreamingQuery:
-    """Five-minute host averages, each window appended once it is closed.
+def seen_ids(spark: SparkSession, out: StreamOutput, dates: list, batch_id: int) -> DataFrame:
+    """(msg_id, arrival_date) of earlier micro-batches' messages with one of ``dates``.
 
-    Boxes, sites and RENs are static tables; they are joined to each
-    micro-batch of closed windows.
+    The table is partitioned by date, so nothing of other days is read.
     """
-    summary = rs.summarize_hosts(samples.withWatermark("ts", delay))
-
-    def enrich(batch: DataFrame, batch_id: int) -> None:
-        write_closed_windows(rs.enrich_hosts(batch, boxes, sites, rens), out.result)
-
-    w = summary.writeStream.outputMode("append").option("checkpointLocation", out.checkpoint).foreachBatch(enrich)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
-
-
-def latency_stream(probes: DataFrame, out: StreamOutput, delay: str = "20 minutes",
-                   available_now: bool = True) -> StreamingQuery:
-    """Ten-minute windows sliding every five minutes, appended when closed."""
-    p = probes.withColumn("_t", rs.parse_probe_time(F.col("probe_time"))).filter(
-        F.col("_t").isNotNull() & F.col("latency").isNotNull())
-    p = p.withWatermark("_t", delay)
-    w = F.window("_t", "10 minutes", "5 minutes")
-    agg = p.groupBy(w.alias("w"), "source", "destination").agg(
-        F.round(rs.decimal_avg("latency"), 2).cast("double").alias("latency"), F.count("latency").alias("probes"))
-    rows = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "source",
-                      "destination", "latency", "probes")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_closed_windows(batch, out.result)
-
-    w = rows.writeStream.outputMode("append").option("checkpointLocation", out.checkpoint).foreachBatch(write)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
-
-
-SEEN_SCHEMA = "msg_id long, arrival_date date, batch_id long"
+    seen = read_or_empty(spark, out.side("seen"), SEEN_SCHEMA)
+    return seen.filter(F.col("arrival_date").isin(dates) & (F.col("batch_id") != batch_id)).select("msg_id", "arrival_date")
 
 
 def new_messages(batch: DataFrame, batch_id: int, out: StreamOutput) -> DataFrame:
@@ -109,9 +62,10 @@ def new_messages(batch: DataFrame, batch_id: int, out: StreamOutput) -> DataFram
     Copies of a message share their arrival time, so only the ids of the batch's arrival dates are
     compared.  What the same batch left before a replay is ignored.
     """
-    messages = batch.dropDuplicates(["msg_id"]).withColumn("arrival_date", utc_date(F.col("arrival_ts")))
-    seen = read_or_empty(batch.sparkSession, out.side("seen"), SEEN_SCHEMA).filter(F.col("batch_id") != batch_id)
-    fresh = messages.join(seen.select("msg_id", "arrival_date"), ["msg_id", "arrival_date"], "left_anti")
+    messages = batch.withColumn("arrival_date", utc_date(F.col("arrival_ts")))
+    dates = [r.arrival_date for r in messages.select("arrival_date").distinct().collect()]
+    seen = seen_ids(batch.sparkSession, out, dates, batch_id)
+    fresh = messages.dropDuplicates(["msg_id"]).join(seen, ["msg_id", "arrival_date"], "left_anti")
     return fresh.select(*batch.columns, "arrival_date")
 
 
@@ -126,23 +80,21 @@ def message_stream(messages: DataFrame, topic_name: str | None, process, out: St
                            out.side("seen"), "arrival_date", "batch_id")
 
     chosen = messages if topic_name is None else messages.filter(F.col("topic") == topic_name)
-    w = chosen.writeStream.option("checkpointLocation", out.checkpoint).foreachBatch(each)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    return start_stream(chosen, each, out, available_now)
 
 
-def write_batch(rows: DataFrame, batch_id: int, path: str) -> None:
-    replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, "batch_id")
+def write_batch(rows: DataFrame, batch_id: int, path: str, *by: str) -> None:
+    replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, *by, "batch_id")
 
 
 def metric_points_stream(messages: DataFrame, registry: DataFrame, out: StreamOutput,
                          available_now: bool = True) -> StreamingQuery:
-    """Typed metric points and rejects, one output partition per micro-batch."""
+    """Typed metric points by measurement family and date, and rejects."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         points, rejects = mt.explode_points(batch)
         typed, type_rejects = mt.type_points(points, registry)
-        write_batch(typed, batch_id, out.result)
+        write_batch(mt.with_family_and_date(typed), batch_id, out.result, "family", "date")
         write_batch(rejects.unionByName(type_rejects), batch_id, out.side("rejects"))
 
     return message_stream(messages, "snap", process, out, available_now)
@@ -224,67 +176,24 @@ def archive_stream(messages: DataFrame, out: StreamOutput, available_now: bool =
     return message_stream(messages, None, process, out, available_now)
 
 
-class FlowSummaryStream:
-    """Five-minute data-plane flow statistics from a packet stream.
+def blacklist_alert_stream(packets: DataFrame, listed: DataFrame, out: StreamOutput,
+                           available_now: bool = True) -> StreamingQuery:
+    """One alert for each hour, listed address and peer that exchange packets, however late these come.
 
-    Each micro-batch stages its packets under ``staged/`` partitioned by
-    window and batch, records the greatest event time it saw, and then runs
-    the batch flow summary for every staged window that the watermark
-    (greatest event time minus ``delay``) has closed and that was not emitted
-    yet.  A window is written once into ``result/`` (partition overwrite, so a
-    replayed batch rewrites it identically); rows that arrive for an emitted
-    window are counted in ``late/`` and not re-emitted.  ``flush()`` closes
-    the remaining windows once the input is drained.
+    The keys of all alerts are kept as aggregation state without a watermark.  Packets are reduced to
+    their keys before the shuffle, so a busy pair costs no more than others.  A key's first and last
+    micro-batch are the same only when it is new; micro-batches are told apart by their recorded start
+    time, which stays the same when one is repeated after a stop.
     """
-
-    def __init__(self, spark: SparkSession, out: StreamOutput, tag_tables, delay_minutes: int = 20):
-        self.spark = spark
-        self.out = out
-        self.tag_tables = tag_tables
-        self.delay_us = delay_minutes * 60 * 1_000_000
-
-    def _emitted(self) -> DataFrame:
-        return read_or_empty(self.spark, self.out.side("emitted"), "batch_id long, window_us long").select("window_us")
-
-    def _staged(self) -> DataFrame:
-        schema = StructType([*TABLES["data_packets"], *StructType.fromDDL("window_us long, batch_id long")])
-        return read_or_empty(self.spark, self.out.side("staged"), schema)
-
-    def _close(self, windows: DataFrame, batch_id: int) -> None:
-        """Summarise the staged packets of ``windows`` (a table of window ids),
-        write them, and record the windows as emitted.  The staged table is
-        partitioned by window, so the semi-join prunes it to those windows."""
-        packets = self._staged().join(windows, "window_us", "left_semi").drop("window_us", "batch_id")
-        tenants, vms, rules, names = self.tag_tables()
-        flows = fl.summarize_data_flows(packets, tenants, vms, rules, names)
-        flows = flows.withColumn("window_us", F.unix_micros("window_start"))
-        replace_partitions(flows, self.out.result, "window_us")
-        replace_partitions(windows.withColumn("batch_id", F.lit(batch_id).cast("long")), self.out.side("emitted"), "window_us")
-
-    def _open_windows(self) -> DataFrame:
-        staged = self._staged().select("window_us").distinct()
-        return staged.join(self._emitted(), "window_us", "left_anti")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        b = batch.withColumn("window_us", bucket_start_us("collectiontime", FIVE_MINUTES_US)).withColumn(
-            "batch_id", F.lit(batch_id))
-        replace_partitions(b, self.out.side("staged"), "window_us", "batch_id")
-        stats = b.agg(F.max("collectiontime").alias("t")).withColumn("batch_id", F.lit(batch_id))
-        replace_partitions(stats, self.out.side("progress"), "batch_id")
-        late = b.join(self._emitted(), "window_us", "left_semi").groupBy("window_us").agg(
-            F.count(F.lit(1)).alias("rows"))
-        write_batch(late, batch_id, self.out.side("late"))
-        # Watermark = greatest event time seen so far minus the delay (a scalar subquery).
-        progress = read_or_empty(self.spark, self.out.side("progress"), "t long, batch_id long")
-        watermark = progress.agg(F.max("t") - F.lit(self.delay_us)).scalar()
-        closable = self._open_windows().filter(F.col("window_us") + F.lit(FIVE_MINUTES_US) <= watermark)
-        self._close(closable, batch_id)
-
-    def flush(self) -> None:
-        """Close every staged window not emitted yet (the input is drained)."""
-        self._close(self._open_windows(), -1)
-
-    def start(self, packets: DataFrame, available_now: bool = True) -> StreamingQuery:
-        w = packets.writeStream.option("checkpointLocation", self.out.checkpoint).foreachBatch(self.process)
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-        return w.start()
+    ends = F.explode(F.array(F.struct(F.col("src_vm_ip").alias("listed_ip"), F.col("dest_vm_ip").alias("peer_ip")),
+                             F.struct(F.col("dest_vm_ip").alias("listed_ip"), F.col("src_vm_ip").alias("peer_ip"))))
+    pairs = packets.select(hour_of_micros("collectiontime").alias("hour"), ends.alias("end")).select("hour", "end.*")
+    addresses = listed.select(F.trim("ipaddress").alias("listed_ip")).filter("listed_ip != ''").distinct()
+    matching = pairs.join(addresses, "listed_ip").withColumn("batch_time", F.current_timestamp())
+    alerts = matching.groupBy("hour", "listed_ip", "peer_ip").agg(
+        F.min("batch_time").alias("first"), F.max("batch_time").alias("last"))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.filter("first = last").select("hour", "listed_ip", "peer_ip"), batch_id, out.result)
+
+    return start_stream(alerts, append, out, available_now, mode="update")

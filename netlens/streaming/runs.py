@@ -8,14 +8,48 @@ ever cleared.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from netlens.session import ensure_checkpoint_dir
 from netlens.sources.schemas import TABLES
 
 
+@dataclass
+class StreamOutput:
+    """Where a streaming job writes: its result table, side tables and checkpoint."""
+
+    folder: str
+
+    @property
+    def result(self) -> str:
+        return f"{self.folder}/result"
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.folder}/checkpoint"
+
+    def side(self, name: str) -> str:
+        return f"{self.folder}/{name}"
+
+
+def replace_partitions(rows: DataFrame, path: str, *by: str, format: str = "parquet") -> None:
+    """Write ``rows``, replacing exactly the partitions they fall into, whatever the session's setting."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).format(format).save(path)
+
+
+def start_stream(rows: DataFrame, each: Callable[[DataFrame, int], None], out: StreamOutput, available_now: bool = True,
+                 mode: str = "append") -> StreamingQuery:
+    """Run ``each(batch, batch_id)`` on what is there now, or every minute, going on where the last run stopped."""
+    w = rows.writeStream.outputMode(mode).option("checkpointLocation", out.checkpoint).foreachBatch(each)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return w.start()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     return (conf or ensure_checkpoint_dir(spark)).rstrip("/")

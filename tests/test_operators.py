@@ -18,6 +18,7 @@ from netlens.operators import health as hl
 from netlens.operators import inventory as inv
 from netlens.operators import metrics as mt
 from netlens.operators import tagging as tg
+from netlens.operators.ownership import account_traffic
 from netlens.sources.schemas import TABLES
 
 PACKET_COLS = [f.name for f in TABLES["data_packets"].fields]
@@ -320,3 +321,28 @@ def test_apply_status_updates_without_inserting(spark):
     new, history = hl.apply_status(current, updates, ["box"], "ts", ["status"])
     assert sorted((r.box, r.status) for r in new.collect()) == [("a", None), ("b", "GREEN")]
     assert sorted((r.status or "-", r.replaced_at) for r in history.collect()) == [("GREEN", t1), ("RED", t2)]
+
+
+def test_traffic_counts_for_the_owner_at_the_time(spark):
+    hour = 3_600_000_000
+    noon = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
+    t0 = int(noon.timestamp()) * 1_000_000
+
+    def listing(minutes, uuid, tenant, address, created=0):
+        at = noon + dt.timedelta(minutes=minutes)
+        return (at, uuid, uuid, "t", tenant, "100", "box", "ACTIVE", "Running", address, "c",
+                noon + dt.timedelta(days=created - 9), None, "k")
+
+    # "hot" goes from vm-1 to vm-2 at 12:30; at 13:00 two VMs are listed with it, and vm-0 is the later one.
+    vms = [listing(0, "vm-1", "red", "hot"), listing(30, "vm-2", "red", "hot"), listing(30, "vm-2", "red", "hot"),
+           listing(60, "vm-2", "red", "hot"), listing(60, "vm-0", "blue", "hot", 1), listing(60, "vm-3", "blue", "hot", 1),
+           listing(30, "vm-9", "red", None)]
+    packets = [packet(t0 - 1, 1, src="hot", dst="x"), packet(t0, 2, src="hot", dst="x"), packet(t0, 2, src="hot", dst="x"),
+               packet(t0 + hour // 2 - 1, 4, src="hot", dst="x"), packet(t0 + hour // 2, 8, src="x", dst="hot"),
+               packet(t0 + hour, 16, src="hot", dst="hot"), packet(t0 + 9 * hour, 32, src="hot", dst="x")]
+    table = spark.createDataFrame(vms, TABLES["instances"])
+    got = {((r.hour.replace(tzinfo=dt.timezone.utc) - noon).total_seconds() // 3600, r.uuid): tuple(r)[3:]
+           for r in account_traffic(packets_df(spark, packets), table).collect()}
+    assert got == {
+        (-1, None): (1, 1, 1, 1), (0, "vm-1"): (2, 6, 0, 0), (0, "vm-2"): (0, 0, 1, 8), (0, None): (1, 8, 2, 6),
+        (1, "vm-0"): (1, 16, 1, 16), (9, "vm-0"): (1, 32, 0, 0), (9, None): (0, 0, 1, 32)}

@@ -38,16 +38,16 @@ def test_flow_stream_equals_batch_with_restart(spark):
     landing = tempfile.mkdtemp(prefix="run-land-", dir="/tmp")
     _land(p, landing, 3)
     out = sj.StreamOutput(tempfile.mkdtemp(prefix="run-flow-", dir="/tmp"))
-    job = sj.FlowSummaryStream(spark, out, lambda: empty_tags(spark), delay_minutes=1)
+    job = sj.flow_summary_stream(spark, out, lambda: empty_tags(spark), delay_minutes=1)
     stream = spark.readStream.schema(TABLES["data_packets"]).option("maxFilesPerTrigger", 1).parquet(
         f"{landing}/slice-*")
     q = job.start(stream)
     q.awaitTermination()
     # Restart on the same checkpoint: nothing new, nothing repeated.
-    job2 = sj.FlowSummaryStream(spark, out, lambda: empty_tags(spark), delay_minutes=1)
+    job2 = sj.flow_summary_stream(spark, out, lambda: empty_tags(spark), delay_minutes=1)
     job2.start(spark.readStream.schema(TABLES["data_packets"]).option("maxFilesPerTrigger", 1).parquet(
         f"{landing}/slice-*")).awaitTermination()
-    job2.flush()
+    job2.drain()
     got = spark.read.parquet(out.result).select("window_start", *fl.DATA_SUMMARY_KEYS, *fl.STAT_COLUMNS)
     want = fl.summarize_data_flows(packets_df(spark, rows), *empty_tags(spark))
     cols = want.columns
@@ -65,8 +65,8 @@ def test_latency_stream_closed_windows_equal_batch(spark):
     out = sj.StreamOutput(tempfile.mkdtemp(prefix="run-lat-", dir="/tmp"))
     stream = spark.readStream.schema(TABLES["latency_probes"]).option("maxFilesPerTrigger", 1).parquet(
         f"{landing}/slice-*")
-    sj.latency_stream(stream, out, delay="5 minutes").awaitTermination()
-    got = spark.read.parquet(out.result).drop("batch_id")
+    sj.latency_stream(spark, out, delay_minutes=5).start(stream).awaitTermination()
+    got = spark.read.parquet(out.result)
     want = rs.summarize_latency(spark.createDataFrame(rows, TABLES["latency_probes"]))
     got_rows, want_rows = _rows(got, want.columns), _rows(want, want.columns)
     # Every emitted window equals batch; only the newest windows may still be open.
@@ -136,3 +136,74 @@ def test_archive_keeps_messages_that_come_a_day_late(spark):
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
     got = sorted(r.msg_id for r in spark.read.schema(sj.ARCHIVE_SCHEMA).parquet(out.result).collect())
     assert got == list(range(100))
+
+
+def test_drained_windows_take_later_packets_and_closed_ones_count_them(spark):
+    base, minute = 1_772_409_600_000_000, 60_000_000
+    out = sj.StreamOutput(tempfile.mkdtemp(prefix="run-flow-", dir="/tmp"))
+    landing = tempfile.mkdtemp(prefix="run-land-", dir="/tmp")
+
+    def run(*minutes):
+        packets = packets_df(spark, [packet(base + m * minute + i) for i, m in enumerate(minutes)])
+        packets.coalesce(1).write.mode("append").parquet(landing)
+        job = sj.flow_summary_stream(spark, out, lambda: empty_tags(spark), delay_minutes=10)
+        job.start(folder_stream(spark, landing, "data_packets")).awaitTermination()
+        job.drain()
+        rows = spark.read.parquet(out.result).select("window_start", "packets").collect()
+        return {(r.window_start.timestamp() * 1_000_000 - base) // minute: r.packets for r in rows}
+
+    assert run(1, 2, 6, 12) == {0: 2, 5: 1, 10: 1}
+    assert run(3, 7, 17) == {0: 3, 5: 2, 10: 1, 15: 1}  # all windows were still open: the delay is ten minutes
+    assert run(4, 8, 29) == {0: 3, 5: 3, 10: 1, 15: 1, 25: 1}  # minute 17 had closed the first window
+    assert run(1, 9, 14, 30) == {0: 3, 5: 3, 10: 1, 15: 1, 25: 1, 30: 1}
+    late = spark.read.parquet(out.side("late")).groupBy("window_us").sum("rows").collect()
+    assert {(r[0] - base) // minute: r[1] for r in late} == {0: 2, 5: 1, 10: 1}
+
+
+def test_late_probes_count_for_each_window_they_miss(spark):
+    out = sj.StreamOutput(tempfile.mkdtemp(prefix="run-lat-", dir="/tmp"))
+    landing = tempfile.mkdtemp(prefix="run-land-", dir="/tmp")
+    for minutes in ((1, 6, 21), (7, 8, 22)):
+        rows = [(f"2026/03/02 00:{m:02d}:00", "a", "b", float(m)) for m in minutes]
+        spark.createDataFrame(rows, TABLES["latency_probes"]).coalesce(1).write.mode("append").parquet(landing)
+        job = sj.latency_stream(spark, out, delay_minutes=10)
+        job.start(folder_stream(spark, landing, "latency_probes")).awaitTermination()
+    job.drain()
+    found = {r.window_start.strftime("%H:%M"): r.probes for r in spark.read.parquet(out.result).collect()}
+    # After minute 21 the windows that end by minute 11 are closed: 23:55 to 00:05 and 00:00 to 00:10.
+    assert found == {"23:55": 1, "00:00": 2, "00:05": 3, "00:15": 2, "00:20": 2}
+    late = spark.read.parquet(out.side("late")).collect()
+    assert [(r.window_us // 60_000_000 % 1440, r.rows) for r in late] == [(0, 2)]
+
+
+def test_alerts_are_raised_once_over_files_stops_and_old_packets(spark):
+    hour, year = 3_600_000_000, 365 * 24 * 3_600_000_000
+    base = 1_772_409_600_000_000
+    files = [[(base, "bad", "a"), (base + 1, "a", "bad"), (base + hour, "bad", "a")],
+             [(base + 5, "bad", "a"), (base - year, "b", "bad"), (base, "bad", "worse")],
+             [(base - year + 9, "bad", "b"), (base, "a", "b"), (base, "bad", "bad")]]
+    listed = spark.createDataFrame([(" bad",), ("worse",), ("",)], "ipaddress string")
+    out = sj.StreamOutput(tempfile.mkdtemp(prefix="run-alert-", dir="/tmp"))
+    landing = tempfile.mkdtemp(prefix="run-land-", dir="/tmp")
+    for number, rows in enumerate([*files, files[0]]):
+        packets_df(spark, [packet(t, src=a, dst=b) for t, a, b in rows]).coalesce(1).write.mode("append").parquet(landing)
+        if number != 1:  # the second and third file come in one run
+            stream = folder_stream(spark, landing, "data_packets", max_files=1)
+            sj.blacklist_alert_stream(stream, listed, out).awaitTermination()
+    got = sorted(((r.hour.timestamp() * 1_000_000 - base) // hour, r.listed_ip, r.peer_ip)
+                 for r in spark.read.parquet(out.result).collect())
+    assert got == [(-8760, "bad", "b"), (0, "bad", "a"), (0, "bad", "bad"), (0, "bad", "worse"), (0, "worse", "bad"),
+                   (1, "bad", "a")]
+
+
+def test_only_ids_of_the_batch_dates_are_read(spark):
+    import datetime as dt
+
+    out = sj.StreamOutput(tempfile.mkdtemp(prefix="run-seen-", dir="/tmp"))
+    days = [dt.date(2026, 3, d) for d in (1, 2, 3)]
+    rows = spark.createDataFrame([(i, day, 0) for i, day in enumerate(days)], sj.SEEN_SCHEMA)
+    sj.replace_partitions(rows, out.side("seen"), "arrival_date", "batch_id")
+    seen = sj.seen_ids(spark, out, days[1:2], 1)
+    assert [r.msg_id for r in seen.collect()] == [1]
+    plan = seen._jdf.queryExecution().executedPlan().toString()
+    assert "arrival_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
