@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from netlens.operators import captures as cp
+from netlens.operators.boards import top_boards
 from netlens.operators import frames as fr
 from netlens.sources.tables import read_table
 
@@ -60,3 +61,8 @@ def late_capture_report(spark: SparkSession, root: str) -> DataFrame:
 
 def packets_to_points(spark: SparkSession, root: str) -> DataFrame:
     return cp.packets_to_points(read_table(spark, root, "data_packets"))
+
+
+def top_flow_boards(spark: SparkSession, root: str, n: int = 20, window_seconds: int = 60) -> DataFrame:
+    """Per minute, the largest flows of every standard traffic, security and virtualisation board."""
+    return top_boards(read_table(spark, root, "captured_frames"), n=n, window_seconds=window_seconds)

@@ -127,10 +127,10 @@ def traffic_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_flows(spark: SparkSession, root: str, n: int = 20, min_value: float = 0.01, window_seconds: int = 60,
-              keys: list[str] | None = None) -> DataFrame:
-    """Per minute, the largest flows by bits per second."""
+              keys: list[str] | None = None, value: str = "bytes", where: Column | None = None) -> DataFrame:
+    """Per minute, the largest flows by bits (or, for ``value`` "frames", frames) per second."""
     keys = keys or ["ipsource", "ipdestination", "stack"]
-    return sp.top_flows(flow_rate_records(_messages(spark, root)), keys, n, min_value, window_seconds)
+    return sp.top_flows(flow_rate_records(_messages(spark, root)), keys, n, min_value, window_seconds, value, where)
 
 
 def top_protocols_with_other(spark: SparkSession, root: str, n: int = 5) -> DataFrame:

@@ -55,6 +55,7 @@ JOBS = {
     "packet_buckets": cap.packet_buckets,
     "late_capture_report": cap.late_capture_report,
     "packets_to_points": cap.packets_to_points,
+    "top_flow_boards": cap.top_flow_boards,
     "metric_point_ingest": msg.metric_point_ingest,
     "type_metrics": msg.type_metrics,
     "host_metric_pivot": msg.host_metric_pivot,

@@ -17,6 +17,7 @@ from netlens.operators import frames as fr
 from netlens.operators import health as hl
 from netlens.operators import inventory as inv
 from netlens.operators import metrics as mt
+from netlens.operators import sampled as sp
 from netlens.operators import tagging as tg
 from netlens.operators.ownership import account_traffic
 from netlens.sources.schemas import TABLES
@@ -346,3 +347,12 @@ def test_traffic_counts_for_the_owner_at_the_time(spark):
     assert got == {
         (-1, None): (1, 1, 1, 1), (0, "vm-1"): (2, 6, 0, 0), (0, "vm-2"): (0, 0, 1, 8), (0, None): (1, 8, 2, 6),
         (1, "vm-0"): (1, 16, 1, 16), (9, "vm-0"): (1, 32, 0, 0), (9, None): (0, 0, 1, 32)}
+
+
+def test_top_flows_by_frames_and_filter(spark):
+    at = dt.datetime(2026, 3, 2, 12)
+    rows = [(at, "a", "x", 6, 100.0, 60.0), (at, "b", "x", 6, 900.0, 30.0), (at, "a", "y", 17, 60.0, 600.0),
+            (at, "a", "z", 6, 60.0, 120.0)]
+    records = spark.createDataFrame(rows, "ts timestamp, agent string, ipsource string, ipprotocol int, bytes double, frames double")
+    top = sp.top_flows(records, ["ipsource"], value="frames", where=F.col("ipprotocol") == 6).collect()
+    assert [(r["rank"], r.ipsource, r.fps) for r in sorted(top)] == [(1, "z", 2.0), (2, "x", 1.0)]
