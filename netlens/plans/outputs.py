@@ -26,6 +26,7 @@ from netlens.plans import messages as pmsg
 from netlens.plans import resources as prs
 from netlens.sources import sinks
 from netlens.sources.tables import read_table
+from netlens.streaming.runs import replace_partitions
 
 
 def publish_flow_summaries(spark: SparkSession, root: str, out: str, as_of, index_format: str = "parquet",
@@ -38,8 +39,8 @@ def publish_flow_summaries(spark: SparkSession, root: str, out: str, as_of, inde
         flows = job(spark, root)
         sinks.write_stage(flows, f"{out}/{name}", "window_start", as_of)
         stamped = flows.withColumn("processing_time", F.lit(as_of).cast("timestamp"))
-        sinks.write_documents(stamped, f"{out}/index/{name}", ["window_start", *key], fmt=index_format,
-                              options=index_options)
+        sinks.write_documents(stamped, f"{out}/index/{name}", ["window_start", *key], "window_start", index_format,
+                              index_options)
 
 
 def publish_resource_summaries(spark: SparkSession, root: str, out: str, as_of) -> None:
@@ -51,7 +52,7 @@ def publish_resource_summaries(spark: SparkSession, root: str, out: str, as_of)
         df = job(spark, root)
         sinks.write_stage(df, f"{out}/{name}", "window_start", as_of)
         sinks.write_documents(df.withColumn("processing_time", F.lit(as_of).cast("timestamp")),
-                              f"{out}/index/{name}", key)
+                              f"{out}/index/{name}", key, "window_start")
 
 
 def publish_integrated(spark: SparkSession, root: str, out: str, as_of) -> None:
@@ -71,7 +72,7 @@ def publish_classified(spark: SparkSession, root: str, out: str) -> None:
     for c in ("attack", "identified", "known", "unknown"):
         s = sets.filter(F.col("class") == c)
         sinks.write_stage(s, f"{out}/flow_sets/{c}", "window_start")
-        sinks.append_history(s, f"{out}/index/flow_sets_{c}")
+        sinks.append_history(s, f"{out}/index/flow_sets_{c}", ["window_start"])
 
 
 def publish_capture_ingest(spark: SparkSession, root: str, out: str, run_id: str) -> dict:
@@ -129,7 +130,7 @@ def publish_host_health(spark: SparkSession, root: str, out: str) -> None:
     current, history = hl.apply_status(boxes.select("boxname", "management_ip_status", "data_ip_status"), updates,
                                        ["boxname"], "poll_ts", ["management_ip_status", "data_ip_status"])
     sinks.replace_current(current, f"{out}/hosts_current")
-    sinks.append_history(history, f"{out}/hosts_history")
+    sinks.append_history(history, f"{out}/hosts_history", ["replaced_at"])
 
 
 def publish_bridge_health(spark: SparkSession, root: str, out: str) -> None:
@@ -139,7 +140,7 @@ def publish_bridge_health(spark: SparkSession, root: str, out: str) -> None:
     w = Window.partitionBy("boxname", "bridge").orderBy(F.col("poll_ts").desc())
     ranked = h.withColumn("_rn", F.row_number().over(w))
     sinks.replace_current(ranked.filter("_rn = 1").drop("_rn"), f"{out}/bridges_current")
-    sinks.append_history(ranked.filter("_rn > 1").drop("_rn"), f"{out}/bridges_history")
+    sinks.append_history(ranked.filter("_rn > 1").drop("_rn"), f"{out}/bridges_history", ["poll_ts"])
 
 
 def publish_controller_health(spark: SparkSession, root: str, out: str) -> None:
@@ -167,7 +168,7 @@ def publish_latest_polls(spark: SparkSession, root: str, out: str) -> None:
                       ("controller_stats", pmsg.controller_stats_flatten)):
         rows = job(spark, root)
         sinks.replace_current(inv.latest_by(rows, "poll_ts", ["controller"]), f"{out}/{name}_current")
-        sinks.append_history(rows, f"{out}/{name}_history")
+        sinks.append_history(rows, f"{out}/{name}_history", ["poll_ts"])
 
 
 def publish_threshold_events(spark: SparkSession, root: str, out: str) -> None:
@@ -201,10 +202,12 @@ def sampled_envelopes(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_sampled_envelopes(spark: SparkSession, root: str, out: str, fmt: str = "json",
                               options: dict | None = None) -> None:
-    w = sampled_envelopes(spark, root).write.mode("append").format(fmt)
-    if options:
-        w = w.options(**options)
-    w.save(f"{out}/sampled_envelopes" if fmt in ("json", "parquet") else out)
+    """Envelopes to a folder, where a tick's envelopes are replaced as one, or to a topic or store."""
+    envelopes = sampled_envelopes(spark, root)
+    if fmt in ("json", "parquet"):
+        replace_partitions(envelopes, f"{out}/sampled_envelopes", "tick_start", format=fmt)
+    else:
+        envelopes.write.mode("append").format(fmt).options(**(options or {})).save(out)
 
 
 def publish_correlation(spark: SparkSession, root: str, out: str) -> None:

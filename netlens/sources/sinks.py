@@ -3,7 +3,7 @@ with history, and rejects.
 
 All writes are idempotent for what they replace: stage tables overwrite only
 the partitions present in the data (dynamic partition overwrite), current
-tables are replaced whole, history and document indexes are appended to.
+tables are replaced whole, documents take the place of those with their id.
 Document stores and search indexes are reached through ``format`` and
 ``options`` (any Spark data source), Parquet folders otherwise.
 """
@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from netlens.streaming.runs import read_or_empty
+from netlens.functions.timefn import utc_date
+from netlens.session import stored
+from netlens.streaming.runs import read_or_empty, replace_partitions
 
 
 def write_stage(df: DataFrame, path: str, partition_by: list[str] | str = "window_start", as_of=None,
@@ -35,14 +37,24 @@ def document_id(*cols: str):
     return F.sha2(F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]), 256)
 
 
-def write_documents(df: DataFrame, target: str, key: list[str], mode: str = "append", fmt: str = "parquet",
+def write_documents(df: DataFrame, target: str, key: list[str], day: str | None = None, fmt: str = "parquet",
                     options: dict | None = None) -> None:
-    """Write documents with an ``_id`` derived from ``key``.  With a document
-    store connector the id makes a re-sent batch overwrite its documents."""
-    w = df.withColumn("_id", document_id(*key)).write.mode(mode).format(fmt)
-    if options:
-        w = w.options(**options)
-    w.save(target)
+    """Write documents with an ``_id`` derived from ``key``; a document takes the place of one with its id.
+
+    A document store does that by itself.  A Parquet target is kept in parts by the UTC date of the
+    timestamp column ``day``, which belongs to the key, or else by a hash of the id; only the parts that
+    ``df`` falls into are read, merged and written again.
+    """
+    documents = df.withColumn("_id", document_id(*key))
+    if fmt != "parquet":
+        documents.write.mode("append").format(fmt).options(**(options or {})).save(target)
+        return
+    part = utc_date(F.col(day)).cast("string") if day else F.pmod(F.xxhash64("_id"), F.lit(64)).cast("string")
+    new = stored(documents.withColumn("part", part).dropDuplicates(["_id"]), "documents")
+    parts = [r.part for r in new.select("part").distinct().collect()]
+    old = read_or_empty(df.sparkSession, target, new.schema).filter(F.col("part").isin(parts))
+    merged = new.unionByName(old.join(new.select("_id"), "_id", "left_anti"))
+    replace_partitions(stored(merged, "documents"), target, "part")
 
 
 def write_points(points: DataFrame, path: str, partition_by: list[str]) -> None:

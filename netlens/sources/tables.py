@@ -22,16 +22,6 @@ def read_stage(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}")
 
 
-def read_source(spark: SparkSession, fmt: str, schema, path: str | None = None,
-                options: dict | None = None) -> DataFrame:
-    """Scan any Spark data source (a document collection, a search index, a
-    JSON export) with a declared schema; ``options`` go to the connector."""
-    reader = spark.read.format(fmt).schema(schema)
-    if options:
-        reader = reader.options(**options)
-    return reader.load(path) if path is not None else reader.load()
-
-
 def read_lines(spark: SparkSession, path: str, file_col: str = "file") -> DataFrame:
     """Text files under ``path`` as ``(file, line_no, line)`` rows.
 

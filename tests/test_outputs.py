@@ -7,6 +7,7 @@ import tempfile
 
 from netlens.plans import outputs as po
 from netlens.plans import flowcentric as fc
+from netlens.sources import sinks
 
 from table_checks import data_dir
 
@@ -56,7 +57,22 @@ def test_reruns_leave_the_same_rows(spark):
         po.publish_packet_points(spark, root, out)
         po.publish_packet_buckets(spark, root, out)
         po.publish_decoded_frames(spark, root, out)
+        po.publish_resource_summaries(spark, root, out, AS_OF)
+        po.publish_classified(spark, root, out)
+        po.publish_host_health(spark, root, out)
+        po.publish_bridge_health(spark, root, out)
+        po.publish_latest_polls(spark, root, out)
+        po.publish_sampled_envelopes(spark, root, out, "parquet")
         counts.append([spark.read.parquet(f"{out}/{t}").count() for t in (
-            "event_log", "sampled_flows_by_tenant", "vm_history", "packet_points", "packet_buckets", "decoded_frames")])
+            "event_log", "sampled_flows_by_tenant", "vm_history", "packet_points", "packet_buckets", "decoded_frames",
+            "index/host_summary", "index/latency_summary", "index/flow_sets_known", "hosts_history", "bridges_history",
+            "controller_rules_history", "sampled_envelopes")])
     assert counts[0] == counts[1] and all(counts[0])
     assert {"vlan", "net_plane", "src_host", "capture_file"} <= set(spark.read.parquet(f"{out}/packet_buckets").columns)
+
+
+def test_documents_replace_those_with_their_id(spark):
+    target = tempfile.mkdtemp(prefix="run-docs-", dir="/tmp") + "/index"
+    for rows in ([("a", 1), ("b", 2), ("b", 2)], [("b", 3), ("c", 4)], [("b", 3)]):
+        sinks.write_documents(spark.createDataFrame(rows, "name string, n int"), target, ["name"])
+    assert sorted((r.name, r.n) for r in spark.read.parquet(target).collect()) == [("a", 1), ("b", 3), ("c", 4)]
