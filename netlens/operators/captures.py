@@ -46,14 +46,15 @@ def _check(parts: Column, fields: list[tuple[str, str]]) -> Column:
     return reason
 
 
-def parse_capture_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_capture_lines(lines: DataFrame, repeated: bool = True) -> tuple[DataFrame, DataFrame]:
     """(accepted packets, rejects) of capture-file lines.
 
     ``lines`` has ``capture_file, line_no, line``; files under ``data-plane/``
     hold 17-field packet lines, files under ``control-plane/`` 12-field lines.
-    Copies of one (file, line number) are read once.
+    Copies of one (file, line number) are read once; where ``lines`` has no ``repeated``
+    ones, no row needs to move.
     """
-    l = lines.dropDuplicates(["capture_file", "line_no"])
+    l = lines.dropDuplicates(["capture_file", "line_no"]) if repeated else lines
     l = l.withColumn(
         "plane",
         F.when(F.col("capture_file").startswith("data-plane/"), F.lit("data"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netlens.functions.columns import MICROS_PER_SECOND
+from netlens.functions.columns import FIVE_MINUTES_US, MICROS_PER_SECOND, bucket_start_us
 
 HOUR_US = 3600 * MICROS_PER_SECOND
 REQUEST_KEY = ["src_vm_ip", "src_vm_port", "dest_vm_ip", "protocol"]
@@ -80,14 +80,20 @@ def correlate_instances(requests: DataFrame, instances: DataFrame) -> DataFrame:
 
 def correlate_host_metrics(requests: DataFrame, instances: DataFrame, samples: DataFrame) -> DataFrame:
     """The host of each end's latest VM record in range (ties: smallest host),
-    then that host's samples in range."""
+    then that host's samples in range.
+
+    Ranges and samples meet in five-minute buckets, so no task holds all of a host's hour.
+    """
     recs = instances_in_range(instances)
     pick = recs.groupBy("address", "range_start").agg(
         F.min_by("host", F.struct(F.unix_micros("poll_ts") * -1, F.col("host"))).alias("host")
     )
     ends = request_ends(requests).join(pick, ["address", "range_start"], "inner")
     s = samples.select(F.col("box").alias("host"), "ts", "load5", "mem_used", "mem_free", "space_used", "space_free")
-    s = _ranged(s, F.unix_micros("ts"))
-    out = ends.join(s, ["host", "range_start"], "inner")
+    s = s.withColumn("_bucket", bucket_start_us(F.unix_micros("ts"), FIVE_MINUTES_US))
+    start = F.unix_micros("range_start")
+    buckets = F.sequence(start, start + HOUR_US, F.lit(FIVE_MINUTES_US).cast("bigint"))
+    out = ends.withColumn("_bucket", F.explode(buckets)).join(s, ["host", "_bucket"], "inner").filter(
+        F.unix_micros("ts") <= start + HOUR_US)
     return out.select(*REQUEST_KEY, "range_start", "end", "host", "ts", "load5", "mem_used", "mem_free",
                       "space_used", "space_free")

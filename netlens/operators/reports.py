@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from netlens.functions.columns import FIVE_MINUTES_US, bucket_start_us, hour_of_micros
+from netlens.functions.columns import FIVE_MINUTES_US, MICROS_PER_SECOND, bucket_start_us, hour_of_micros
 from netlens.functions.timefn import utc_date
 
 
@@ -95,7 +95,10 @@ def collector_silence(boxes: DataFrame, layers: dict[str, DataFrame], limit_seco
 
 
 def host_outages(health: DataFrame, instances: DataFrame, lookback_seconds: int = 3600) -> DataFrame:
-    """Runs of polls with a RED data plane per box, and the VMs and tenants listed there at the time."""
+    """Runs of polls with a RED data plane per box, and the VMs and tenants listed there at the time.
+
+    Outages and VM listings meet hour by hour; one that has not ended lasts until the newest listing.
+    """
     polls = health.filter("data_ip_status is not null").select("boxname", "poll_ts", "data_ip_status").distinct()
     order = Window.partitionBy("boxname").orderBy("poll_ts")
     red: Column = F.col("data_ip_status") == "RED"
@@ -104,7 +107,12 @@ def host_outages(health: DataFrame, instances: DataFrame, lookback_seconds: int
         F.min("poll_ts").alias("start_ts"), F.max_by("_next", "poll_ts").alias("end_ts"), F.count(F.lit(1)).alias("polls"))
     listed = instances.select(F.col("host").alias("boxname"), F.col("poll_ts").alias("_listed"), "uuid", "tenantname")
     since = F.col("start_ts") - F.make_interval(secs=F.lit(lookback_seconds))
-    hit = outages.join(listed, "boxname").filter(
+    hour = F.lit(3600 * MICROS_PER_SECOND).cast("bigint")
+    newest = listed.agg(F.max("_listed")).scalar()
+    last = F.greatest(since, F.coalesce("end_ts", newest, "start_ts"))
+    hours = F.sequence(*(bucket_start_us(F.unix_micros(t), 3600 * MICROS_PER_SECOND) for t in (since, last)), hour)
+    listed = listed.withColumn("_hour", bucket_start_us(F.unix_micros("_listed"), 3600 * MICROS_PER_SECOND))
+    hit = outages.withColumn("_hour", F.explode(hours)).join(listed, ["boxname", "_hour"]).filter(
         (F.col("_listed") >= since) & (F.col("end_ts").isNull() | (F.col("_listed") < F.col("end_ts"))))
     counts = hit.groupBy("boxname", "_run").agg(
         F.count_distinct("uuid").alias("vms"), F.count_distinct("tenantname").alias("tenants"))

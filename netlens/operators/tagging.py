@@ -37,6 +37,24 @@ def tag_vm(packets: DataFrame, vms: DataFrame) -> DataFrame:
     return packets.join(v, packets["src_vm_ip"] == v["_dataip"], "left").drop("_dataip")
 
 
+def _rules_of_ports(packets: DataFrame, rules: DataFrame, src_port: str, dest_port: str) -> DataFrame:
+    """``packets`` with ``_rules``, the rules of their protocol and either port, each once.
+
+    The rules of a protocol and port lie together, so each port is one lookup in the broadcast
+    configuration, however many rules the protocol has.
+    """
+    together = rules.groupBy("protocolid", "appport").agg(
+        F.collect_list(F.struct("tagids", "appport", "tenantids")).alias("_found"))
+    for port, name in ((src_port, "_src"), (dest_port, "_dest")):
+        side = together.select(F.col("protocolid").alias(f"{name}_p"), F.col("appport").alias(f"{name}_port"),
+                               F.col("_found").alias(name))
+        same = (packets["protocol"] == side[f"{name}_p"]) & (packets[port] == side[f"{name}_port"])
+        packets = packets.join(F.broadcast(side), same, "left").drop(f"{name}_p", f"{name}_port")
+    none = F.array().cast("array<struct<tagids: int, appport: int, tenantids: string>>")
+    other = F.when(F.col(src_port) != F.col(dest_port), F.col("_src"))
+    return packets.withColumn("_rules", F.concat(F.coalesce("_dest", none), F.coalesce(other, none))).drop("_src", "_dest")
+
+
 def tag_app(packets: DataFrame, rules: DataFrame, match: str = "all", src_port: str = "src_vm_port",
             dest_port: str = "dest_vm_port") -> DataFrame:
     """Application rule on equal protocol and either port; the rule's tenant is ignored.
@@ -48,13 +66,10 @@ def tag_app(packets: DataFrame, rules: DataFrame, match: str = "all", src_port:
     """
     if match == "all":
         # Every distinct rule line counts, also two lines differing only in tenant.
-        r = rules.select(
-            F.col("protocolid").alias("_proto"), "tagids", "appport", F.col("tenantids").alias("_rtenant")
-        )
-        cond = (packets["protocol"] == r["_proto"]) & (
-            (packets[src_port] == r["appport"]) | (packets[dest_port] == r["appport"])
-        )
-        return packets.join(F.broadcast(r), cond, "left").drop("_proto", "_rtenant")
+        rules = rules.select("protocolid", "appport", "tagids", "tenantids")
+        found = _rules_of_ports(packets, rules, src_port, dest_port)
+        return found.select("*", F.explode_outer("_rules").alias("_rule")).select(
+            *packets.columns, F.col("_rule.tagids").alias("tagids"), F.col("_rule.appport").alias("appport"))
     if match != "first":
         raise ValueError("match must be 'all' or 'first'")
     best = rules.groupBy("protocolid", "appport").agg(F.min("tagids").alias("tagids"))
@@ -89,11 +104,9 @@ def tag_control_owner(packets: DataFrame, owners: DataFrame) -> DataFrame:
 def tag_control_app(tagged: DataFrame, rules: DataFrame) -> DataFrame:
     """Rule on equal protocol, either host port, and the rule's tenant equal to
     the row's tenant or ``all``; rows without a tenant never match."""
-    r = rules.select(F.col("protocolid").alias("_proto"), "tagids", "appport", "tenantids").distinct()
-    cond = (
-        (tagged["protocol"] == r["_proto"])
-        & ((tagged["src_host_port"] == r["appport"]) | (tagged["dest_host_port"] == r["appport"]))
-        & tagged["tenantname"].isNotNull()
-        & ((r["tenantids"] == tagged["tenantname"]) | (r["tenantids"] == F.lit("all")))
-    )
-    return tagged.join(F.broadcast(r), cond, "left").drop("_proto", "appport", "tenantids")
+    found = _rules_of_ports(tagged, rules.select("protocolid", "appport", "tagids", "tenantids").distinct(),
+                            "src_host_port", "dest_host_port")
+    own = F.filter("_rules", lambda r: (r["tenantids"] == F.col("tenantname")) | (
+        F.col("tenantname").isNotNull() & (r["tenantids"] == "all")))
+    return found.select("*", F.explode_outer(own).alias("_rule")).select(
+        *tagged.columns, F.col("_rule.tagids").alias("tagids"))

@@ -12,19 +12,19 @@ from netlens.sources.tables import read_table
 
 def capture_file_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Typed packets of both planes read by position from capture-file lines."""
-    accepted, _ = cp.parse_capture_lines(read_table(spark, root, "capture_lines"))
+    accepted, _ = cp.parse_capture_lines(read_table(spark, root, "capture_lines"), repeated=False)
     return accepted
 
 
 def capture_file_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Capture-file lines that do not fit their plane's layout, with the reason."""
-    _, rejects = cp.parse_capture_lines(read_table(spark, root, "capture_lines"))
+    _, rejects = cp.parse_capture_lines(read_table(spark, root, "capture_lines"), repeated=False)
     return rejects
 
 
 def union_captures(spark: SparkSession, root: str) -> DataFrame:
     """Typed data-plane packets plus the data-plane lines parsed from capture files."""
-    accepted, _ = cp.parse_capture_lines(read_table(spark, root, "capture_lines"))
+    accepted, _ = cp.parse_capture_lines(read_table(spark, root, "capture_lines"), repeated=False)
     return cp.union_captures(read_table(spark, root, "data_packets"), cp.data_plane_rows(accepted))
 
 

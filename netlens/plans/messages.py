@@ -44,7 +44,7 @@ def type_metrics(spark: SparkSession, root: str) -> DataFrame:
     ).filter(F.col("namespace").isNotNull())
     counts = names.groupBy("namespace").agg(F.count(F.lit(1)).alias("points"))
     registry = cfg.metric_registry(read_table(spark, root, "config_files"))
-    types = mt.resolve_types(counts.select("namespace"), registry)
+    types = mt.with_types(counts.select("namespace"), registry)
     return counts.join(types, "namespace").select("namespace", "value_type", "rule", "points")
 
 

@@ -25,6 +25,7 @@ from netlens.plans import inventory as pinv
 from netlens.plans import messages as pmsg
 from netlens.plans import resources as prs
 from netlens.sources import sinks
+from netlens.sources.messages import topic
 from netlens.sources.tables import read_table
 from netlens.streaming.runs import replace_partitions
 
@@ -80,7 +81,7 @@ def publish_capture_ingest(spark: SparkSession, root: str, out: str, run_id: str
     gathered while writing (``observe``, no extra pass)."""
     from pyspark.sql import Observation
 
-    accepted, rejects = cp.parse_capture_lines(read_table(spark, root, "capture_lines"))
+    accepted, rejects = cp.parse_capture_lines(read_table(spark, root, "capture_lines"), repeated=False)
     ok_obs, bad_obs = Observation("accepted"), Observation("rejected")
     accepted = accepted.observe(ok_obs, F.count(F.lit(1)).alias("lines"))
     rejects = rejects.observe(bad_obs, F.count(F.lit(1)).alias("lines"))
@@ -92,21 +93,31 @@ def publish_capture_ingest(spark: SparkSession, root: str, out: str, run_id: str
 def publish_metric_points(spark: SparkSession, root: str, out: str, run_id: str) -> None:
     """Typed points by measurement family and date, and rejects."""
     points, rejects = pmsg.metric_points(spark, root)
-    sinks.write_points(mt.with_family_and_date(points), f"{out}/points", ["family", "date"])
+    sinks.write_points(mt.with_family_and_date(points), f"{out}/points", ["family", "date"], run_id)
     sinks.write_rejects(rejects, f"{out}/point_rejects", run_id)
 
 
-def publish_agent_points(spark: SparkSession, root: str, out: str, run_id: str) -> None:
-    from netlens.sources.messages import topic
+def publish_wide_samples(spark: SparkSession, root: str, out: str, run_id: str) -> None:
+    """Wide host and VM samples of the metric messages, added run by run, and the messages that do not parse."""
+    messages = read_table(spark, root, "telemetry_messages")
+    hosts, host_rejects = mt.parse_metric_messages(topic(messages, "box-metrics"))
+    vms, vm_rejects = mt.parse_metric_messages(topic(messages, "vm-metrics"))
+    for name, samples, rejects in (("host", mt.pivot_host_metrics(hosts, read_table(spark, root, "boxes")), host_rejects),
+                                   ("vm", mt.pivot_vm_metrics(vms), vm_rejects)):
+        sinks.write_stage(samples.withColumn("run_id", F.lit(run_id)), f"{out}/{name}_samples", "run_id")
+        sinks.write_rejects(rejects, f"{out}/{name}_sample_rejects", run_id)
+
 
+def publish_agent_points(spark: SparkSession, root: str, out: str, run_id: str) -> None:
     points, rejects = mt.route_agent_points(topic(read_table(spark, root, "telemetry_messages"), "agent"))
-    sinks.write_points(points, f"{out}/agent_points", ["database", "measurement"])
+    sinks.write_points(points, f"{out}/agent_points", ["database", "measurement"], run_id)
     sinks.write_rejects(rejects, f"{out}/agent_rejects", run_id)
 
 
-def publish_packet_points(spark: SparkSession, root: str, out: str) -> None:
+def publish_packet_points(spark: SparkSession, root: str, out: str, run_id: str = "all") -> None:
     pts = pcap.packets_to_points(spark, root)
-    sinks.write_points(pts.withColumn("date", utc_date(F.col("time"))), f"{out}/packet_points", ["date"])
+    sinks.write_points(pts.withColumn("date", utc_date(F.col("time"))), f"{out}/packet_points", ["date"],
+                       run_id)
 
 
 def publish_packet_buckets(spark: SparkSession, root: str, out: str) -> None:

@@ -100,6 +100,7 @@ JOBS = {
     "hierarchy_status_rollup": topo.hierarchy_status_rollup,
     "vlan_trace": topo.vlan_trace,
     "resource_graph": topo.resource_graph,
+    "resource_graph_nodes": topo.resource_graph_nodes,
     "inventory_views": topo.inventory_views,
     "flow_correlation": ana.flow_correlation,
     "correlate_instances": ana.correlate_instances,

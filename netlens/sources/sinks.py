@@ -57,10 +57,10 @@ def write_documents(df: DataFrame, target: str, key: list[str], day: str | None
     replace_partitions(stored(merged, "documents"), target, "part")
 
 
-def write_points(points: DataFrame, path: str, partition_by: list[str]) -> None:
+def write_points(points: DataFrame, path: str, partition_by: list[str], run_id: str) -> None:
     """Store time-series points by the given columns (e.g. database and date, or measurement family
-    and date).  ``points`` holds all points of its partitions, so a rerun replaces them."""
-    write_stage(points, path, partition_by)
+    and date) and run.  A rerun replaces its own points; those of other runs stay."""
+    write_stage(points.withColumn("run_id", F.lit(run_id)), path, [*partition_by, "run_id"])
 
 
 def replace_current(current: DataFrame, path: str) -> None:

@@ -238,7 +238,7 @@ def test_registry_exact_before_regex(spark):
     ], "line_no int, namespace string, match string, type string")
     names = spark.createDataFrame([("/intel/procfs/processes/kworker.3:0H/ps_count",), ("/intel/unknown",),
                                    ("/intel/procfs/processes/running",)], "namespace string")
-    got = {r.namespace: (r.value_type, r.rule) for r in mt.resolve_types(names, reg).collect()}
+    got = {r.namespace: (r.value_type, r.rule) for r in mt.with_types(names, reg).collect()}
     assert got["/intel/procfs/processes/kworker.3:0H/ps_count"] == ("long", "regex")
     assert got["/intel/procfs/processes/running"] == ("long", "exact")
     assert got["/intel/unknown"] == (None, None)

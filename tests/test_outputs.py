@@ -57,6 +57,7 @@ def test_reruns_leave_the_same_rows(spark):
         po.publish_packet_points(spark, root, out)
         po.publish_packet_buckets(spark, root, out)
         po.publish_decoded_frames(spark, root, out)
+        po.publish_wide_samples(spark, root, out, "r1")
         po.publish_resource_summaries(spark, root, out, AS_OF)
         po.publish_classified(spark, root, out)
         po.publish_host_health(spark, root, out)
@@ -65,7 +66,7 @@ def test_reruns_leave_the_same_rows(spark):
         po.publish_sampled_envelopes(spark, root, out, "parquet")
         counts.append([spark.read.parquet(f"{out}/{t}").count() for t in (
             "event_log", "sampled_flows_by_tenant", "vm_history", "packet_points", "packet_buckets", "decoded_frames",
-            "index/host_summary", "index/latency_summary", "index/flow_sets_known", "hosts_history", "bridges_history",
+            "host_samples", "vm_samples", "index/host_summary", "index/latency_summary", "index/flow_sets_known", "hosts_history", "bridges_history",
             "controller_rules_history", "sampled_envelopes")])
     assert counts[0] == counts[1] and all(counts[0])
     assert {"vlan", "net_plane", "src_host", "capture_file"} <= set(spark.read.parquet(f"{out}/packet_buckets").columns)

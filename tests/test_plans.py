@@ -44,3 +44,21 @@ def test_capture_and_tag_folders(spark):
     with open(f"{tags}/tenant_tags.csv", "w") as f:
         f.write("100,t1,astra,192.168.0.0/24\nx,t2,bad,10.0.0.0/8\n")
     assert [r.tenantname for r in tenant_tags(read_config_folder(spark, tags)).collect()] == ["astra"]
+
+
+def test_windows_of_a_run_are_utc_whatever_the_process_zone():
+    import datetime as dt
+
+    from netlens.plans.window_run import _micros
+
+    seoul = dt.timezone(dt.timedelta(hours=9))
+    same = ["2026-03-02 01:00:00", "2026-03-02T10:00:00+09:00", dt.datetime(2026, 3, 2, 1),
+            dt.datetime(2026, 3, 2, 10, tzinfo=seoul)]
+    assert {_micros(w) for w in same} == {1_772_413_200_000_000}
+
+
+def test_packets_and_lines_stay_where_they_are_read(spark, root):
+    for name in ("tag_app", "capture_file_ingest"):
+        plan = _plan(JOBS[name](spark, root))
+        moved = [x for x in plan.splitlines() if "Exchange hashpartitioning" in x and "protocolid" not in x]
+        assert not moved and "NestedLoop" not in plan, name  # only the application rules are grouped
