@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,30 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLI
             at = stop
 
 
+_made: dict = {}
+_job: list[str] = []
+
+
+def kept_in_worker(make: Callable) -> Callable:
+    """Make a large tool once for each worker process and arguments, and keep it while tasks of one job follow."""
+
+    @wraps(make)
+    def kept(*args):
+        if (make, args) not in _made:
+            _made[make, args] = make(*args)
+        return _made[make, args]
+
+    return kept
+
+
+def begin_task(job: str) -> None:
+    """Say what a task does: workers outlive jobs, and the tools that another job left are let go first."""
+    if _job != [job]:
+        _job[:] = [job]
+        _made.clear()
+        gc.collect()
+
+
 def with_text_columns(docs: DataFrame, make: Callable[[], Callable], fields: str, keep: list[str] | None = None,
                       text: str = "text", also: tuple[str, ...] = (),
                       limit: int = SLICE_BYTES) -> DataFrame:
@@ -44,7 +70,10 @@ def with_text_columns(docs: DataFrame, make: Callable[[], Callable], fields: str
     schema = StructType([*kept, *added])
     arrow = to_arrow_schema(schema)
 
+    job = f"{make.__module__}.{make.__qualname__}"
+
     def run(batches):
+        begin_task(job)
         compute = make()
         for rows in text_slices(batches, text, limit):
             new = compute([t or "" for t in rows.column(text).to_pylist()],

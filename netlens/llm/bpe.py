@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 from array import array
-from functools import lru_cache
 from hashlib import sha256
 
 import ahocorasick
@@ -19,7 +18,7 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from netlens.llm.batches import with_text_columns
+from netlens.llm.batches import kept_in_worker, with_text_columns
 from netlens.llm.encoding import BYTE_CHARS, WordCache, tokenizer_path
 
 #: How byte-level vocabularies split a text before bytes are merged.
@@ -131,7 +130,7 @@ class PrefixBpe:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
+@kept_in_worker
 def prefix_bpe(path: str) -> PrefixBpe:
     """One coder per worker process, kept from task to task."""
     return PrefixBpe(path)

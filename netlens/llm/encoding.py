@@ -7,10 +7,11 @@ import os
 import re
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 
+from netlens.llm.batches import kept_in_worker
+
 #: Words that one worker remembers (about 150 MB).
 WORDS = 700_000
 #: White space that a cut in front of a blank would tear apart.
@@ -133,7 +134,7 @@ class LibraryEncoder:
         return self.encode(texts)
 
 
-@lru_cache(maxsize=2)
+@kept_in_worker
 def library_encoder(path: str) -> LibraryEncoder:
     """One encoder per worker process, kept from task to task."""
     return LibraryEncoder(path)

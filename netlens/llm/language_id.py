@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -19,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netlens.llm.batches import with_text_columns
+from netlens.llm.batches import kept_in_worker, with_text_columns
 from netlens.llm.encoding import tokenizer_path
 from netlens.session import stored
 
@@ -105,7 +104,7 @@ def letters(word: str) -> list[str]:
     return [run[i:i + LETTERS] for run in word.split() for i in range(0, len(run), LETTERS)]
 
 
-@lru_cache(maxsize=2)
+@kept_in_worker
 def pieces_of(path: str) -> Pieces:
     return Pieces(path)
 

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from netlens.llm.batches import text_slices
+from netlens.llm.batches import begin_task, text_slices
 from netlens.llm.encoding import library_encoder, tokenizer_path
 from netlens.session import stored
 
@@ -92,6 +92,7 @@ def encoded_pieces(docs: DataFrame, tokenizer: str, size: int = SIZE, end: int =
     """
 
     def encode(batches):
+        begin_task("packing")
         encoder, part = library_encoder(tokenizer), TaskContext.get().partitionId()
         seen, stop = np.zeros(size + 1, np.int64), np.array([end], "<u4").tobytes()
         for rows in text_slices(batches, "text"):

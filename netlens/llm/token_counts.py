@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Callable
-from functools import lru_cache
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netlens.llm.batches import with_text_columns
+from netlens.llm.batches import kept_in_worker, with_text_columns
 from netlens.llm.encoding import library_encoder, tokenizer_path
 
 CHUNK = 65_536
@@ -23,7 +22,7 @@ OVERLAP = 512
 LIMIT = 512
 
 
-@lru_cache(maxsize=2)
+@kept_in_worker
 def sentence_pieces(path: str):
     from sentencepiece import SentencePieceProcessor
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from netlens.llm.batches import text_slices
+from netlens.llm.batches import begin_task, text_slices
 from netlens.llm.encoding import library_encoder, tokenizer_path
 from netlens.session import scratch_path
 
@@ -122,6 +122,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int = END
     schema = to_arrow_schema(StructType.fromDDL(ROW))
 
     def encode(batches):
+        begin_task("token files")
         encoder, part, first = library_encoder(tokenizer), TaskContext.get().partitionId(), 0
         stop = np.array([end], "<u4").tobytes()
         for rows in text_slices(batches, "text"):
