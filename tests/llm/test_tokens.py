@@ -9,7 +9,7 @@ import pytest
 
 from netlens.llm.bpe import PrefixBpe, encode_documents
 from netlens.llm.encoding import LibraryEncoder, tokenizer_path
-from netlens.llm.token_counts import count_long, count_tokens, token_tools
+from netlens.llm.token_counts import count_long, count_tokens, splice_places, token_tools
 from netlens.llm.token_files import pack_ids, read_token_files, unpack_ids, write_token_files
 from netlens.session import scratch_path
 
@@ -56,6 +56,24 @@ def test_spliced_chunks_count_like_whole_texts(file):
     count, starts = token_tools(tokenizer_path(file))
     texts = made_up_texts(10, 2000, seed=3) + ["a" * 3000, " " * 2000, "ab" * 900 + " x y " + " " * 1500 + "end of"]
     assert [count_long(t, starts, chunk=200, overlap=16) for t in texts] == count(texts)
+    texts += ["".join(random.Random(n).choices("中文字。，été!?'st", k=3000)) for n in range(9)]
+    places = splice_places(tokenizer_path(file))
+    assert [count_long(t, starts, chunk=200, overlap=16, places=places) for t in texts] == count(texts)
+
+
+def test_long_texts_without_blanks_take_work_in_proportion(tokenizer):
+    draw, (count, starts) = random.Random(1), token_tools(tokenizer)
+    seen = []
+
+    def counted(text):
+        seen.append(len(text))
+        return starts(text)
+
+    marked = "".join("".join(draw.choices("中文字語言模型", k=draw.randrange(1, 30))) + "。" for _ in range(70_000))
+    for text, most in ((marked, 1.1), ("ab" * 100_000, 6)):
+        seen.clear()
+        assert count_long(text, counted, places=splice_places(tokenizer)) == count([text])[0]
+        assert sum(seen) <= most * len(text)
 
 
 def test_count_tokens(odd_docs, tokenizer):
