@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
 from collections.abc import Callable, Iterator
 from functools import wraps
@@ -51,6 +52,9 @@ def begin_task(job: str) -> None:
         _job[:] = [job]
         _made.clear()
         gc.collect()
+        pa.default_memory_pool().release_unused()
+        if hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+            libc.malloc_trim(0)  # otherwise the process keeps what it has freed
 
 
 def with_text_columns(docs: DataFrame, make: Callable[[], Callable], fields: str, keep: list[str] | None = None,

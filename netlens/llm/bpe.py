@@ -26,7 +26,7 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: Token pairs whose compatibility a worker remembers before it starts afresh.
 PAIRS = 300_000
 #: Words that a worker remembers, next to the coder's own tables.
-WORDS = 400_000
+WORDS = 250_000
 NEVER = 1 << 60
 OUTPUTS = {"n_tokens": "long", "ids": "array<int>", "ids_sha256": "string",
            "decoded": "string", "decoded_sha256": "string"}
