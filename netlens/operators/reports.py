@@ -117,3 +117,21 @@ def host_outages(health: DataFrame, instances: DataFrame, lookback_seconds: int
     counts = hit.groupBy("boxname", "_run").agg(
         F.count_distinct("uuid").alias("vms"), F.count_distinct("tenantname").alias("tenants"))
     return outages.join(counts, ["boxname", "_run"], "left").drop("_run").fillna(0, ["vms", "tenants"])
+
+
+def inventory_drift(seen: dict[str, list[DataFrame]], registered: dict[str, DataFrame]) -> DataFrame:
+    """Names of each kind that telemetry shows but no inventory lists (unregistered), or the other way round (unseen).
+
+    All tables have the names in their first column.  They are compared without surrounding spaces; null and
+    empty ones are left out.
+    """
+    every = None
+    for tables, known in ((seen, False), ({kind: [table] for kind, table in registered.items()}, True)):
+        for kind, parts in tables.items():
+            for part in parts:
+                names = part.select(F.lit(kind).alias("kind"), F.trim(F.col(part.columns[0]).cast("string")).alias("name"),
+                                    F.lit(known).alias("_known"))
+                every = names if every is None else every.unionByName(names)
+    sides = every.filter("name != ''").groupBy("kind", "name").agg(F.min("_known").alias("_all"), F.max("_known").alias("_any"))
+    return sides.filter(F.col("_all") == F.col("_any")).select(
+        "kind", "name", F.when(F.col("_any"), "unseen").otherwise("unregistered").alias("problem"))

@@ -141,9 +141,15 @@ def traffic_trend(spark: SparkSession, root: str, points: int = 300, after=None)
     return sp.trend(traffic_totals(spark, root), points, 1, after)
 
 
-def threshold_events(spark: SparkSession, root: str) -> DataFrame:
-    """Samples and flow-rate records whose metric exceeds its threshold (strictly)."""
-    limits = cfg.thresholds(read_table(spark, root, "config_files"))
+def _exceeded(values: DataFrame, limits: DataFrame) -> DataFrame:
+    """Values (ts, metric, value, agent, datasource) strictly above the limit of their metric."""
+    limits = limits.select(F.col("metric").alias("_metric"), F.col("limit").alias("threshold"))
+    found = values.join(F.broadcast(limits), values["metric"] == limits["_metric"]).filter(F.col("value") > F.col("threshold"))
+    return found.select("ts", "metric", "threshold", "value", "agent", "datasource")
+
+
+def host_threshold_events(spark: SparkSession, root: str) -> DataFrame:
+    """Host samples with a metric above its threshold, one row per metric."""
     samples = read_table(spark, root, "host_samples")
     numeric = [f.name for f in samples.schema.fields
                if f.dataType.typeName() in ("double", "long", "integer")]
@@ -152,6 +158,11 @@ def threshold_events(spark: SparkSession, root: str) -> DataFrame:
         F.explode(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value"))
                             for c in numeric])).alias("_m"),
     ).select("ts", "agent", "datasource", "_m.metric", "_m.value")
+    return _exceeded(host, cfg.thresholds(read_table(spark, root, "config_files")))
+
+
+def threshold_events(spark: SparkSession, root: str) -> DataFrame:
+    """Samples and flow-rate records whose metric exceeds its threshold (strictly)."""
     recs = flow_rate_records(_messages(spark, root))
     rates = recs.select(
         "ts", "agent", "datasource",
@@ -160,12 +171,8 @@ def threshold_events(spark: SparkSession, root: str) -> DataFrame:
             F.struct(F.lit("frames").alias("metric"), F.col("frames").alias("value")),
         )).alias("_m"),
     ).select("ts", "agent", "datasource", "_m.metric", "_m.value")
-    both = host.unionByName(rates).filter(F.col("value").isNotNull())
-    lim = limits.select(F.col("metric").alias("_metric"), F.col("limit").alias("threshold"))
-    ev = both.join(F.broadcast(lim), both["metric"] == lim["_metric"], "inner").filter(
-        F.col("value") > F.col("threshold")
-    )
-    return ev.select("ts", "metric", "threshold", "value", "agent", "datasource")
+    limits = cfg.thresholds(read_table(spark, root, "config_files"))
+    return host_threshold_events(spark, root).unionByName(_exceeded(rates, limits))
 
 
 def controller_rule_flatten(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,10 @@ JOBS = {
     "collector_silence_report": rep.collector_silence_report,
     "host_outage_impact": rep.host_outage_impact,
     "vm_traffic_accounting": rep.vm_traffic_accounting,
+    "flow_sessions": rep.flow_sessions,
+    "blacklist_reach": rep.blacklist_reach,
+    "incident_timeline": rep.incident_timeline,
+    "inventory_drift_report": rep.inventory_drift_report,
     "stream_blacklist_alerts": stm.stream_blacklist_alerts,
     "data_plane_flow_summary": fc.data_plane_flow_summary,
     "control_plane_flow_summary": fc.control_plane_flow_summary,

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netlens.operators import reports as rp
+from netlens.operators import sessions, spread
+from netlens.operators.metrics import parse_metric_messages
 from netlens.operators.ownership import account_traffic
 from netlens.operators.resources import parse_probe_time
 from netlens.plans.inventory import host_health_update
+from netlens.plans.messages import host_threshold_events, resolve_switches
 from netlens.plans.resources import underlay_latency_summary
 from netlens.sources import config as cfg
+from netlens.sources.messages import topic
 from netlens.sources.tables import read_table
 
 
@@ -55,3 +59,47 @@ def host_outage_impact(spark: SparkSession, root: str, lookback_seconds: int = 3
 def vm_traffic_accounting(spark: SparkSession, root: str) -> DataFrame:
     """Traffic of each VM per hour, by who owned an address when the packet passed."""
     return account_traffic(read_table(spark, root, "data_packets"), read_table(spark, root, "instances"))
+
+
+def flow_sessions(spark: SparkSession, root: str, idle_seconds: int = 300) -> DataFrame:
+    """Whole conversations between VM endpoints: who began them, and what each side sent."""
+    return sessions.flow_sessions(read_table(spark, root, "data_packets"), idle_seconds)
+
+
+def blacklist_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses that an attack from a blacklisted address could have reached, when and through whom."""
+    return spread.blacklist_reach(read_table(spark, root, "data_packets"), cfg.blacklist(read_table(spark, root, "config_files")))
+
+
+def incident_timeline(spark: SparkSession, root: str, gap_seconds: int = 300) -> DataFrame:
+    """Outages, slow paths, silent collectors and exceeded thresholds of each box, merged into incidents."""
+    silences = collector_silence_report(spark, root).filter("silent_from is not null")
+    overloads = host_threshold_events(spark, root).select(F.col("agent").alias("box"), "ts", "metric").distinct()
+    return sessions.incidents({
+        "outages": host_outage_impact(spark, root).withColumnRenamed("boxname", "box"),
+        "degradations": latency_degradation(spark, root).withColumnRenamed("source", "box"),
+        "silences": silences.select(F.col("boxname").alias("box"), F.col("silent_from").alias("start_ts"),
+                                    F.col("silent_to").alias("end_ts")),
+        "overloads": overloads.select("box", F.col("ts").alias("start_ts"), F.col("ts").alias("end_ts")),
+    }, gap_seconds)
+
+
+def inventory_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Boxes, VMs, addresses, VLANs and switches that are seen but not registered, or registered but never seen."""
+
+    def column(table, name):
+        return read_table(spark, root, table).select(name)
+
+    metrics, _ = parse_metric_messages(topic(read_table(spark, root, "telemetry_messages"), "box-metrics"))
+    seen = {
+        "box": [column("data_packets", "measurementboxname"), column("control_packets", "measurementboxname"),
+                column("host_samples", "box"), column("latency_probes", "source"), column("latency_probes", "destination"),
+                metrics.select("entity")],
+        "vm": [column("vm_samples", "vmid")],
+        "address": [column("data_packets", "src_vm_ip"), column("data_packets", "dest_vm_ip")],
+        "vlan": [column("data_packets", "vlan")],
+        "switch": [resolve_switches(spark, root).select("node")],
+    }
+    return rp.inventory_drift(seen, {
+        "box": column("boxes", "boxname"), "vm": column("instances", "name"), "address": column("instances", "data_address"),
+        "vlan": cfg.tenant_tags(read_table(spark, root, "config_files")).select("vlanid"), "switch": column("boxes", "datapath_id")})
