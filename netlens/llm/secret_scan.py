@@ -1,9 +1,10 @@
 """Secrets in texts: strings that a random forest tells from harmless ones.
 
 Candidates are long runs of letters, digits and a few marks with a digit among them, and whole values, of
-any length and characters, that are assigned to a credential word.  Most such strings are no secrets: checksums, identifiers, numbers, parts of paths.  The forest looks at length, character
-transitions, how much of the string dictionary words cover, whether it is part of a path, and the words
-around it.  It learns from labelled findings; without a table of them, from examples of the usual kinds.
+any length and characters, that are assigned to a credential word or follow the user's name in a URL.  Most
+such strings are no secrets: checksums, identifiers, numbers, parts of paths.  The forest looks at length,
+character transitions, how much of the string dictionary words cover, whether it is part of a path, and the
+words around it.  It learns from labelled findings; without a table of them, from examples of the usual kinds.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ CREDENTIAL = re.compile(r"secret|token|passw|pwd|passphrase|api.?key|access.?key
 #: A credential word, = or :, and its value, in quotes or up to a blank.
 VALUE = re.compile(rf"""(?:{CREDENTIAL.pattern})[\w.-]{{0,40}}["'`]?[ \t]{{0,8}}(?::=|=>|[=:])[ \t]{{0,8}}"""
                    r"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|`([^`\n]+)`|["'`]?([^\s"'`]\S*))""", re.I)
+#: The password of a URL that names a user, and what stands before it.
+LOGIN = re.compile(r"://[^\s:/@]{0,100}:([^\s/@]+)@")
+LOGIN_NAME = re.compile(r"://[^\s:/@]*:$")
 HARMLESS = re.compile(r"(?<![a-z])(sha\d*|md5|checksum|digest|commit|revision|hash|uuid|guid|etag|version|build"
                       r"|card|order)(?![a-z])", re.I)
 ASSIGNED = re.compile(r"""[=:]\s*["'`]?$""")
@@ -71,7 +75,7 @@ def features(text: str, start: int, stop: int, words: ahocorasick.Automaton) ->
         sum(a != b for a, b in zip(kinds, kinds[1:])) / size, len(covered) / size,
         found.count("/") + before[-1:].count("/") + after[:1].count("/") + before[-1:].count("."), found.count("-"),
         bool(CREDENTIAL.search(before)), bool(HARMLESS.search(before) or HARMLESS.search(after)),
-        bool(ASSIGNED.search(before)),
+        bool(ASSIGNED.search(before)), after[:1] == "@" and bool(LOGIN_NAME.search(text[max(0, start - 104):start])),
     ]
 
 
@@ -84,18 +88,23 @@ def candidates(text: str) -> list[tuple[int, int]]:
             stop = start + len(m[4].rstrip(".,;:)]}>\"'`")) or stop
         if stop > start:
             values.append((start, stop))
+    if "://" in text:
+        values = [m.span(1) for m in LOGIN.finditer(text)] + values
     if not any(len(w) >= SHORTEST and not w.isalpha() and CANDIDATE.search(w) for w in text.split()):
         return values
     runs = [m.span() for m in CANDIDATE.finditer(text) if any(map(str.isdigit, m[0]))]
     return list(dict.fromkeys(values + runs))
 
 
-def example_findings() -> pd.DataFrame:
-    """(text, secret) examples, made up by rule: random strings in contexts where they are secrets or not."""
-    draw = random.Random(7)
+def example_findings(words: str) -> pd.DataFrame:
+    """(text, secret) examples, made up by rule: random strings in contexts where they are secrets or not.
+
+    Where no credential word stands nearby, hexadecimal strings are identifiers and checksums, not secrets.
+    """
+    draw, known = random.Random(7), sorted(dictionary(words).keys())
     hexes, mixed = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
     secret = ['token = "{}"', "password: {}", "api_key={}", "export SECRET_KEY='{}'", "Authorization: Bearer {}",
-              'client_secret = "{}"', "TOKEN = \"{}\"!!", "aws_secret_access_key = {}", '"private_key": "{}"', "login with {}"]
+              'client_secret = "{}"', "TOKEN = \"{}\"!!", "aws_secret_access_key = {}", '"private_key": "{}"']
     harmless = ["commit {}", "sha256:{}", "md5 checksum {}", "see https://example.org/files/{}", "/var/cache/build/{}",
                 "uuid {}", "etag: {}", "revision = {}", "build id {} of version 2"]
     assigned = ['password = "{}"', "password: {}", "DB_PASSWORD={}", "secret: '{}'", '"passwd": "{}",', "the token: {} and"]
@@ -103,8 +112,19 @@ def example_findings() -> pd.DataFrame:
              "hidden always never number text value field unknown default disabled enabled see below one for each user "
              "get_token() os.environ ${{TOKEN}} <token> {{token}} request.password self.token str int 8 12 3600").split()
     syllables, marks = "tro ub dor hun ter mon key dra gon sun lit bra vek zim pol qua rix".split(), "&!@$%#?*^"
+    login = ["postgres://{}:{}@db:5432/main", "https://{}:{}@example.org/path", "amqp://{}:{}@queue", "url = 'mysql://{}:{}@127.0.0.1/x'"]
     rows = []
     for _ in range(60):
+        for context in login:
+            user, word = draw.choice(known), draw.choice(["password", "pass", "secret", "xxxx", "****", "$PASSWORD", "<password>", "5432"])
+            strong = "".join(draw.choices(mixed + "&!$%*", k=draw.randrange(8, 24))) + str(draw.randrange(10))
+            rows += [(context.format(user, strong), True), (context.format(user, word), False)]
+        for _ in range(4):
+            one, other, digits = draw.choice(known), draw.choice(known), "".join(draw.choices(hexes, k=draw.choice([32, 40, 64])))
+            parted = "-".join((digits[:8], digits[8:12], digits[12:16], digits[16:20], digits[20:32]))
+            rows += [(f"{one} {digits} {other}", False), (f"{one} {parted} {other}", False),
+                     (f"password: {one}{draw.choice(["'s", "'t", "?", "!", "...", "-" + other, "/" + other, ""])} {other}", False), (f"{one} token: {other.capitalize()}, {one}", False)]
+        rows.append((f"{one} with {''.join(draw.choices(mixed, k=draw.choice([20, 32, 40])))}", True))
         for context in assigned:
             word = "".join(draw.choices(syllables, k=draw.choice([2, 3]))).capitalize()
             chosen = draw.choice([
@@ -172,7 +192,7 @@ def find_secrets(docs: DataFrame, words: str, labelled: DataFrame | None = None,
     placeholder for each secret (null stays null).
     """
     if labelled is None:
-        examples = example_findings()
+        examples = example_findings(words)
     else:
         examples = labelled.select("text", "secret").dropna().orderBy(F.xxhash64("text"), "text").limit(LEARNED).toPandas()
     forest = learn_forest(examples, words)
