@@ -34,7 +34,7 @@ def latency_degradation(latency: DataFrame, multiple: float = 2) -> DataFrame:
     medians = rows.groupBy(*pair, "_day").agg((F.percentile("_cents", F.lit(0.5)) * 2).cast("long").alias("_twice"))
     high = rows.join(medians, [*pair, "_day"]).filter(
         (F.col("_cents") * 2).cast("decimal(20,0)") > F.col("_twice").cast("decimal(20,0)") * F.lit(Decimal(str(multiple))))
-    place = F.row_number().over(Window.partitionBy(*pair).orderBy("window_start"))
+    place = F.row_number().over(Window.partitionBy(*pair).orderBy("window_start")).cast("long")
     run = F.unix_micros("window_start") - place * F.lit(FIVE_MINUTES_US)
     return high.withColumn("_run", run).groupBy(*pair, "_run").agg(
         F.min("window_start").alias("start_ts"), F.max("window_end").alias("end_ts"), F.count(F.lit(1)).alias("windows"),

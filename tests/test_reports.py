@@ -39,6 +39,13 @@ def test_latency_runs(spark):
     assert found == [("a", "b", at(20), at(40), 3, 5.0, at(25)), ("a", "b", at(40), at(50), 1, 3.0, at(40))]
 
 
+def test_latency_runs_of_any_length(spark):
+    values = [1.0] * 31 + [9.0] * 30
+    latency = spark.createDataFrame([(at(5 * i), at(5 * i + 10), "a", "b", v) for i, v in enumerate(values)],
+                                    "window_start timestamp, window_end timestamp, source string, destination string, latency double")
+    assert rows(rp.latency_degradation(latency), "start_ts") == [("a", "b", at(155), at(310), 30, 9.0, at(155))]
+
+
 def test_capture_loss_spreads_counters(spark, root):
     packets = spark.createDataFrame([(US, "a", 30), (US, "a", 30), (US + 1, "a", 20), (US, "c", 5)],
                                     "collectiontime long, measurementboxname string, databytes int")
