@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 import pytest
@@ -89,6 +90,18 @@ def test_each_problem_lies_in_one_incident(spark, root):
     assert tuple(found) == (jobs.host_outage_impact(spark, root).count(), jobs.latency_degradation(spark, root).count(), silences)
 
 
+def test_incident_of_a_long_slow_path(spark, root, tmp_path):
+    for table in os.listdir(root):
+        if table != "latency_probes.parquet":
+            os.symlink(f"{root}/{table}", tmp_path / table)
+    # Made-up probes: four quiet hours, then three slow ones.
+    probes = [(f"{at(5 * i):%Y/%m/%d %H:%M:%S}", "slow-box", "other-box", 9.0 if i >= 48 else 1.0) for i in range(84)]
+    spark.createDataFrame(probes, "probe_time string, source string, destination string, latency double").write.parquet(
+        str(tmp_path / "latency_probes.parquet"))
+    found = jobs.incident_timeline(spark, str(tmp_path)).filter("box = 'slow-box'").drop("box").collect()
+    assert [tuple(r) for r in found] == [(at(235), at(425), 0, 1, 0, 0)]
+
+
 def test_drift(spark):
     def names(*values):
         return spark.createDataFrame([(v,) for v in values], "n string")
