@@ -62,3 +62,8 @@ def test_packets_and_lines_stay_where_they_are_read(spark, root):
         plan = _plan(JOBS[name](spark, root))
         moved = [x for x in plan.splitlines() if "Exchange hashpartitioning" in x and "protocolid" not in x]
         assert not moved and "NestedLoop" not in plan, name  # only the application rules are grouped
+
+
+def test_gaps_need_one_scan_and_one_shuffle(spark, root):
+    plan = _plan(JOBS["inter_arrival"](spark, root))
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("FileScan") == 1
