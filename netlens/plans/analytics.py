@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,11 +41,16 @@ def correlate_host_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_peers(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct destination addresses per source VM address and hour
-    (HyperLogLog++, mergeable partial sketches; relative error ``rsd``)."""
-    p = read_table(spark, root, "data_packets")
-    return p.groupBy(hour_of_micros("collectiontime").alias("hour"), "src_vm_ip").agg(
-        F.approx_count_distinct("dest_vm_ip", rsd).alias("peers")
-    )
+    (HyperLogLog, mergeable partial sketches; relative error ``rsd``).
+
+    A sketch grows with the addresses it has seen, and repeated pairs are dropped first, so many quiet
+    sources cost little memory.  Addresses enter as hashes: a sketch ignores empty text.
+    """
+    pairs = read_table(spark, root, "data_packets").select(
+        hour_of_micros("collectiontime").alias("hour"), "src_vm_ip", "dest_vm_ip").distinct()
+    peer = F.when(F.col("dest_vm_ip").isNotNull(), F.xxhash64("dest_vm_ip"))
+    registers = math.ceil(2 * math.log2(1.04 / rsd))
+    return pairs.groupBy("hour", "src_vm_ip").agg(F.hll_sketch_estimate(F.hll_sketch_agg(peer, registers)).alias("peers"))
 
 
 def approx_latency_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:

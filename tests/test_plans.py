@@ -67,3 +67,8 @@ def test_packets_and_lines_stay_where_they_are_read(spark, root):
 def test_gaps_need_one_scan_and_one_shuffle(spark, root):
     plan = _plan(JOBS["inter_arrival"](spark, root))
     assert plan.count("Exchange hashpartitioning") == 1 and plan.count("FileScan") == 1
+
+
+def test_quiet_sources_need_no_full_registers(spark, root):
+    plan = _plan(JOBS["approx_distinct_peers"](spark, root))
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
