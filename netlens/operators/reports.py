@@ -46,10 +46,14 @@ def capture_loss(packets: DataFrame, samples: DataFrame) -> DataFrame:
     """Captured data-plane bytes against the growth of the data interface's counters, per box and five minutes.
 
     A counter's growth between two samples is spread evenly over the time between them; after a fall the
-    counter restarted at zero.
+    counter restarted at zero.  Copies of a packet are told by box, time, bytes and 96 bits of hashes over the
+    whole row and its nulls, which take a fraction of the row's memory.
     """
     window = bucket_start_us("collectiontime", FIVE_MINUTES_US).alias("_w")
-    captured = packets.distinct().groupBy(window, F.col("measurementboxname").alias("box")).agg(
+    whole = [*packets.columns, *(F.col(c).isNull() for c in packets.columns)]
+    single = packets.select("measurementboxname", "collectiontime", "databytes", F.xxhash64(*whole).alias("_h1"),
+                            F.hash(*whole).alias("_h2")).distinct()
+    captured = single.groupBy(window, F.col("measurementboxname").alias("box")).agg(
         F.sum("databytes").alias("captured_bytes"))
     values = F.explode(F.create_map(F.lit("sent"), F.col("data_bytes_sent"), F.lit("recv"), F.col("data_bytes_recv")))
     counters = samples.select("box", F.unix_micros("ts").alias("_to"), values.alias("_counter", "_value")).filter(

@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from netlens.plans.registry import JOBS
+from netlens.plans.reports import capture_loss_report
 from netlens.sources.captures import read_capture_files, read_config_folder
 from netlens.sources.config import tenant_tags
 from netlens.sources.tables import read_table
@@ -72,3 +73,8 @@ def test_gaps_need_one_scan_and_one_shuffle(spark, root):
 def test_quiet_sources_need_no_full_registers(spark, root):
     plan = _plan(JOBS["approx_distinct_peers"](spark, root))
     assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
+
+
+def test_copies_of_packets_are_found_by_narrow_rows(spark, root):
+    moved = [x for x in _plan(capture_loss_report(spark, root)).splitlines() if "Exchange hashpartitioning" in x]
+    assert moved and not any("tcp_window_size" in x for x in moved)
