@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from netlens.functions.columns import FIVE_MINUTES_US, bucket_start_us
-from netlens.streaming.runs import StreamOutput, read_or_empty, replace_partitions, start_stream
+from netlens.streaming.runs import StreamOutput, gathered, read_or_empty, replace_partitions, start_stream
 
 MINUTE_US = 60_000_000
 
@@ -61,7 +61,7 @@ class WindowStream:
             *(f"{folder}/bucket_us={b}" for b in needed)).select(self.schema.names)
         start = F.unix_micros("window_start")
         results = self.summarize(rows).withColumn("window_us", start).filter(F.col("window_us").isin(sorted(windows)))
-        replace_partitions(results, self.out.result, "window_us")
+        replace_partitions(gathered(results, "window_us"), self.out.result, "window_us")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         newest, buckets = self._state(batch_id)
@@ -73,7 +73,7 @@ class WindowStream:
         late_rows = self.spark.createDataFrame(late, "window_us long, rows long, batch_id long")
         replace_partitions(late_rows, self.out.side("late"), "batch_id")
         staged = rows.filter(F.col("bucket_us") + self.width > closed).withColumn("batch_id", F.lit(batch_id))
-        replace_partitions(staged.drop("event_us"), self.out.side("staged"), "bucket_us", "batch_id")
+        replace_partitions(gathered(staged.drop("event_us"), "bucket_us"), self.out.side("staged"), "bucket_us", "batch_id")
 
         buckets |= {r.bucket_us for r in found if r.bucket_us + self.width > closed}
         newest = max([r.newest for r in found] + [newest] * (newest is not None), default=None)

@@ -78,3 +78,17 @@ def test_quiet_sources_need_no_full_registers(spark, root):
 def test_copies_of_packets_are_found_by_narrow_rows(spark, root):
     moved = [x for x in _plan(capture_loss_report(spark, root)).splitlines() if "Exchange hashpartitioning" in x]
     assert moved and not any("tcp_window_size" in x for x in moved)
+
+
+def test_a_bucket_of_a_stream_has_few_files(spark):
+    from netlens.streaming.runs import StreamOutput
+    from netlens.streaming.windows import WindowStream
+
+    out = StreamOutput(tempfile.mkdtemp(prefix="run-stream-", dir="/tmp"))
+    rows = spark.range(0, 4000, 1, 16).select((F.col("id") % 5 * 300_000_000).alias("t"), F.col("id").alias("n"))
+    job = WindowStream(spark, out, rows.schema, F.col("t"), lambda found: found.select(F.timestamp_micros("t").alias("window_start"), "n"))
+    job.process(rows, 0)
+    job.drain()
+    for folder in (out.side("staged"), out.result):
+        assert sum(f.endswith(".parquet") for _, _, names in os.walk(folder) for f in names) == 5
+    assert spark.read.parquet(out.result).count() == 4000
