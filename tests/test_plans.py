@@ -92,3 +92,13 @@ def test_a_bucket_of_a_stream_has_few_files(spark):
     for folder in (out.side("staged"), out.result):
         assert sum(f.endswith(".parquet") for _, _, names in os.walk(folder) for f in names) == 5
     assert spark.read.parquet(out.result).count() == 4000
+
+
+def test_a_stage_has_few_files_for_a_window(spark):
+    from netlens.plans.window_run import write_stage
+
+    folder = tempfile.mkdtemp(prefix="run-stage-", dir="/tmp")
+    rows = spark.range(0, 4000, 1, 16).select("id", F.timestamp_seconds(F.col("id") % 5 * 300).alias("run_window"))
+    write_stage(rows, folder, "stage")
+    files = [len([f for f in names if f.endswith(".parquet")]) for _, _, names in os.walk(f"{folder}/stage")]
+    assert sum(files) == 5 and spark.read.parquet(f"{folder}/stage").count() == 4000
