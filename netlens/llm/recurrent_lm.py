@@ -26,8 +26,8 @@ STATE, CLASSES, PER_CLASS = 32, 64, 64
 #: Words whose counts every worker has at hand; those of rarer ones are joined.
 FREQUENT = 100_000
 WINDOW, BATCH = 32, 128
-#: Steps whose words are scored together, and bytes of text whose documents run side by side.
-SCORED_STEPS, SIDE_BY_SIDE = 32, 32 << 20
+#: Steps and documents whose words are scored together, and bytes of text whose documents are sorted by length.
+SCORED_STEPS, SCORED_TOGETHER, SIDE_BY_SIDE = 32, 1024, 32 << 20
 #: Each round learns from another part of the training documents; together they learn from all.
 ROUNDS = 4
 RATE = 0.01
@@ -43,12 +43,21 @@ def tokens_of(text: str) -> list[bytes]:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    x = np.exp(-x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def _softmax(x: np.ndarray, chosen: np.ndarray, errors: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of the ``chosen`` column of each row; ``x`` becomes the errors of all columns if asked for."""
+    rows = np.arange(len(x))
+    x -= x.max(1, keepdims=True)
+    own = x[rows, chosen]
+    sums = np.exp(x, out=x).sum(1)
+    if errors:
+        x /= sums[:, None]
+        x[rows, chosen] -= 1
+    return own - np.log(sums), x
 
 
 class GatedNetwork:
@@ -84,86 +93,124 @@ class GatedNetwork:
 
     def log_probabilities(self, states: np.ndarray, tokens: np.ndarray, gradient: dict | None = None):
         """Log-probability of each token after its state; with ``gradient``, also fills it and returns the states' part."""
-        w, classes, places = self.weights, *np.divmod(tokens, PER_CLASS)
-        rows = np.arange(len(tokens))
-        by_class = _log_softmax(states @ w["class"] + w["class_bias"])
-        logs = by_class[rows, classes]
-        if gradient is not None:
-            error = np.exp(by_class)
-            error[rows, classes] -= 1
-            gradient["class"], gradient["class_bias"] = states.T @ error, error.sum(0)
-            back = error @ w["class"].T
-        order = np.argsort(classes, kind="stable")
-        cuts = np.searchsorted(classes[order], np.arange(CLASSES + 1))
-        for c in np.flatnonzero(np.diff(cuts)):
-            at = order[cuts[c]:cuts[c + 1]]
-            inside = _log_softmax(states[at] @ w["word"][c] + w["word_bias"][c])
-            logs[at] += inside[np.arange(len(at)), places[at]]
-            if gradient is not None:
-                error = np.exp(inside)
-                error[np.arange(len(at)), places[at]] -= 1
-                gradient["word"][c], gradient["word_bias"][c] = states[at].T @ error, error.sum(0)
-                back[at] += error @ w["word"][c].T
-        return logs if gradient is None else (logs, back)
-
-    def windows(self, documents: list[np.ndarray], size: int = WINDOW, remember: bool = True):
-        """Documents side by side, longest first, in windows: (documents' order, steps of (state, tokens, memory))."""
+        w, order = self.weights, np.argsort(tokens // PER_CLASS, kind="stable")
+        states, (classes, places) = states[order], np.divmod(tokens[order], PER_CLASS)
+        learns = gradient is not None
+        by_class, error = _softmax(states @ w["class"] + w["class_bias"], classes, learns)
+        inside = np.empty((len(tokens), PER_CLASS), np.result_type(states, w["word"]))
+        cuts = np.searchsorted(classes, np.arange(CLASSES + 1))
+        parts = [(c, slice(cuts[c], cuts[c + 1])) for c in np.flatnonzero(np.diff(cuts))]
+        for c, part in parts:
+            np.matmul(states[part], w["word"][c], out=inside[part])
+        inside += w["word_bias"][classes]
+        by_word, inner = _softmax(inside, places, learns)
+        logs = np.empty_like(by_word)
+        logs[order] = by_class + by_word
+        if not learns:
+            return logs
+        gradient["class"], gradient["class_bias"] = states.T @ error, error.sum(0)
+        found = np.empty_like(states, inner.dtype)
+        for c, part in parts:
+            np.matmul(states[part].T, inner[part], out=gradient["word"][c])
+            gradient["word_bias"][c] = inner[part].sum(0)
+            np.matmul(inner[part], w["word"][c].T, out=found[part])
+        found += error @ w["class"].T
+        back = np.empty_like(found)
+        back[order] = found
+        return logs, back
+
+    def windows(self, documents: list[np.ndarray], size: int = WINDOW, remember: bool = True,
+                begins: list[np.ndarray] | None = None):
+        """Documents side by side, longest first, in windows: (documents' order, steps of (state, tokens, memory)).
+
+        Each may be a row of several documents; ``begins`` then says which tokens start from an empty state.
+        """
         order = np.argsort([-len(d) for d in documents], kind="stable")
         lengths = np.array([len(documents[i]) for i in order])
-        flat, begins = np.concatenate([documents[i] for i in order]), np.cumsum(lengths) - lengths
+        flat, starts = np.concatenate([documents[i] for i in order]), np.cumsum(lengths) - lengths
+        carried = None if begins is None else ~np.concatenate([begins[i] for i in order])[:, None]
         state = np.zeros((len(order), STATE), np.float32)
         for first in range(0, lengths[0], size):
             steps = []
             for t in range(first, min(first + size, lengths[0])):
                 live = int(np.searchsorted(-lengths, -t, side="left"))
-                tokens = flat[begins[:live] + t]
-                before = state[:live]
+                at = starts[:live] + t
+                tokens, before = flat[at], state[:live]
+                if carried is not None:
+                    before = before * carried[at]
                 state, memory = self.step(before, tokens)
                 steps.append((before, tokens, memory if remember else None))
             yield order, steps
 
     def score(self, documents: list[np.ndarray]) -> np.ndarray:
         """Natural log-likelihood of each document; the state is carried through its whole length."""
-        sums = np.zeros(len(documents))
-        for order, steps in self.windows(documents, SCORED_STEPS, remember=False):
-            logs = self.log_probabilities(np.concatenate([s for s, _, _ in steps]), np.concatenate([t for _, t, _ in steps]))
-            which = np.concatenate([order[:len(t)] for _, t, _ in steps])
-            sums += np.bincount(which, logs, len(documents))
+        sums, by_length = np.zeros(len(documents)), np.argsort([len(d) for d in documents], kind="stable")
+        for first in range(0, len(documents), SCORED_TOGETHER):
+            group = by_length[first:first + SCORED_TOGETHER]
+            for order, steps in self.windows([documents[i] for i in group], SCORED_STEPS, remember=False):
+                logs = self.log_probabilities(np.concatenate([s for s, _, _ in steps]), np.concatenate([t for _, t, _ in steps]))
+                which = np.concatenate([order[:len(t)] for _, t, _ in steps])
+                sums[group] += np.bincount(which, logs, len(group))
         return sums
 
     def gradient(self, steps: list) -> dict[str, np.ndarray]:
         """Gradient of the mean loss of a window; nothing flows back beyond its start."""
         w = self.weights
         found = {k: np.zeros_like(v) for k, v in w.items()}
-        sizes = [len(t) for _, t, _ in steps]
-        _, back = self.log_probabilities(np.concatenate([s for s, _, _ in steps]),
-                                         np.concatenate([t for _, t, _ in steps]), found)
-        parts = np.split(back, np.cumsum(sizes)[:-1])
-        later, given = np.zeros((0, STATE), np.float32), []
-        for (_, _, (state, keep, reset, inner, new)), out in zip(reversed(steps), reversed(parts), strict=True):
-            coming = np.zeros_like(state)
-            coming[:len(later)] = later
-            d_new = coming * (1 - keep) * (1 - new * new)
-            d_gates = np.concatenate([coming * (state - new) * keep * (1 - keep), d_new * inner * reset * (1 - reset)], 1)
-            d_kept = np.concatenate([d_gates, d_new * reset], 1)
-            found["state"] += state.T @ d_kept
-            given.append(np.concatenate([d_gates, d_new], 1))
-            later = coming * keep + d_kept @ w["state"].T + out
-        np.add.at(found["input"], np.concatenate([t for _, t, _ in reversed(steps)]), np.concatenate(given))
-        return {k: v / sum(sizes) for k, v in found.items()}
+        states, tokens = (np.concatenate([s[i] for s in steps]) for i in (0, 1))
+        _, back = self.log_probabilities(states, tokens, found)
+        state, keep, reset, inner, new = (np.concatenate([s[2][i] for s in steps]) for i in range(5))
+        given = (1 - keep) * (1 - new * new)
+        # slopes of all steps at once; the loop multiplies them by what comes back from later steps
+        kept = np.stack([(state - new) * keep * (1 - keep), given * inner * reset * (1 - reset), given * reset], 1)
+        alive = state.any(1, keepdims=True)  # an empty state begins a document: nothing lies before it
+        back *= alive
+        keep *= alive
+        later, end, recurrent = back[:0], len(tokens), np.ascontiguousarray(w["state"].T)
+        for now, _, _ in reversed(steps):
+            at = slice(end - len(now), end)
+            if len(later) < len(now):
+                later = np.concatenate([later, np.zeros((len(now) - len(later), STATE), back.dtype)])
+            kept[at] *= later[:, None]
+            given[at] *= later
+            later = later * keep[at] + kept[at].reshape(-1, 3 * STATE) @ recurrent * alive[at] + back[at]
+            end = at.start
+        given, kept = np.concatenate([kept[:, 0], kept[:, 1], given], 1), kept.reshape(-1, 3 * STATE)
+        found["state"] = states.T @ kept
+        order = np.argsort(tokens, kind="stable")
+        words, first = np.unique(tokens[order], return_index=True)
+        found["input"][words] = np.add.reduceat(given[order], first)
+        for v in found.values():
+            v /= len(tokens)
+        return found
 
     def learn(self, documents: list[np.ndarray], memory: dict) -> None:
-        """One pass over ``documents`` in batches of similar length; ``memory`` keeps the step sizes (Adam)."""
-        documents = sorted(documents, key=len)
-        groups = [documents[i:i + BATCH] for i in range(0, len(documents), BATCH)]
-        for i in np.random.default_rng(len(groups)).permutation(len(groups)):
-            for _, steps in self.windows(groups[i]):
-                memory["n"] = n = memory.get("n", 0) + 1
-                for k, g in self.gradient(steps).items():
-                    mean, square = memory.setdefault(k, (np.zeros_like(g), np.zeros_like(g)))
-                    mean += 0.1 * (g - mean)
-                    square += 0.01 * (g * g - square)
-                    self.weights[k] -= RATE * (mean / (1 - 0.9 ** n)) / (np.sqrt(square / (1 - 0.99 ** n)) + 1e-6)
+        """One pass over ``documents``; ``memory`` keeps the step sizes (Adam).
+
+        They are laid end to end and cut into BATCH rows of one length, so that every window is full.  The input
+        weights of a word change only in windows that hold it.
+        """
+        flat = np.concatenate(documents)
+        begins = np.zeros(len(flat), bool)
+        begins[np.cumsum([0, *map(len, documents[:-1])])] = True
+        rows, begins = (np.array_split(x, min(BATCH, len(flat))) for x in (flat, begins))
+        for _, steps in self.windows(rows, begins=begins):
+            memory["n"] = n = memory.get("n", 0) + 1
+            seen = np.unique(np.concatenate([t for _, t, _ in steps]))
+            for k, g in self.gradient(steps).items():
+                mean, square = memory.setdefault(k, (np.zeros_like(g), np.zeros_like(g)))
+                at = seen if k == "input" else slice(None)
+                g = g[at]
+                m, q = mean[at], square[at]
+                m += 0.1 * (g - m)
+                g *= g
+                q += 0.01 * (g - q)
+                mean[at], square[at] = m, q
+                np.sqrt(q, out=g)
+                g += 1e-6 * (scale := np.sqrt(1 - 0.99 ** n))
+                np.divide(m, g, out=g)
+                g *= RATE * scale / (1 - 0.9 ** n)
+                self.weights[k][at] -= g
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:

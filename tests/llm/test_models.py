@@ -65,6 +65,23 @@ def test_gradient_matches_differences():
         assert math.isclose(gradient[at], (losses[0] - losses[1]) / 2e-5, rel_tol=1e-3)
 
 
+def test_documents_in_one_row_do_not_touch_each_other():
+    draw, network = np.random.default_rng(0), GatedNetwork.start(np.arange(1000)[::-1])
+    docs = [draw.integers(0, 1024, n) for n in (9, 7, 5, 3)]
+    begins = [np.arange(16) % 9 == 0, np.arange(8) % 5 == 0]
+    ((_, alone),) = network.windows(docs)
+    ((_, joined),) = network.windows([np.concatenate(docs[:2]), np.concatenate(docs[2:])], begins=begins)
+    found, expected = network.gradient(joined), network.gradient(alone)
+    assert all(np.allclose(found[k], expected[k], atol=1e-6) for k in expected)
+
+
+def test_windows_are_full_beside_a_long_document():
+    draw, network, memory = np.random.default_rng(0), GatedNetwork.start(np.arange(1000)[::-1]), {}
+    docs = [draw.integers(0, 1024, n) for n in (3000, *[50] * 200)]
+    network.learn(docs, memory)
+    assert memory["n"] == math.ceil(math.ceil(13_000 / recurrent_lm.BATCH) / recurrent_lm.WINDOW)
+
+
 def test_probabilities_add_up_to_one():
     network, size = GatedNetwork.start(np.arange(100)), recurrent_lm.CLASSES * recurrent_lm.PER_CLASS
     states = np.repeat(np.random.default_rng(0).standard_normal((1, recurrent_lm.STATE)).astype(np.float32), size, 0)
