@@ -2,9 +2,10 @@
 
 A modified Kneser-Ney model per language is counted by Spark over all documents that look like prose.
 Its n-grams are four characters, packed into 60 bits: Latin letters without accents, and the own letters
-of every other script.  It is kept as sorted arrays of packed n-grams with their log-probabilities; a
-language with more than LARGEST n-grams keeps the most frequent ones, which limits the model's size.  A document is rejected if its perplexity lies outside a band around its
-language's median: above it stand symbols, shouting and noise, below it repeated text.
+of every other script.  It is kept as sorted arrays of packed n-grams with their log-probabilities; where a
+language has more than LARGEST n-grams, its counts stay in Spark and are joined with the n-grams of the texts, which
+gives the same probabilities.  A document is rejected if its perplexity lies outside a band around its language's
+median: above it stand symbols, shouting and noise, below it repeated text.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ ORDER = 4
 BITS = 15
 #: Code points with letters end here; symbols from OWN on are letters and marks of other scripts.
 CODES, OWN = 0x33480, 64
-#: N-grams of a language's model at most, and those that a task counts before it passes their numbers on.
+#: N-grams of a model that workers hold at most, and those that a task counts before it passes their numbers on.
 LARGEST, COUNTED = 2_000_000, 2_000_000
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\r\x0b\x0c"
@@ -70,13 +71,24 @@ def alphabet() -> np.ndarray:
 
 
 def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The packed n-gram that ends at each character of all texts, and where each text starts."""
+    """The packed n-gram that ends at each character of all texts, and where each text starts.
+
+    Only blanks lie before a text, whatever text comes before it.
+    """
     joined = np.frombuffer(("\n".join(texts) + "\n").encode("utf-32-le", "surrogatepass"), "<u4")
     symbols = alphabet()[np.minimum(joined, CODES)].astype(np.int64)
     packed = symbols.copy()
     for back in range(1, ORDER):
         packed[back:] |= symbols[:-back] << BITS * back
-    return packed, np.cumsum([0, *(len(t) + 1 for t in texts[:-1])]) if texts else np.zeros(0, int)
+    starts = np.cumsum([0, *(len(t) + 1 for t in texts[:-1])]) if texts else np.zeros(0, int)
+    for place in range(ORDER - 1):
+        packed[starts[starts + place < len(packed)] + place] &= (1 << BITS * (place + 1)) - 1
+    return packed, starts
+
+
+def numbers_of_ngrams(text: str) -> list[dict]:
+    found, times = np.unique(ngrams([text])[0], return_counts=True)
+    return [{"ngram": g, "times": n} for g, n in zip(found.tolist(), times.tolist(), strict=True)]
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -178,23 +190,66 @@ class KneserNey:
         return result
 
 
-def fit_models(docs: DataFrame) -> dict[str, KneserNey]:
-    """A model for each language of ``docs``, of its LARGEST most frequent n-grams at most."""
+def fit_models(docs: DataFrame) -> tuple[dict[str, KneserNey], dict[str, DataFrame]]:
+    """A model for each language of ``docs``, and the counts of each language with more than LARGEST n-grams."""
     counts = stored(ngram_counts(docs), "ngram-counts")
-    sizes = counts.groupBy("lang", "n").agg(F.count(F.lit(1)).alias("grams")).toPandas().sort_values("n", ascending=False)
-    above = sizes[sizes.groupby("lang")["grams"].cumsum() > LARGEST].groupby("lang")["n"].max()
-    for lang, n in above.items():
-        counts = counts.filter((F.col("lang") != lang) | (F.col("n") > int(n)))
-    table = counts.toPandas().sort_values(["lang", "ngram"])
-    return {lang: KneserNey(rows["ngram"].to_numpy(), rows["n"].to_numpy()) for lang, rows in table.groupby("lang")}
-
-
-def measure(docs: DataFrame, models: dict[str, KneserNey], keep: list[str] | None = None) -> DataFrame:
+    sizes = {r["lang"]: r["count"] for r in counts.groupBy("lang").count().collect()}
+    large = {lang: counts.filter(F.col("lang") == lang) for lang, size in sizes.items() if size > LARGEST}
+    table = counts.filter(~F.col("lang").isin([*large])).toPandas().sort_values(["lang", "ngram"])
+    return {lang: KneserNey(rows["ngram"].to_numpy(), rows["n"].to_numpy()) for lang, rows in table.groupby("lang")}, large
+
+
+def joined_probabilities(counts: DataFrame, asked: DataFrame) -> DataFrame:
+    """``asked`` (ngram, distinct) with ``probability``, as KneserNey has it for one language's ``counts`` (ngram, n)."""
+    levels = [counts.select("ngram", "n")]
+    for order in range(ORDER - 1, 0, -1):
+        shorter = F.col("ngram").bitwiseAND(F.lit((1 << BITS * order) - 1)).alias("ngram")
+        levels.append(stored(levels[-1].groupBy(shorter).agg(F.count(F.lit(1)).alias("n")), "shorter-ngrams"))
+    below = None
+    for order, level in enumerate(reversed(levels), 1):
+        tally = [max(1, n) for n in level.agg(*[F.count_if(F.col("n") == i) for i in range(1, 5)]).first()]
+        share = tally[0] / (tally[0] + 2 * tally[1])
+        less = [float(min(i, max(0.1, i - (i + 1) * share * tally[i] / tally[i - 1]))) for i in (1, 2, 3)]
+        level = level.withColumn("_cut", F.when(F.col("n") == 1, less[0]).when(F.col("n") == 2, less[1]).otherwise(less[2]))
+        context = F.shiftright("ngram", BITS).alias("_context")
+        contexts = level.groupBy(context).agg(F.sum("n").alias("_total"), F.sum("_cut").alias("_freed"))
+        shorter = F.col("ngram").bitwiseAND(F.lit((1 << BITS * order) - 1)).alias("ngram")
+        found = asked.select(shorter).distinct().join(level, "ngram", "left").withColumn("_context", context).join(
+            contexts, "_context", "left")
+        lower = F.lit(1 / (1 << BITS))
+        if below is not None:
+            found = found.withColumn("_shorter", F.col("ngram").bitwiseAND(F.lit((1 << BITS * (order - 1)) - 1))).join(
+                below.select(F.col("ngram").alias("_shorter"), F.col("probability").alias("_lower")), "_shorter")
+            lower = F.col("_lower")
+        below = stored(found.select("ngram", (
+            F.coalesce((F.col("n") - F.col("_cut")) / F.col("_total"), F.lit(0.0)) +
+            F.coalesce(F.col("_freed") / F.col("_total"), F.lit(1.0)) * lower).alias("probability")), "ngram-probabilities")
+    return below
+
+
+def with_large_models(measured: DataFrame, large: dict[str, DataFrame], known: list[str]) -> DataFrame:
+    """``measured`` with the means of ``large`` models in ``log10_prob``; its n-grams of each text are dropped."""
+    texts = stored(measured.withColumn("_row", F.monotonically_increasing_id()), "ngrams-of-texts")
+    means = None
+    for lang, counts in large.items():
+        own = F.col("lang").isNull() | (F.col("lang") == lang) | ~F.col("lang").isin([*known, *large])
+        held = texts.filter(own).select("_row", F.explode("_ngrams").alias("_g")).select("_row", "_g.*")
+        mean = held.join(joined_probabilities(counts, held.select("ngram").distinct()), "ngram").groupBy("_row").agg(
+            (F.sum(F.col("times") * F.log10("probability")) / F.sum("times")).alias("_mean"))
+        means = mean if means is None else means.unionByName(mean)
+    best = means.groupBy("_row").agg(F.max("_mean").alias("_mean"))
+    held_by_workers = F.when(~F.isnan("log10_prob"), F.col("log10_prob"))  # NaN: none of their models is for the text
+    return texts.join(best, "_row", "left").withColumn("log10_prob", F.greatest(held_by_workers, "_mean")).drop(
+        "_row", "_mean", "_ngrams")
+
+
+def measure(docs: DataFrame, models: dict[str, KneserNey], large: dict[str, DataFrame], keep: list[str]) -> DataFrame:
     """``docs`` with the counts of the base rules and ``log10_prob``, the mean of a character.
 
-    A text whose language is null or has no model gets the best mean that any model gives.
+    A text whose language is null or has no model gets the best mean that any model gives.  ``keep`` names the
+    columns that stay, ``lang`` among them.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    shared, joined = docs.sparkSession.sparkContext.broadcast(models), frozenset(large)
 
     def make():
         known = shared.value
@@ -210,16 +265,21 @@ def measure(docs: DataFrame, models: dict[str, KneserNey], keep: list[str] | Non
                              len(words) < MIN_WORDS or 100 * repeated > MAX_REPEAT_PERCENT * len(words)))
             means = np.full(len(texts), -np.inf)
             for lang, model in known.items():
-                at = [i for i, x in enumerate(langs) if x == lang or x not in known]
+                at = [i for i, x in enumerate(langs) if x == lang or x not in known and x not in joined]
                 if at:
                     grams, starts = ngrams([texts[i] for i in at])
                     sums = np.add.reduceat(model.log10(grams).astype(np.float64), starts)
                     means[at] = np.maximum(means[at], sums / np.diff([*starts, len(grams)]))
-            return [*zip(*rows, strict=True), pd.Series(means).where(np.isfinite(means), None).tolist()]
+            columns = [*zip(*rows, strict=True), pd.Series(means).where(np.isfinite(means), None).tolist()]
+            return [*columns, [numbers_of_ngrams(t) if x not in known else [] for t, x in zip(texts, langs, strict=True)]
+                    ] if joined else columns
 
         return compute
 
-    return with_text_columns(docs, make, METRICS, keep, also=("lang",))
+    if not large:
+        return with_text_columns(docs, make, METRICS, keep, also=("lang",))
+    fields = METRICS + ", _ngrams array<struct<ngram: long, times: long>>"
+    return with_large_models(with_text_columns(docs, make, fields, keep, also=("lang",)), large, [*models])
 
 
 def judge(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -229,7 +289,7 @@ def judge(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     Null and blank texts have no words and fail.  Documents without a language form a band of their
     own.  Where no document looks like prose there is no model, and only the base rules decide.
     """
-    measured = stored(measure(docs, fit_models(docs), [*dict.fromkeys([*(keep or docs.columns), "lang"])]), "quality")
+    measured = stored(measure(docs, *fit_models(docs), [*dict.fromkeys([*(keep or docs.columns), "lang"])]), "quality")
     middle = measured.filter("not base_failed").groupBy(F.col("lang").alias("_lang")).agg(
         F.percentile_approx("log10_prob", 0.5, 10_000).alias("_median"))
     fits = F.abs(F.col("log10_prob") - F.col("_median")) <= float(np.log10(BAND))

@@ -1,7 +1,9 @@
 """Quality rules on scripts other than Latin."""
 
+import math
 import random
 
+from netlens.llm import quality
 from netlens.llm.quality import judge, looks_like_prose
 
 RUSSIAN = "река камень сад письмо окно рынок лето мост свеча лес бумага серебро утро дорога музыка".split()
@@ -22,3 +24,20 @@ def test_random_letters_of_any_script_are_noise(spark):
 def test_share_of_capitals_does_not_depend_on_length():
     for size in (100, 1999, 2000, 2001, 50_000):
         assert looks_like_prose(("Aaaa" * size)[:size]) and not looks_like_prose(("AAaa" * size)[:size])
+
+
+def test_models_larger_than_a_worker_holds_lose_no_ngram(spark, monkeypatch):
+    draw = random.Random(7)
+    rows = [(i, " ".join(draw.choices(words, k=30)), lang) for i, (words, lang) in enumerate(
+        [(RUSSIAN, "ru"), (CHINESE, "zh"), (RUSSIAN, None), (CHINESE, "xx")] * 10)]
+    docs = spark.createDataFrame([*rows, (40, None, "ru"), (41, "", None), (42, "new words only", "zh")],
+                                 "doc_id long, text string, lang string")
+    expected = {r.doc_id: r for r in judge(docs).collect()}
+    sizes = [r["count"] for r in quality.ngram_counts(docs).groupBy("lang").count().collect()]
+    for largest in (min(sizes), 1):  # one language or all are too large
+        monkeypatch.setattr(quality, "LARGEST", largest)
+        found = judge(docs).collect()
+        assert len(found) == len(expected)
+        for row in found:
+            same = expected[row.doc_id]
+            assert math.isclose(row.log10_prob, same.log10_prob, abs_tol=1e-5) and row.kept == same.kept
