@@ -41,3 +41,16 @@ def test_models_larger_than_a_worker_holds_lose_no_ngram(spark, monkeypatch):
         for row in found:
             same = expected[row.doc_id]
             assert math.isclose(row.log10_prob, same.log10_prob, abs_tol=1e-5) and row.kept == same.kept
+
+
+def test_filter_keeps_the_same_documents_however_large_the_models(spark, monkeypatch):
+    draw, letters = random.Random(3), sorted(set("".join(CHINESE)))
+    rows = [(i, " ".join(draw.choices(words, k=200)), lang)
+            for i, (words, lang) in enumerate([(RUSSIAN, "ru"), (CHINESE, "zh")] * 40)]
+    # made-up noise: random letters
+    rows.append((80, " ".join("".join(draw.choices(letters, k=2)) for _ in range(200)), "zh"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    expected = sorted(map(tuple, quality.of_good_quality(docs).collect()))
+    monkeypatch.setattr(quality, "LARGEST", 100)
+    found = quality.of_good_quality(docs)
+    assert found.columns == docs.columns and sorted(map(tuple, found.collect())) == expected == sorted(rows[:80])
