@@ -3,8 +3,8 @@
 A modified Kneser-Ney model per language is counted by Spark over all documents that look like prose.
 Its n-grams are four characters, packed into 60 bits: Latin letters without accents, and the own letters
 of every other script.  It is kept as sorted arrays of packed n-grams with their log-probabilities; where a
-language has more than LARGEST n-grams, its counts stay in Spark and are joined with the n-grams of the texts, which
-gives the same probabilities.  A document is rejected if its perplexity lies outside a band around its language's
+language has more than LARGEST n-grams, its counts stay in Spark and are joined with the n-grams of the texts.  Both
+ways compute a probability by the same steps and add up whole numbers, so they give exactly the same results.  A document is rejected if its perplexity lies outside a band around its language's
 median: above it stand symbols, shouting and noise, below it repeated text.
 """
 
@@ -34,6 +34,8 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 #: Texts that the model learns from have at most this share of symbols and of capitals.
 MAX_SYMBOLS, MAX_CAPITALS = 0.01, 0.3
+#: Log-probabilities are whole numbers of this part of one, so that their sum does not depend on the order.
+PARTS = 1 << 20
 #: A document's perplexity may be this many times its language's median, or the median that of it.
 BAND = 2.2
 METRICS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -149,6 +151,17 @@ def ngram_counts(docs: DataFrame) -> DataFrame:
     return known.mapInArrow(count, "lang string, ngram long, n long").groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
 
 
+def discounts(tally: list[int]) -> list[float]:
+    """What n-grams seen once, twice and more often give to unseen ones, from the numbers of those seen 1 to 4 times."""
+    tally = [max(1, n) for n in tally]
+    share = tally[0] / (tally[0] + 2 * tally[1])
+    return [float(min(i, max(0.1, i - (i + 1) * share * tally[i] / tally[i - 1]))) for i in (1, 2, 3)]
+
+
+def whole_logs(probabilities: np.ndarray) -> np.ndarray:
+    return np.rint(np.log10(probabilities) * PARTS).astype(np.int32)
+
+
 class KneserNey:
     """Interpolated modified Kneser-Ney probabilities of packed n-grams."""
 
@@ -156,37 +169,46 @@ class KneserNey:
         levels = [(grams, counts)]
         for order in range(ORDER - 1, 0, -1):
             levels.append(np.unique(levels[-1][0] & (1 << BITS * order) - 1, return_counts=True))
-        self.grams, self.logs, self.contexts, self.back = [], [], [], []
+        self.grams, self.chances, self.contexts, self.back = [], [], [], []
         below = np.array([1 / (1 << BITS)])
         for order, (found, n) in enumerate(reversed(levels), 1):
-            tally = [max(1, int((n == i).sum())) for i in range(1, 5)]
-            share = tally[0] / (tally[0] + 2 * tally[1])
-            less = np.array([0] + [min(i, max(0.1, i - (i + 1) * share * tally[i] / tally[i - 1])) for i in (1, 2, 3)])
-            cut = less[np.minimum(n, 3)]
+            less = discounts([int((n == i).sum()) for i in range(1, 5)])
+            cut = np.array([0, *less])[np.minimum(n, 3)]
             contexts, place = np.unique(found >> BITS, return_inverse=True)
-            total, freed = np.bincount(place, n), np.bincount(place, cut)
+            once, twice, more = (np.bincount(place, at) for at in (n == 1, n == 2, n > 2))
+            total = np.bincount(place, n)
+            back = (once * less[0] + twice * less[1] + more * less[2]) / total
             lower = below[np.searchsorted(self.grams[-1], found & (1 << BITS * (order - 1)) - 1)] if self.grams else below
-            below = (n - cut) / total[place] + freed[place] / total[place] * lower
+            below = (n - cut) / total[place] + back[place] * lower
             self.grams.append(found)
-            self.logs.append(np.log10(below).astype(np.float32))
+            self.chances.append(below)
             self.contexts.append(contexts)
-            self.back.append(np.log10(freed / total).astype(np.float32))
+            self.back.append(back)
+        self.logs = whole_logs(self.chances.pop())
+
+    def unseen(self, grams: np.ndarray, order: int) -> np.ndarray:
+        """The probability of the last character of n-grams that the model has not seen."""
+        shorter, contexts = grams & (1 << BITS * (order - 1)) - 1, self.contexts[order - 1]
+        lower = np.full(len(grams), 1 / (1 << BITS))
+        if order > 1:
+            at, hit = self.find(shorter, order - 1)
+            lower[hit] = self.chances[order - 2][at[hit]]
+            if not hit.all():
+                lower[~hit] = self.unseen(shorter[~hit], order - 1)
+        at = np.minimum(np.searchsorted(contexts, grams >> BITS), len(contexts) - 1)
+        return np.where(contexts[at] == grams >> BITS, self.back[order - 1][at], 1) * lower
+
+    def find(self, grams: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+        found = self.grams[order - 1]
+        at = np.minimum(np.searchsorted(found, grams), len(found) - 1)
+        return at, found[at] == grams
 
     def log10(self, grams: np.ndarray) -> np.ndarray:
-        """The log-probability of the last character of each n-gram after the others."""
-        result, rest = np.zeros(len(grams), np.float32), np.arange(len(grams))
-        for order in range(ORDER, 0, -1):
-            found, contexts = self.grams[order - 1], self.contexts[order - 1]
-            at = np.minimum(np.searchsorted(found, grams), len(found) - 1)
-            hit = found[at] == grams
-            result[rest[hit]] += self.logs[order - 1][at[hit]]
-            grams, rest = grams[~hit], rest[~hit]
-            if not len(rest):
-                return result
-            at = np.minimum(np.searchsorted(contexts, grams >> BITS), len(contexts) - 1)
-            result[rest] += np.where(contexts[at] == grams >> BITS, self.back[order - 1][at], 0)
-            grams = grams & (1 << BITS * (order - 1)) - 1
-        result[rest] -= np.log10(1 << BITS)
+        """The log-probability, in PARTS, of the last character of each n-gram after the others."""
+        at, hit = self.find(grams, ORDER)
+        result = self.logs[at]
+        if not hit.all():
+            result[~hit] = whole_logs(self.unseen(grams[~hit], ORDER))
         return result
 
 
@@ -199,20 +221,20 @@ def fit_models(docs: DataFrame) -> tuple[dict[str, KneserNey], dict[str, DataFra
     return {lang: KneserNey(rows["ngram"].to_numpy(), rows["n"].to_numpy()) for lang, rows in table.groupby("lang")}, large
 
 
-def joined_probabilities(counts: DataFrame, asked: DataFrame) -> DataFrame:
-    """``asked`` (ngram, distinct) with ``probability``, as KneserNey has it for one language's ``counts`` (ngram, n)."""
+def joined_logs(counts: DataFrame, asked: DataFrame) -> DataFrame:
+    """``asked`` (ngram, distinct) with ``log``, as KneserNey has it for one language's ``counts`` (ngram, n)."""
     levels = [counts.select("ngram", "n")]
     for order in range(ORDER - 1, 0, -1):
         shorter = F.col("ngram").bitwiseAND(F.lit((1 << BITS * order) - 1)).alias("ngram")
         levels.append(stored(levels[-1].groupBy(shorter).agg(F.count(F.lit(1)).alias("n")), "shorter-ngrams"))
     below = None
     for order, level in enumerate(reversed(levels), 1):
-        tally = [max(1, n) for n in level.agg(*[F.count_if(F.col("n") == i) for i in range(1, 5)]).first()]
-        share = tally[0] / (tally[0] + 2 * tally[1])
-        less = [float(min(i, max(0.1, i - (i + 1) * share * tally[i] / tally[i - 1]))) for i in (1, 2, 3)]
+        less = discounts([*level.agg(*[F.count_if(F.col("n") == i) for i in range(1, 5)]).first()])
         level = level.withColumn("_cut", F.when(F.col("n") == 1, less[0]).when(F.col("n") == 2, less[1]).otherwise(less[2]))
         context = F.shiftright("ngram", BITS).alias("_context")
-        contexts = level.groupBy(context).agg(F.sum("n").alias("_total"), F.sum("_cut").alias("_freed"))
+        once, twice, more = (F.count_if(seen) for seen in (F.col("n") == 1, F.col("n") == 2, F.col("n") > 2))
+        contexts = level.groupBy(context).agg(F.sum("n").alias("_total"), (
+            once * F.lit(less[0]) + twice * F.lit(less[1]) + more * F.lit(less[2])).alias("_freed"))
         shorter = F.col("ngram").bitwiseAND(F.lit((1 << BITS * order) - 1)).alias("ngram")
         found = asked.select(shorter).distinct().join(level, "ngram", "left").withColumn("_context", context).join(
             contexts, "_context", "left")
@@ -224,7 +246,8 @@ def joined_probabilities(counts: DataFrame, asked: DataFrame) -> DataFrame:
         below = stored(found.select("ngram", (
             F.coalesce((F.col("n") - F.col("_cut")) / F.col("_total"), F.lit(0.0)) +
             F.coalesce(F.col("_freed") / F.col("_total"), F.lit(1.0)) * lower).alias("probability")), "ngram-probabilities")
-    return below
+    logs = F.pandas_udf(lambda p: pd.Series(whole_logs(p.to_numpy())), "int")
+    return below.select("ngram", logs("probability").alias("log"))
 
 
 def with_large_models(measured: DataFrame, large: dict[str, DataFrame], known: list[str]) -> DataFrame:
@@ -234,8 +257,8 @@ def with_large_models(measured: DataFrame, large: dict[str, DataFrame], known: l
     for lang, counts in large.items():
         own = F.col("lang").isNull() | (F.col("lang") == lang) | ~F.col("lang").isin([*known, *large])
         held = texts.filter(own).select("_row", F.explode("_ngrams").alias("_g")).select("_row", "_g.*")
-        mean = held.join(joined_probabilities(counts, held.select("ngram").distinct()), "ngram").groupBy("_row").agg(
-            (F.sum(F.col("times") * F.log10("probability")) / F.sum("times")).alias("_mean"))
+        mean = held.join(joined_logs(counts, held.select("ngram").distinct()), "ngram").groupBy("_row").agg(
+            (F.sum(F.col("times") * F.col("log")) / F.sum("times") / PARTS).alias("_mean"))
         means = mean if means is None else means.unionByName(mean)
     best = means.groupBy("_row").agg(F.max("_mean").alias("_mean"))
     held_by_workers = F.when(~F.isnan("log10_prob"), F.col("log10_prob"))  # NaN: none of their models is for the text
@@ -268,8 +291,8 @@ def measure(docs: DataFrame, models: dict[str, KneserNey], large: dict[str, Data
                 at = [i for i, x in enumerate(langs) if x == lang or x not in known and x not in joined]
                 if at:
                     grams, starts = ngrams([texts[i] for i in at])
-                    sums = np.add.reduceat(model.log10(grams).astype(np.float64), starts)
-                    means[at] = np.maximum(means[at], sums / np.diff([*starts, len(grams)]))
+                    sums = np.add.reduceat(model.log10(grams), starts, dtype=np.int64)
+                    means[at] = np.maximum(means[at], sums / np.diff([*starts, len(grams)]) / PARTS)
             columns = [*zip(*rows, strict=True), pd.Series(means).where(np.isfinite(means), None).tolist()]
             return [*columns, [numbers_of_ngrams(t) if x not in known else [] for t, x in zip(texts, langs, strict=True)]
                     ] if joined else columns

@@ -43,6 +43,18 @@ def test_models_larger_than_a_worker_holds_lose_no_ngram(spark, monkeypatch):
             assert math.isclose(row.log10_prob, same.log10_prob, abs_tol=1e-5) and row.kept == same.kept
 
 
+def test_results_are_exactly_the_same_however_large_the_models(spark, monkeypatch):
+    draw, rows = random.Random(11), []
+    for i in range(120):
+        words, lang = [(RUSSIAN, "ru"), (CHINESE, "zh"), (RUSSIAN + CHINESE, None)][i % 3]
+        text = " ".join(draw.choices(words, k=draw.randrange(5, 90)))
+        rows.append((i, text if i % 5 else text.upper() + " ## %% new: " + text[::-1], lang))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    expected = sorted(map(tuple, judge(docs, keep=["doc_id"]).collect()))
+    monkeypatch.setattr(quality, "LARGEST", 1)
+    assert sorted(map(tuple, judge(docs, keep=["doc_id"]).collect())) == expected
+
+
 def test_filter_keeps_the_same_documents_however_large_the_models(spark, monkeypatch):
     draw, letters = random.Random(3), sorted(set("".join(CHINESE)))
     rows = [(i, " ".join(draw.choices(words, k=200)), lang)
