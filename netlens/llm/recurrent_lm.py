@@ -35,6 +35,10 @@ RATE = 0.01
 SUMS = 8
 #: Distinct words that a task counts before it passes their numbers on.
 COUNTED = 200_000
+#: Exponentials of numbers up to this size, and their sums, are exact enough in float32.
+SAFE = 60
+#: Words found more often in a window have their gradients added up one word at a time.
+OFTEN = 12
 
 
 def tokens_of(text: str) -> list[bytes]:
@@ -49,17 +53,32 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _softmax(x: np.ndarray, chosen: np.ndarray, errors: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probability of the ``chosen`` column of each row; ``x`` becomes the errors of all columns if asked for."""
+    """Log-probability of the ``chosen`` column of each row; ``x`` becomes the mean loss's errors of all columns if asked for."""
     rows = np.arange(len(x))
-    x -= x.max(1, keepdims=True)
+    if not -SAFE < x.min() <= x.max() < SAFE:
+        x -= x.max(1, keepdims=True)
     own = x[rows, chosen]
-    sums = np.exp(x, out=x).sum(1)
+    sums = np.exp(x, out=x) @ np.ones(x.shape[1], x.dtype)
     if errors:
-        x /= sums[:, None]
-        x[rows, chosen] -= 1
+        x *= (1 / (sums * len(x)))[:, None]
+        x[rows, chosen] -= 1 / len(x)
     return own - np.log(sums), x
 
 
+def _sums_by_word(rows: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``tokens`` and the sum of the rows of each."""
+    order = np.argsort(tokens, kind="stable")
+    words, first, times = np.unique(tokens[order], return_index=True, return_counts=True)
+    rows = rows[order]
+    sums = rows[first]
+    for i in range(1, min(OFTEN, times.max())):
+        more = np.flatnonzero((times > i) & (times <= OFTEN))
+        sums[more] += rows[first[more] + i]
+    for i in np.flatnonzero(times > OFTEN):
+        rows[first[i]:first[i] + times[i]].sum(0, out=sums[i])
+    return words, sums
+
+
 class GatedNetwork:
     """Gated recurrent units with a class-factored softmax; weights are float32 arrays."""
 
@@ -92,27 +111,29 @@ class GatedNetwork:
         return new + keep * (state - new), (state, keep, reset, inner, new)
 
     def log_probabilities(self, states: np.ndarray, tokens: np.ndarray, gradient: dict | None = None):
-        """Log-probability of each token after its state; with ``gradient``, also fills it and returns the states' part."""
+        """Log-probability of each token after its state; with ``gradient``, also fills it for the mean loss and returns the states' part."""
         w, order = self.weights, np.argsort(tokens // PER_CLASS, kind="stable")
         states, (classes, places) = states[order], np.divmod(tokens[order], PER_CLASS)
         learns = gradient is not None
-        by_class, error = _softmax(states @ w["class"] + w["class_bias"], classes, learns)
+        outside = states @ w["class"]
+        outside += w["class_bias"]
+        by_class, error = _softmax(outside, classes, learns)
         inside = np.empty((len(tokens), PER_CLASS), np.result_type(states, w["word"]))
         cuts = np.searchsorted(classes, np.arange(CLASSES + 1))
         parts = [(c, slice(cuts[c], cuts[c + 1])) for c in np.flatnonzero(np.diff(cuts))]
         for c, part in parts:
             np.matmul(states[part], w["word"][c], out=inside[part])
-        inside += w["word_bias"][classes]
+            inside[part] += w["word_bias"][c]
         by_word, inner = _softmax(inside, places, learns)
         logs = np.empty_like(by_word)
         logs[order] = by_class + by_word
         if not learns:
             return logs
-        gradient["class"], gradient["class_bias"] = states.T @ error, error.sum(0)
-        found = np.empty_like(states, inner.dtype)
+        gradient["class"], gradient["class_bias"] = states.T @ error, np.ones(len(error), error.dtype) @ error
+        found, ones = np.empty_like(states, inner.dtype), np.ones(len(tokens), inner.dtype)
         for c, part in parts:
             np.matmul(states[part].T, inner[part], out=gradient["word"][c])
-            gradient["word_bias"][c] = inner[part].sum(0)
+            np.matmul(ones[part], inner[part], out=gradient["word_bias"][c])
             np.matmul(inner[part], w["word"][c].T, out=found[part])
         found += error @ w["class"].T
         back = np.empty_like(found)
@@ -129,15 +150,15 @@ class GatedNetwork:
         lengths = np.array([len(documents[i]) for i in order])
         flat, starts = np.concatenate([documents[i] for i in order]), np.cumsum(lengths) - lengths
         carried = None if begins is None else ~np.concatenate([begins[i] for i in order])[:, None]
+        lives = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left").tolist()
         state = np.zeros((len(order), STATE), np.float32)
         for first in range(0, lengths[0], size):
             steps = []
             for t in range(first, min(first + size, lengths[0])):
-                live = int(np.searchsorted(-lengths, -t, side="left"))
-                at = starts[:live] + t
-                tokens, before = flat[at], state[:live]
-                if carried is not None:
-                    before = before * carried[at]
+                at = starts[:lives[t]] + t
+                tokens, before = flat[at], state[:lives[t]]
+                if carried is not None and not (goes_on := carried[at]).all():
+                    before = before * goes_on
                 state, memory = self.step(before, tokens)
                 steps.append((before, tokens, memory if remember else None))
             yield order, steps
@@ -156,32 +177,29 @@ class GatedNetwork:
     def gradient(self, steps: list) -> dict[str, np.ndarray]:
         """Gradient of the mean loss of a window; nothing flows back beyond its start."""
         w = self.weights
-        found = {k: np.zeros_like(v) for k, v in w.items()}
+        found = {k: np.zeros(v.shape, v.dtype) for k, v in w.items()}
         states, tokens = (np.concatenate([s[i] for s in steps]) for i in (0, 1))
         _, back = self.log_probabilities(states, tokens, found)
-        state, keep, reset, inner, new = (np.concatenate([s[2][i] for s in steps]) for i in range(5))
-        given = (1 - keep) * (1 - new * new)
-        # slopes of all steps at once; the loop multiplies them by what comes back from later steps
-        kept = np.stack([(state - new) * keep * (1 - keep), given * inner * reset * (1 - reset), given * reset], 1)
-        alive = state.any(1, keepdims=True)  # an empty state begins a document: nothing lies before it
-        back *= alive
-        keep *= alive
+        given = np.empty((len(tokens), 3 * STATE), back.dtype)
         later, end, recurrent = back[:0], len(tokens), np.ascontiguousarray(w["state"].T)
-        for now, _, _ in reversed(steps):
+        for _, now, (state, keep, reset, inner, new) in reversed(steps):
             at = slice(end - len(now), end)
             if len(later) < len(now):
                 later = np.concatenate([later, np.zeros((len(now) - len(later), STATE), back.dtype)])
-            kept[at] *= later[:, None]
-            given[at] *= later
-            later = later * keep[at] + kept[at].reshape(-1, 3 * STATE) @ recurrent * alive[at] + back[at]
+            change = later * (1 - keep)
+            through = change * (1 - new * new)
+            kept = given[at]
+            np.multiply(change * keep, state - new, out=kept[:, :STATE])
+            kept[:, 2 * STATE:] = through * reset
+            np.multiply(kept[:, 2 * STATE:] * inner, 1 - reset, out=kept[:, STATE:2 * STATE])
+            found["state"] += state.T @ kept
+            later = later * keep + kept @ recurrent + back[at]
+            if not (alive := state.any(1, keepdims=True)).all():
+                later *= alive  # an empty state begins a document: nothing lies before it
+            kept[:, 2 * STATE:] = through
             end = at.start
-        given, kept = np.concatenate([kept[:, 0], kept[:, 1], given], 1), kept.reshape(-1, 3 * STATE)
-        found["state"] = states.T @ kept
-        order = np.argsort(tokens, kind="stable")
-        words, first = np.unique(tokens[order], return_index=True)
-        found["input"][words] = np.add.reduceat(given[order], first)
-        for v in found.values():
-            v /= len(tokens)
+        words, sums = _sums_by_word(given, tokens)
+        found["input"][words] = sums
         return found
 
     def learn(self, documents: list[np.ndarray], memory: dict) -> None:
@@ -198,7 +216,9 @@ class GatedNetwork:
             memory["n"] = n = memory.get("n", 0) + 1
             seen = np.unique(np.concatenate([t for _, t, _ in steps]))
             for k, g in self.gradient(steps).items():
-                mean, square = memory.setdefault(k, (np.zeros_like(g), np.zeros_like(g)))
+                if k not in memory:
+                    memory[k] = np.zeros_like(g), np.zeros_like(g)
+                mean, square = memory[k]
                 at = seen if k == "input" else slice(None)
                 g = g[at]
                 m, q = mean[at], square[at]
@@ -269,7 +289,8 @@ def train(docs: DataFrame, frequent: pd.DataFrame, total: int) -> GatedNetwork:
             own, memory, tokens = GatedNetwork({k: v.copy() for k, v in start.items()}), {}, 0
             other = ids[OTHER]
             for part in text_slices(batches, "text"):
-                texts = [np.array([ids.get(w, other) for w in tokens_of(t or "")]) for t in part.column("text").to_pylist()]
+                words = [tokens_of(t or "") for t in part.column("text").to_pylist()]
+                texts = [np.fromiter(map(ids.get, ws, repeat(other)), np.int64, len(ws)) for ws in words]
                 if texts:
                     own.learn(texts, memory)
                     tokens += sum(map(len, texts))
@@ -330,12 +351,11 @@ def score_documents(docs: DataFrame, training: DataFrame, keep: list[str] | None
     fields = "n_tokens long, n_known long, base_score double, score double, rare array<string>"
     scored = with_text_columns(docs, make, fields, keep, limit=SIDE_BY_SIDE)
     scored = stored(scored.withColumn("_row", F.monotonically_increasing_id()), "scores")
-    words = scored.select("_row", F.explode("rare").alias("word")).groupBy("_row", "word").agg(F.count(F.lit(1)).alias("times"))
+    words = scored.select("_row", F.explode("rare").alias("word"))
     n = F.coalesce("n", F.lit(0)) + 0.5
     added = words.join(counts, "word", "left").groupBy("_row").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("_known"),
-        F.sum(F.col("times") * F.log10(n / base_size)).alias("_base"),
-        F.sum(F.col("times") * F.log10(n / rest_size)).alias("_rest"))
+        F.count_if(F.col("n") > 0).alias("_known"), F.sum(F.log10(n / base_size)).alias("_base"),
+        F.sum(F.log10(n / rest_size)).alias("_rest"))
     return scored.drop("rare").join(added, "_row", "left").withColumns({
         "n_known": F.col("n_known") + F.coalesce("_known", F.lit(0)), "train_tokens": F.lit(total).cast("long"),
         "base_score": F.col("base_score") + F.coalesce("_base", F.lit(0.0)),
