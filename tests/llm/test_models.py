@@ -88,6 +88,21 @@ def test_probabilities_add_up_to_one():
     assert math.isclose(np.exp(network.log_probabilities(states, np.arange(size))).sum(), 1, rel_tol=1e-4)
 
 
+def test_gradients_of_rare_and_frequent_words_are_added_up():
+    draw = np.random.default_rng(0)
+    tokens, rows = np.minimum(draw.zipf(1.3, 2000), 500), draw.standard_normal((2000, 5))
+    expected = np.zeros((501, 5))
+    np.add.at(expected, tokens, rows)
+    words, sums = recurrent_lm._sums_by_word(rows, tokens)
+    assert words.tolist() == sorted(set(tokens.tolist())) and np.allclose(sums, expected[words])
+
+
+def test_large_outputs_do_not_overflow():
+    rows = np.array([[500, 499], [-500, -501], [0, 1]], np.float32)
+    logs, _ = recurrent_lm._softmax(rows, np.array([0, 0, 1]), False)
+    assert np.allclose(logs, -math.log(1 + math.exp(-1)))
+
+
 def test_network_tells_4095_words_apart_and_learns_from_every_document(spark, odd_docs):
     assert len(recurrent_lm.network_ids([b"%d" % i for i in range(9000)])) == 4096
     docs = odd_docs.select("doc_id").unionByName(spark.range(100, 300).toDF("doc_id"))
