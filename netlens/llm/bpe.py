@@ -15,6 +15,7 @@ from hashlib import sha256
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,8 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 PAIRS = 300_000
 #: Words that a worker remembers, next to the coder's own tables.
 WORDS = 250_000
+#: Bytes of text that are encoded at once: their words are new to a worker's memory together.
+TOGETHER = 512 << 10
 NEVER = 1 << 60
 OUTPUTS = {"n_tokens": "long", "ids": "array<int>", "ids_sha256": "string",
            "decoded": "string", "decoded_sha256": "string"}
@@ -136,6 +139,12 @@ def prefix_bpe(path: str) -> PrefixBpe:
     return PrefixBpe(path)
 
 
+def id_lists(encoded: list[np.ndarray]) -> pa.Array:
+    """The ids of each text as a column of lists, made without a Python object for each id."""
+    ends = np.cumsum([0, *map(len, encoded)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, "<u4"), *encoded]).view(np.int32)))
+
+
 def encode_documents(docs: DataFrame, tokenizer: str, outputs: list[str], keep: list[str] | None = None) -> DataFrame:
     """``docs`` with the chosen ``outputs`` of encoding ``text`` and decoding its ids again.
 
@@ -144,24 +153,27 @@ def encode_documents(docs: DataFrame, tokenizer: str, outputs: list[str], keep:
     ids.  Rows are independent: repeated ones give repeated results.
     """
 
+    columns = {"ids": id_lists, "n_tokens": lambda encoded: list(map(len, encoded))}
+    single = [name for name in outputs if name not in columns]
+
     def make():
         coder = prefix_bpe(tokenizer)
 
         def compute(texts):
-            found = {name: [] for name in outputs}
-            for ids in coder.encode(texts):
+            encoded = coder.encode(texts)
+            found = {name: [] if name in single else columns[name](encoded) for name in outputs}
+            for ids in encoded if single else []:
                 listed = ids.tolist()
-                made = {"ids": lambda: listed, "n_tokens": lambda: len(listed),
-                        "ids_sha256": lambda: sha256(",".join(map(coder.digits.__getitem__, listed)).encode()).hexdigest(),
+                made = {"ids_sha256": lambda: sha256(",".join(map(coder.digits.__getitem__, listed)).encode()).hexdigest(),
                         "decoded": lambda: coder.decode(listed),
                         "decoded_sha256": lambda: sha256(coder.decode(listed).encode()).hexdigest()}
-                for name, values in found.items():
-                    values.append(made[name]())
+                for name in single:
+                    found[name].append(made[name]())
             return list(found.values())
 
         return compute
 
-    return with_text_columns(docs, make, ", ".join(f"{o} {OUTPUTS[o]}" for o in outputs), keep)
+    return with_text_columns(docs, make, ", ".join(f"{o} {OUTPUTS[o]}" for o in outputs), keep, limit=TOGETHER)
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """Encoding, decoding, counting and storing token ids against the tokenizer libraries."""
 
 import random
+import tracemalloc
 from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
 import pytest
 
-from netlens.llm.bpe import PrefixBpe, encode_documents
+from netlens.llm.bpe import PrefixBpe, encode_documents, id_lists
 from netlens.llm.encoding import LibraryEncoder, tokenizer_path
 from netlens.llm.token_counts import count_long, count_tokens, splice_places, token_tools
 from netlens.llm.token_files import pack_ids, read_token_files, unpack_ids, write_token_files
@@ -51,6 +52,16 @@ def test_encode_documents(spark, odd_docs, tokenizer):
     assert encode_documents(odd_docs.limit(0), tokenizer, ["ids"]).count() == 0
 
 
+def test_id_lists_take_a_few_bytes_an_id():
+    encoded = [np.arange(100_000, dtype="<u4"), np.empty(0, "<u4"), np.full(200_000, 49_999, "<u4")]
+    tracemalloc.start()
+    column = id_lists(encoded)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert column.to_pylist() == [ids.tolist() for ids in encoded] and id_lists([]).to_pylist() == []
+    assert most < 3 * 300_000 * 4
+
+
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_spliced_chunks_count_like_whole_texts(file):
     count, starts = token_tools(tokenizer_path(file))
