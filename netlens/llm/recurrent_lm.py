@@ -9,12 +9,10 @@ carried on; after each round the tasks' weights are averaged.
 
 from __future__ import annotations
 
-from collections import Counter
-from itertools import chain, repeat
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +25,7 @@ STATE, CLASSES, PER_CLASS = 32, 64, 64
 FREQUENT = 100_000
 WINDOW, BATCH = 32, 128
 #: Steps and documents whose words are scored together, and bytes of text whose documents are sorted by length.
-SCORED_STEPS, SCORED_TOGETHER, SIDE_BY_SIDE = 32, 1024, 32 << 20
+SCORED_STEPS, SCORED_TOGETHER, SIDE_BY_SIDE = 16, 1024, 32 << 20
 #: Each round learns from another part of the training documents; together they learn from all.
 ROUNDS = 4
 RATE = 0.01
@@ -46,12 +44,44 @@ def tokens_of(text: str) -> list[bytes]:
     return [*text.encode().lower().split(), END]
 
 
+def tokens_of_all(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """``tokens_of`` all texts in a row (null: empty), and how many each text has, without a Python object for each word."""
+    parts = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = parts.flatten()
+    full = np.flatnonzero(pc.binary_length(words).to_numpy())  # white space at an edge leaves an empty part
+    text = pc.list_parent_indices(parts).to_numpy()[full]
+    at = np.full(len(full) + len(texts), len(words))
+    at[np.arange(len(full)) + text] = full
+    return pa.concat_arrays([words, pa.array([END.decode()])]).take(pa.array(at)), np.bincount(text, minlength=len(texts)) + 1
+
+
+def places_in(known: pa.Array, tokens: pa.Array, other: int) -> np.ndarray:
+    """The place of each token among the ``known`` ones, or ``other``."""
+    return pc.fill_null(pc.index_in(tokens, value_set=known), other).to_numpy()
+
+
+def by_text(values: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    """``values`` of all tokens in a row, cut into those of each text."""
+    return np.split(values, np.cumsum(lengths)[:-1])
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    x = np.exp(-x)
+    """Overwrites ``x``."""
+    np.exp(np.negative(x, out=x), out=x)
     x += 1
     return np.reciprocal(x, out=x)
 
 
+def _by_gate(rows: np.ndarray) -> np.ndarray:
+    """Three arrays, one for each gate, from rows that hold the values of all three."""
+    return rows.reshape(len(rows), 3, STATE).transpose(1, 0, 2)
+
+
+def _in_order(tokens: np.ndarray) -> np.ndarray:
+    """Places of ``tokens`` from the smallest to the largest; short numbers are sorted much faster."""
+    return np.argsort(tokens.astype(np.uint16) if CLASSES * PER_CLASS <= 1 << 16 else tokens, kind="stable")
+
+
 def _softmax(x: np.ndarray, chosen: np.ndarray, errors: bool) -> tuple[np.ndarray, np.ndarray]:
     """Log-probability of the ``chosen`` column of each row; ``x`` becomes the mean loss's errors of all columns if asked for."""
     rows = np.arange(len(x))
@@ -67,9 +97,10 @@ def _softmax(x: np.ndarray, chosen: np.ndarray, errors: bool) -> tuple[np.ndarra
 
 def _sums_by_word(rows: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``tokens`` and the sum of the rows of each."""
-    order = np.argsort(tokens, kind="stable")
-    words, first, times = np.unique(tokens[order], return_index=True, return_counts=True)
-    rows = rows[order]
+    order = _in_order(tokens)
+    ordered, rows = tokens[order], rows.take(order, 0)
+    first = np.flatnonzero(np.diff(ordered, prepend=-1))
+    words, times = ordered[first], np.diff(first, append=len(ordered))
     sums = rows[first]
     for i in range(1, min(OFTEN, times.max())):
         more = np.flatnonzero((times > i) & (times <= OFTEN))
@@ -102,18 +133,23 @@ class GatedNetwork:
             "word": small(CLASSES, STATE, PER_CLASS),
             "word_bias": np.log(shares / shares.sum(1, keepdims=True)).astype(np.float32)})
 
-    def step(self, state: np.ndarray, tokens: np.ndarray):
-        """The next state, and what its gradient needs."""
-        given, kept = self.weights["input"][tokens], state @ self.weights["state"]
-        gates = _sigmoid(given[:, :2 * STATE] + kept[:, :2 * STATE])
-        keep, reset, inner = gates[:, :STATE], gates[:, STATE:], kept[:, 2 * STATE:]
-        new = np.tanh(given[:, 2 * STATE:] + reset * inner)
-        return new + keep * (state - new), (state, keep, reset, inner, new)
+    def step(self, state: np.ndarray, tokens: np.ndarray, recurrent: np.ndarray):
+        """The next state, and what its gradient needs; ``recurrent`` has the state's weights by gate."""
+        given, kept = _by_gate(self.weights["input"].take(tokens, 0)), state @ recurrent
+        kept[:2] += given[:2]
+        (keep, reset), inner = _sigmoid(kept[:2]), kept[2]
+        new = reset * inner
+        new += given[2]
+        np.tanh(new, out=new)
+        lead = state - new
+        after = keep * lead
+        after += new
+        return after, (state, keep, reset, inner, new, lead)
 
     def log_probabilities(self, states: np.ndarray, tokens: np.ndarray, gradient: dict | None = None):
         """Log-probability of each token after its state; with ``gradient``, also fills it for the mean loss and returns the states' part."""
-        w, order = self.weights, np.argsort(tokens // PER_CLASS, kind="stable")
-        states, (classes, places) = states[order], np.divmod(tokens[order], PER_CLASS)
+        w, order = self.weights, _in_order(tokens)
+        states, (classes, places) = states.take(order, 0), np.divmod(tokens[order], PER_CLASS)
         learns = gradient is not None
         outside = states @ w["class"]
         outside += w["class_bias"]
@@ -123,7 +159,7 @@ class GatedNetwork:
         parts = [(c, slice(cuts[c], cuts[c + 1])) for c in np.flatnonzero(np.diff(cuts))]
         for c, part in parts:
             np.matmul(states[part], w["word"][c], out=inside[part])
-            inside[part] += w["word_bias"][c]
+        inside += w["word_bias"].take(classes, 0)
         by_word, inner = _softmax(inside, places, learns)
         logs = np.empty_like(by_word)
         logs[order] = by_class + by_word
@@ -153,13 +189,13 @@ class GatedNetwork:
         lives = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left").tolist()
         state = np.zeros((len(order), STATE), np.float32)
         for first in range(0, lengths[0], size):
-            steps = []
+            steps, recurrent = [], np.ascontiguousarray(_by_gate(self.weights["state"]))
             for t in range(first, min(first + size, lengths[0])):
                 at = starts[:lives[t]] + t
                 tokens, before = flat[at], state[:lives[t]]
                 if carried is not None and not (goes_on := carried[at]).all():
                     before = before * goes_on
-                state, memory = self.step(before, tokens)
+                state, memory = self.step(before, tokens, recurrent)
                 steps.append((before, tokens, memory if remember else None))
             yield order, steps
 
@@ -180,25 +216,36 @@ class GatedNetwork:
         found = {k: np.zeros(v.shape, v.dtype) for k, v in w.items()}
         states, tokens = (np.concatenate([s[i] for s in steps]) for i in (0, 1))
         _, back = self.log_probabilities(states, tokens, found)
-        given = np.empty((len(tokens), 3 * STATE), back.dtype)
-        later, end, recurrent = back[:0], len(tokens), np.ascontiguousarray(w["state"].T)
-        for _, now, (state, keep, reset, inner, new) in reversed(steps):
+        given, total = np.empty((3, len(tokens), STATE), back.dtype), np.zeros((3, STATE, STATE), back.dtype)
+        later, end, recurrent = back[:0], len(tokens), np.ascontiguousarray(_by_gate(w["state"]).transpose(0, 2, 1))
+        alive = states.any(1, keepdims=True)
+        for _, now, (state, keep, reset, inner, new, lead) in reversed(steps):
             at = slice(end - len(now), end)
             if len(later) < len(now):
                 later = np.concatenate([later, np.zeros((len(now) - len(later), STATE), back.dtype)])
-            change = later * (1 - keep)
-            through = change * (1 - new * new)
-            kept = given[at]
-            np.multiply(change * keep, state - new, out=kept[:, :STATE])
-            kept[:, 2 * STATE:] = through * reset
-            np.multiply(kept[:, 2 * STATE:] * inner, 1 - reset, out=kept[:, STATE:2 * STATE])
-            found["state"] += state.T @ kept
-            later = later * keep + kept @ recurrent + back[at]
-            if not (alive := state.any(1, keepdims=True)).all():
-                later *= alive  # an empty state begins a document: nothing lies before it
-            kept[:, 2 * STATE:] = through
+            passed = later * keep
+            change = later - passed
+            through = new * new
+            through *= change
+            np.subtract(change, through, out=through)
+            kept = given[:, at]
+            change *= keep
+            np.multiply(change, lead, out=kept[0])
+            np.multiply(through, reset, out=kept[2])
+            np.multiply(kept[2], inner, out=kept[1])
+            kept[1] *= 1 - reset
+            total += state.T @ kept
+            before = kept @ recurrent
+            later = passed
+            later += back[at]
+            for part in before:
+                later += part
+            if not alive[at].all():
+                later *= alive[at]  # an empty state begins a document: nothing lies before it
+            kept[2] = through
             end = at.start
-        words, sums = _sums_by_word(given, tokens)
+        found["state"][:] = total.transpose(1, 0, 2).reshape(STATE, 3 * STATE)
+        words, sums = _sums_by_word(given.transpose(1, 0, 2).reshape(len(tokens), 3 * STATE), tokens)
         found["input"][words] = sums
         return found
 
@@ -214,7 +261,7 @@ class GatedNetwork:
         rows, begins = (np.array_split(x, min(BATCH, len(flat))) for x in (flat, begins))
         for _, steps in self.windows(rows, begins=begins):
             memory["n"] = n = memory.get("n", 0) + 1
-            seen = np.unique(np.concatenate([t for _, t, _ in steps]))
+            seen = np.flatnonzero(np.bincount(np.concatenate([t for _, t, _ in steps])))
             for k, g in self.gradient(steps).items():
                 if k not in memory:
                     memory[k] = np.zeros_like(g), np.zeros_like(g)
@@ -222,12 +269,13 @@ class GatedNetwork:
                 at = seen if k == "input" else slice(None)
                 g = g[at]
                 m, q = mean[at], square[at]
-                m += 0.1 * (g - m)
-                g *= g
-                q += 0.01 * (g - q)
+                m *= 0.9
+                m += g
+                q *= 0.99
+                q += np.multiply(g, g, out=g)
                 mean[at], square[at] = m, q
-                np.sqrt(q, out=g)
-                g += 1e-6 * (scale := np.sqrt(1 - 0.99 ** n))
+                np.sqrt(q, out=g)  # both sums are ten times the mean and its root, so their quotient is the same
+                g += 1e-5 * (scale := np.sqrt(1 - 0.99 ** n))
                 np.divide(m, g, out=g)
                 g *= RATE * scale / (1 - 0.9 ** n)
                 self.weights[k][at] -= g
@@ -237,18 +285,22 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     """(word, n) over all ``docs``, added up in each task before they are shuffled."""
 
     def count(batches):
-        counts = Counter()
-
-        def rows():
-            words = pa.array(list(counts), pa.binary()).cast(pa.string())
-            return pa.RecordBatch.from_arrays([words, pa.array(counts.values(), pa.int64())], names=["word", "n"])
+        def added_up(parts):
+            return pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("n", "sum")]).rename_columns(["word", "n"])
 
+        parts, rows = [], 0
         for part in text_slices(batches, "text"):
-            counts.update(chain.from_iterable(tokens_of(t or "") for t in part.column("text").to_pylist()))
-            if len(counts) > COUNTED:
-                yield rows()
-                counts.clear()
-        yield rows()
+            found = tokens_of_all(part.column("text"))[0].value_counts()
+            parts.append(pa.table({"word": found.field("values"), "n": found.field("counts")}))
+            rows += len(found)
+            if rows > 2 * COUNTED:
+                parts = [added_up(parts)]
+                rows = len(parts[0])
+                if rows > COUNTED:
+                    yield from parts[0].to_batches()
+                    parts, rows = [], 0
+        if parts:
+            yield from added_up(parts).to_batches()
 
     return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -274,6 +326,7 @@ def part_of_round(docs: DataFrame, i: int) -> DataFrame:
 def train(docs: DataFrame, frequent: pd.DataFrame, total: int) -> GatedNetwork:
     """The network after ROUNDS rounds, which together learn from all ``docs`` (doc_id, text)."""
     ids = network_ids(frequent["word"].tolist())
+    known_words = pa.array([w.decode() for w in ids if w != OTHER], pa.string())
     known = frequent["n"].to_numpy()[:len(ids) - 1]
     network = GatedNetwork.start(np.append(known, max(0, total - known.sum())))
     names = list(network.weights)
@@ -287,13 +340,10 @@ def train(docs: DataFrame, frequent: pd.DataFrame, total: int) -> GatedNetwork:
     for i in range(ROUNDS):
         def learn(batches, start=network.weights):
             own, memory, tokens = GatedNetwork({k: v.copy() for k, v in start.items()}), {}, 0
-            other = ids[OTHER]
             for part in text_slices(batches, "text"):
-                words = [tokens_of(t or "") for t in part.column("text").to_pylist()]
-                texts = [np.fromiter(map(ids.get, ws, repeat(other)), np.int64, len(ws)) for ws in words]
-                if texts:
-                    own.learn(texts, memory)
-                    tokens += sum(map(len, texts))
+                found, lengths = tokens_of_all(part.column("text"))
+                own.learn(by_text(places_in(known_words, found, len(known_words)).astype(np.int64), lengths), memory)
+                tokens += len(found)
             if tokens:
                 yield pa.RecordBatch.from_pylist([{"tokens": tokens} | {k: v.tobytes() for k, v in own.weights.items()}])
 
@@ -328,7 +378,7 @@ def score_documents(docs: DataFrame, training: DataFrame, keep: list[str] | None
 
     def make():
         table, weights = shared.value
-        model, row = GatedNetwork(weights), {w: i for i, w in enumerate(table["word"])}
+        model, known = GatedNetwork(weights), pa.array(table["word"].map(bytes.decode), pa.string())
         n = np.append(table["n"].to_numpy(), 0)
         base = np.log10((n + 0.5) / base_size)
         others = np.log10((n + 0.5) / rest_size)
@@ -338,13 +388,15 @@ def score_documents(docs: DataFrame, training: DataFrame, keep: list[str] | None
 
         def compute(texts):
             at, rare = [], []
-            for text in texts:
-                words = tokens_of(text)
-                at.append(np.fromiter(map(row.get, words, repeat(-1)), np.int32, len(words)))
-                rare.append([words[i].decode() for i in np.flatnonzero(at[-1] < 0)])
+            for part in text_slices([pa.record_batch([pa.array(texts, pa.string())], ["text"])], "text"):
+                tokens, lengths = tokens_of_all(part.column("text"))
+                places = places_in(known, tokens, -1)
+                at += by_text(places, lengths)
+                ends = np.cumsum([0, *((a < 0).sum() for a in at[-len(lengths):])]).astype(np.int32)
+                rare.append(pa.ListArray.from_arrays(pa.array(ends), tokens.filter(pa.array(places < 0))))
             scores = model.score([np.where((a < 0) | (a > other), other, a) for a in at]) / np.log(10)
             return ([len(a) for a in at], [int((a >= 0).sum()) for a in at], [float(base[a].sum()) for a in at],
-                    [float(s + others[a].sum()) for s, a in zip(scores, at, strict=True)], rare)
+                    [float(s + others[a].sum()) for s, a in zip(scores, at, strict=True)], pa.concat_arrays(rare))
 
         return compute
 

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from netlens.llm import recurrent_lm
 from netlens.llm.encoding import tokenizer_path
@@ -49,6 +50,15 @@ def test_languages_of_unseen_texts(spark, odd_docs):
     assert {r.lang_pred for r in identify(docs, nothing).collect()} == {"und"}
 
 
+def test_tokens_of_many_texts():
+    texts = ["", None, " ", "One", "\t a\x0bB\x1fc \xa0É İ\n", "x" * 9, "\r\n\x0c", "two  Words "]
+    column = pa.array(["cut off", *texts]).slice(1)
+    tokens, lengths = recurrent_lm.tokens_of_all(column)
+    expected = [tokens_of(t or "") for t in texts]
+    assert [t.encode() for t in tokens.to_pylist()] == sum(expected, []) and lengths.tolist() == list(map(len, expected))
+    assert recurrent_lm.places_in(pa.array(["one", " "]), tokens, 7).tolist()[:5] == [1, 1, 1, 0, 1]
+
+
 def test_gradient_matches_differences():
     draw = np.random.default_rng(0)
     network = GatedNetwork.start(np.arange(1000)[::-1])
